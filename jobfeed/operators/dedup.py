@@ -13,14 +13,15 @@ def item_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in LANDING_COLUMNS]
 
 
-def conform_items(df: DataFrame) -> DataFrame:
+def conform_items(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Item columns of ``df`` with any declared field it lacks added as null.
 
     Snapshots read with schema inference omit a field that no item carried; the
     cleanse still needs it.  Extra fields are kept: they take part in dedup.
+    Columns named in ``keep`` are carried along after the item columns.
     """
     cols = item_columns(df)
-    out = df.select(*cols)
+    out = df.select(*cols, *keep)
     for field in ITEM_SCHEMA.fields:
         if field.name not in cols:
             out = out.withColumn(field.name, F.lit(None).cast(field.dataType))
