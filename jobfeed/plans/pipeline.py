@@ -95,12 +95,13 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
     try:
         root = output_root.rstrip("/")
         writer = {"partitionOverwriteMode": "dynamic"}
-        (clean.select(*CLEAN_COLUMNS, "run_date").write.mode("overwrite").options(**writer)
+        (clean.select(*CLEAN_COLUMNS, "run_date").hint("rebalance", "run_date")
+         .write.mode("overwrite").options(**writer)
          .options(**WRITE_OPTIONS).partitionBy("run_date").csv(f"{root}/clean"))
         groups, weekday = daily_marts(clean, tz)
-        (groups.write.mode("overwrite").options(**writer).partitionBy("run_date")
+        (groups.hint("rebalance", "run_date").write.mode("overwrite").options(**writer).partitionBy("run_date")
          .parquet(f"{root}/marts/salary_demand"))
-        (weekday.write.mode("overwrite").options(**writer).partitionBy("run_date")
+        (weekday.hint("rebalance", "run_date").write.mode("overwrite").options(**writer).partitionBy("run_date")
          .parquet(f"{root}/marts/weekday_activity"))
     finally:
         clean.unpersist()

@@ -25,7 +25,10 @@ def land_daily_snapshots(df: DataFrame, root: str) -> None:
     A rerun replaces only the dates present in ``df``; a date without rows
     writes nothing, and an empty batch changes nothing.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance by date: adaptive execution sizes the files of each date and
+    # splits a heavy date over several tasks, instead of every task writing a
+    # small file into every date.
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "true").partitionBy("run_date").json(root))
 
 
