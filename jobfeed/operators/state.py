@@ -157,7 +157,10 @@ def version_history(records: DataFrame) -> DataFrame:
     fields only break exact ties); a version starts wherever the tracked
     fields differ from the previous row's, nulls equal nulls.
     """
-    flat = _flatten(records).select("vacancy_id", *TRACKED, "fetched_at")
+    # Rows equal on fetch time and tracked fields sit next to each other in the
+    # ordering, so they are counted first and the window sees each such run once.
+    flat = (_flatten(records).groupBy("vacancy_id", "fetched_at", *TRACKED)
+            .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("vacancy_id").orderBy("fetched_at", "published_at", "name",
                                                 "salary_from", "salary_to", "currency")
     tracked = F.struct(*TRACKED)
@@ -167,7 +170,7 @@ def version_history(records: DataFrame) -> DataFrame:
                 .withColumn("version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     versions = (numbered.groupBy("vacancy_id", "version")
                 .agg(F.first(tracked).alias("t"), F.min("fetched_at").alias("valid_from"),
-                     F.count(F.lit(1)).alias("rows")))
+                     F.sum("n").alias("rows")))
     wv = Window.partitionBy("vacancy_id").orderBy("version")
     return versions.select(
         "vacancy_id", F.col("version").cast("int").alias("version"), "t.*", "valid_from",
