@@ -252,3 +252,23 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.sum("rows").alias("cluster_rows"))
     return keyed.join(sizes, "cluster").select(F.col("name").alias("title"), "cluster", "rows",
                                                "cluster_titles", "cluster_rows")
+
+
+def remote_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trimmed region: distinct items, how many offer remote work, and that share.
+
+    Remote work is the schedule id ``remote``; items without a schedule count
+    as not remote.
+    """
+    remote = F.coalesce(F.col("schedule.id") == "remote", F.lit(False))
+    return (distinct_items(spark, data_dir)
+            .groupBy(trim_to_null(F.col("area.name")).alias("region_name"))
+            .agg(F.count(F.lit(1)).alias("items"), F.count(F.when(remote, 1)).alias("remote_items"))
+            .withColumn("remote_share", F.col("remote_items") / F.col("items")))
+
+
+REMOTE_SHARE_BY_REGION_SQL = "WITH " + ITEMS_CTE + """
+SELECT nullif(trim(area.name), '') AS region_name, count(*) AS items,
+       count(*) FILTER (WHERE schedule.id = 'remote') AS remote_items,
+       count(*) FILTER (WHERE schedule.id = 'remote') / count(*) AS remote_share
+FROM items GROUP BY ALL"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from jobfeed.functions.calendar import iso_weekday, local_date
 from jobfeed.functions.text import trim_to_null
 from jobfeed.operators.marts import salary_and_demand
-from jobfeed.plans.common import CLEAN_CTE, MART_KEYS_SQL, clean_rows
+from jobfeed.plans.common import (
+    CLEAN_CTE, DEFAULT_RATE_DATE, ITEMS_CTE, MART_KEYS_SQL, MIDPOINT_SQL, RATES_AT_DEFAULT_CTE, clean_rows,
+)
 
 
 def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +236,27 @@ def salary_anomaly_flags(spark: SparkSession, data_dir: str, factor: float = 5.0
                           "group_rows", "group_median", flag.alias("flag"),
                           F.when(med > 0, s / med).alias("ratio_to_median"))
             .where(F.col("flag").isNotNull()))
+
+
+def gross_net_salary_by_title(spark: SparkSession, data_dir: str,
+                              rate_date: str = DEFAULT_RATE_DATE) -> DataFrame:
+    """Quoted salaries before and after tax, per trimmed title.
+
+    Over distinct items with a usable salary (midpoint as in the cleanse, at
+    the rates of ``rate_date``), grouped by title and the ``gross`` flag
+    (null is its own group): items and mean rouble salary.
+    """
+    from jobfeed.operators.cleanse import salary_in_roubles
+    from jobfeed.plans.common import distinct_items, rates_at
+
+    priced = salary_in_roubles(distinct_items(spark, data_dir), rates_at(spark, data_dir, rate_date))
+    return (priced.where(F.col("average_salary").isNotNull())
+            .groupBy(trim_to_null("name").alias("vacancy_name"), F.col("salary.gross").alias("gross"))
+            .agg(F.count(F.lit(1)).alias("items"), F.avg("average_salary").alias("avg_salary")))
+
+
+GROSS_NET_SALARY_BY_TITLE_SQL = "WITH " + RATES_AT_DEFAULT_CTE.lstrip() + "," + ITEMS_CTE + f"""
+SELECT nullif(trim(name), '') AS vacancy_name, salary.gross AS gross, count(*) AS items,
+       avg(({MIDPOINT_SQL}) * coalesce(r.rate, 1.0)) AS avg_salary
+FROM items i LEFT JOIN rates r ON r.currency = i.salary.currency
+WHERE ({MIDPOINT_SQL}) IS NOT NULL GROUP BY ALL"""
