@@ -8,7 +8,7 @@ saved next to the predictions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
@@ -38,30 +38,32 @@ def _items_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("holdout", F.pmod(F.col("vacancy_id"), F.lit(5)) == 0))
 
 
-def salary_model(seed: int = 7) -> CrossValidator:
-    """Title words, region, employment and experience to a ridge-regression salary model.
-
-    The L2 strength is chosen by 3-fold cross-validation over a range whose
-    strongest end shrinks every effect to the mean salary, so a sparse or
-    noisy history cannot make the chosen model much worse than that mean.
-    """
-    assembler = VectorAssembler(inputCols=["title_vec", "region_vec", "employment_vec", "experience_vec"],
-                                outputCol="features")
-    # Without standardisation the L2 penalty shrinks rare one-hot categories
-    # hardest, which is what a sparse title or region needs.
-    lr = LinearRegression(featuresCol="features", labelCol="label_z", elasticNetParam=0.0, maxIter=100,
-                          standardization=False)
-    pipeline = Pipeline(stages=[
+def salary_featurizer() -> Pipeline:
+    """Title words, region, employment and experience class to one feature vector."""
+    return Pipeline(stages=[
         RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern=_WORDS),
         CountVectorizer(inputCol="title_words", outputCol="title_vec", minDF=2.0),
         StringIndexer(inputCols=["region", "employment", "experience_class"],
                       outputCols=["region_ix", "employment_ix", "experience_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["region_ix", "employment_ix", "experience_ix"],
                       outputCols=["region_vec", "employment_vec", "experience_vec"], handleInvalid="keep"),
-        assembler, lr,
+        VectorAssembler(inputCols=["title_vec", "region_vec", "employment_vec", "experience_vec"],
+                        outputCol="features"),
     ])
+
+
+def salary_model(seed: int = 7) -> CrossValidator:
+    """Ridge regression on the standardised label, its strength chosen by 3-fold cross-validation.
+
+    The range's strongest end shrinks every effect to the mean salary, so a
+    sparse or noisy history cannot make the chosen model much worse than that
+    mean.  Without standardisation the penalty shrinks rare one-hot
+    categories hardest, which is what a sparse title or region needs.
+    """
+    lr = LinearRegression(featuresCol="features", labelCol="label_z", elasticNetParam=0.0, maxIter=100,
+                          standardization=False)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.03, 0.3, 3.0]).build()
-    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+    return CrossValidator(estimator=lr, estimatorParamMaps=grid,
                           evaluator=RegressionEvaluator(labelCol="label_z", metricName="rmse"),
                           numFolds=3, seed=seed, parallelism=4)
 
@@ -86,10 +88,18 @@ def label_scale(train: DataFrame) -> tuple[float, float]:
 
 
 def fit_salary_model(train: DataFrame):
-    """Fit on the standardised label so the ridge strength does not depend on the salary scale."""
+    """Featurise once, then tune the regression on the standardised label.
+
+    Returns the fitted pipeline (featuriser plus chosen regression) and the
+    label's mean and standard deviation, which map predictions back to roubles.
+    """
     mean, std = label_scale(train)
-    scaled = train.withColumn("label_z", (F.col("label") - mean) / std)
-    return salary_model().fit(scaled).bestModel, mean, std
+    featurizer = salary_featurizer().fit(train)
+    features = (featurizer.transform(train).select("features", "label")
+                .withColumn("label_z", (F.col("label") - mean) / std).cache())
+    regression = salary_model().fit(features).bestModel
+    features.unpersist()
+    return PipelineModel(stages=[*featurizer.stages, regression]), mean, std
 
 
 def predict_salary(fitted, data: DataFrame) -> DataFrame:
@@ -118,29 +128,33 @@ def salary_prediction(spark: SparkSession, data_dir: str, rate_date: str = DEFAU
     return predicted
 
 
+def experience_featurizer() -> Pipeline:
+    """Title and snippet words as two count vectors."""
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern=_WORDS),
+        CountVectorizer(inputCol="title_words", outputCol="title_vec", minDF=2.0),
+        RegexTokenizer(inputCol="snippet_text", outputCol="snippet_words", pattern=_WORDS),
+        CountVectorizer(inputCol="snippet_words", outputCol="snippet_vec", minDF=2.0, vocabSize=1 << 16),
+    ])
+
+
 def experience_model(seed: int = 7) -> TrainValidationSplit:
-    """Title and snippet words to a multinomial logistic regression, tuned on held-back training rows.
+    """Multinomial logistic regression over word counts, tuned on held-back training rows.
 
     The grid tries title words alone and with snippet words, at several
     regularisation strengths; the strongest shrink towards the most frequent
     class, so the chosen model is never much worse than that baseline.
     """
     assembler = VectorAssembler(inputCols=["title_vec", "snippet_vec"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="class_ix", family="multinomial", maxIter=100)
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern=_WORDS),
-        CountVectorizer(inputCol="title_words", outputCol="title_vec", minDF=2.0),
-        RegexTokenizer(inputCol="snippet_text", outputCol="snippet_words", pattern=_WORDS),
-        CountVectorizer(inputCol="snippet_words", outputCol="snippet_vec", minDF=2.0, vocabSize=1 << 16),
-        assembler, lr,
-    ])
+    lr = LogisticRegression(featuresCol="features", labelCol="class_ix", family="multinomial",
+                            maxIter=30, tol=1e-4)
     grid = (ParamGridBuilder()
             .addGrid(assembler.inputCols, [["title_vec"], ["title_vec", "snippet_vec"]])
             .addGrid(lr.regParam, [0.1, 1.0, 3.0])
             .build())
     evaluator = MulticlassClassificationEvaluator(labelCol="class_ix", metricName="accuracy")
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=0.75, seed=seed, parallelism=4)
+    return TrainValidationSplit(estimator=Pipeline(stages=[assembler, lr]), estimatorParamMaps=grid,
+                                evaluator=evaluator, trainRatio=0.75, seed=seed, parallelism=4)
 
 
 def experience_classifier(spark: SparkSession, data_dir: str,
@@ -157,7 +171,11 @@ def experience_classifier(spark: SparkSession, data_dir: str,
             .withColumn("class_ix", F.array_position(classes, F.col("label")).cast("double") - 1)
             .cache())
     train = data.where(F.col("label").isin(EXPERIENCE_CLASSES) & ~F.col("holdout"))
-    model = experience_model().fit(train).bestModel
+    featurizer = experience_featurizer().fit(train)
+    features = featurizer.transform(train).select("title_vec", "snippet_vec", "class_ix").cache()
+    tuned = experience_model().fit(features).bestModel
+    features.unpersist()
+    model = PipelineModel(stages=[*featurizer.stages, *tuned.stages])
     model.write().overwrite().save(f"{root}/model")
     return (model.transform(data.drop("class_ix"))
             .withColumn("predicted", F.element_at(classes, F.col("prediction").cast("int") + 1))
