@@ -19,7 +19,7 @@ from jobfeed.operators.cleanse import clean_vacancies
 from jobfeed.operators.joins import attach_rate
 from jobfeed.plans.common import (
     CLEAN_CTE, CLEAN_KEEP_ONE_SIDED_CTE, DEFAULT_RATE_DATE, ITEMS_CTE, MART_KEYS_SQL,
-    MIDPOINT_SQL, PUBLISHED_UTC_SQL, RATE_TABLE_CTE, RATES_AT_DEFAULT_CTE, VACANCY_ID_SQL,
+    PUBLISHED_UTC_SQL, RATE_TABLE_CTE, RATES_AT_DEFAULT_CTE, VACANCY_ID_SQL,
     EXPERIENCE_SQL, clean_rows, midpoint_sql, distinct_items, rate_table, rates_at,
 )
 from jobfeed.schemas import CLEAN_SCHEMA, MART_INPUT_SCHEMA
