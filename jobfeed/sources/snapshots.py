@@ -80,3 +80,18 @@ def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.json") -> D
     """
     return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
             .text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+
+
+def merge_snapshot_files(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Items of every dated snapshot file under ``root``, repeats kept; saved if asked.
+
+    Only files named ``YYYY-MM-DD_vacancies.json`` count (``.bak`` copies and
+    merged files do not).  Lines are read in parallel as text and parsed with
+    the declared item schema; ``line_no`` is not known for files read this
+    way, so items are keyed by path and position within their line.
+    """
+    lines = read_landed_lines(spark, root, "*_vacancies.json").withColumn("line_no", F.lit(None).cast("long"))
+    items = extract_items(lines)
+    if output_path:
+        items.write.mode("overwrite").json(output_path)
+    return items

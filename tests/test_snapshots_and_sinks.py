@@ -152,3 +152,24 @@ def test_merge_and_union_count_all_items(spark, sf001):
     union = pipeline.union_batches(spark, sf001)
     files = union.where("source = 'files'").agg(F.sum("rows")).first()[0]
     assert files == merged.count()
+
+
+def test_merge_snapshot_files_from_storage(spark, tmp_root):
+    from jobfeed.sources.snapshots import merge_snapshot_files
+
+    # Made-up landed files: JSON Lines, a single-line array, a .bak copy and a merged file.
+    files = {
+        "crawl=1/2026-09-01_vacancies.json": '{"id": "1", "name": "Аналитик"}\n\n{"id": 2}\n{"id": "3", "na\n',
+        "crawl=2/2026-09-02_vacancies.json": BOM + '[{"id": "4"}, {"id": "4"}]\n',
+        "crawl=2/2026-09-02_vacancies.json.bak": '{"id": "5"}\n',
+        "crawl=2/raw_vacancies.json": '{"id": "6"}\n',
+    }
+    for name, text in files.items():
+        path = os.path.join(tmp_root, "landing", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+    out = os.path.join(tmp_root, "merged")
+    items = merge_snapshot_files(spark, os.path.join(tmp_root, "landing"), out)
+    assert sorted(r.id for r in items.collect()) == ["1", "2", "4", "4"]
+    assert sorted(r["id"] for r in spark.read.json(out).collect()) == ["1", "2", "4", "4"]
