@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import urllib.parse
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,9 +75,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is ``file:`` or bare."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
+    """The local file-system path of ``path`` if it is a ``file:`` URI or bare; else None."""
+    parsed = urllib.parse.urlparse(path)
+    if parsed.scheme == "file":
+        return parsed.path
+    if parsed.scheme:
         return None
     return os.path.abspath(path)

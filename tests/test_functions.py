@@ -113,3 +113,21 @@ def test_text_keys(spark):
         ("Data  Engineer", "data engineer")]
     nbsp = spark.createDataFrame([("Backend\u00a0developer",)], "t string").select(fold_title("t")).first()[0]
     assert nbsp == "backend developer"
+
+
+def test_calendar_parts_in_another_zone(spark):
+    # 2026-03-29 01:30 UTC is 03:30 in Berlin (after the spring change) and 04:30 in Moscow.
+    df = spark.createDataFrame([("2026-03-29T01:30:00+0000",), ("2026-01-15T23:30:00+0000",)], "t string")
+    berlin, moscow = calendar_parts("t", "Europe/Berlin"), calendar_parts("t", "Europe/Moscow")
+    got = [tuple(r) for r in df.select(berlin["hour"], berlin["day"], moscow["hour"], moscow["day"],
+                                       moscow["iso_weekday"]).collect()]
+    assert got == [(3, 29, 4, 29, 7), (0, 16, 2, 16, 5)]
+
+
+def test_local_path():
+    from jobfeed.session import local_path
+
+    assert local_path("file:///tmp/x") == "/tmp/x"
+    assert local_path("file:/tmp/x") == "/tmp/x"
+    assert local_path("hdfs://nn/x") is None
+    assert local_path("/tmp/y") == "/tmp/y"
