@@ -260,3 +260,28 @@ SELECT nullif(trim(name), '') AS vacancy_name, salary.gross AS gross, count(*) A
        avg(({MIDPOINT_SQL}) * coalesce(r.rate, 1.0)) AS avg_salary
 FROM items i LEFT JOIN rates r ON r.currency = i.salary.currency
 WHERE ({MIDPOINT_SQL}) IS NOT NULL GROUP BY ALL"""
+
+
+def salary_by_role_tag(spark: SparkSession, data_dir: str, rate_date: str = DEFAULT_RATE_DATE) -> DataFrame:
+    """Mean rouble salary per professional role tag.
+
+    Over distinct items with a usable salary (midpoint as in the cleanse, at
+    the rates of ``rate_date``); an item counts once per distinct tag it
+    carries.
+    """
+    from jobfeed.operators.cleanse import salary_in_roubles
+    from jobfeed.plans.common import distinct_items, rates_at
+
+    priced = salary_in_roubles(distinct_items(spark, data_dir), rates_at(spark, data_dir, rate_date))
+    return (priced.where(F.col("average_salary").isNotNull())
+            .select(F.explode(F.array_distinct("professional_roles")).alias("role"), "average_salary")
+            .groupBy(F.col("role.id").alias("role_id"), F.col("role.name").alias("role_name"))
+            .agg(F.count(F.lit(1)).alias("items"), F.avg("average_salary").alias("avg_salary")))
+
+
+SALARY_BY_ROLE_TAG_SQL = "WITH " + RATES_AT_DEFAULT_CTE.lstrip() + "," + ITEMS_CTE + f""",
+p AS (SELECT professional_roles, ({MIDPOINT_SQL}) * coalesce(r.rate, 1.0) AS s
+      FROM items i LEFT JOIN rates r ON r.currency = i.salary.currency)
+SELECT role.id AS role_id, role.name AS role_name, count(*) AS items, avg(s) AS avg_salary
+FROM (SELECT unnest(list_distinct(professional_roles)) AS role, s FROM p WHERE s IS NOT NULL)
+GROUP BY ALL"""
