@@ -44,15 +44,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one non-empty data file."""
+    """Whether ``path`` holds at least one non-empty committed data file.
+
+    Files under hidden names (``_temporary`` left by an interrupted write,
+    ``_SUCCESS``, ``.crc``) do not count, so a landing that failed half-way
+    can be retried.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return False
+    root = fs.makeQualified(p).toUri().getPath().rstrip("/")
     files = fs.listFiles(p, True)
     while files.hasNext():
         status = files.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and status.getLen() > 0:
+        relative = status.getPath().toUri().getPath()[len(root):].strip("/")
+        if status.getLen() > 0 and not any(part.startswith(("_", ".")) for part in relative.split("/")):
             return True
     return False
 

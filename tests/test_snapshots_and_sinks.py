@@ -173,3 +173,14 @@ def test_merge_snapshot_files_from_storage(spark, tmp_root):
     items = merge_snapshot_files(spark, os.path.join(tmp_root, "landing"), out)
     assert sorted(r.id for r in items.collect()) == ["1", "2", "4", "4"]
     assert sorted(r["id"] for r in spark.read.json(out).collect()) == ["1", "2", "4", "4"]
+
+
+def test_land_if_absent_retries_after_an_interrupted_write(spark, tmp_root):
+    target = os.path.join(tmp_root, "2026-09-02_vacancies.json")
+    # An interrupted write leaves an uncommitted task attempt behind.
+    leftover = os.path.join(target, "_temporary", "0", "_temporary", "attempt_0001_m_000000_0")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-00000.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"id": "half"}\n')
+    assert land_if_absent(_snap(spark, [("1", "a", "python", 0, dt.date(2026, 9, 2))]), target)
+    assert [r.id for r in spark.read.json(target).collect()] == ["1"]
