@@ -10,12 +10,11 @@ commit log of applied batch ids, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobfeed.functions.ids import lenient_id_cast
+from jobfeed.sinks.versioned import VersionedTable
 
 STATE_COLUMNS = ["vacancy_id", "name", "employer_id", "area_id", "salary_from", "salary_to",
                  "currency", "published_at", "last_fetched_at", "first_run_date", "last_run_date",
@@ -81,70 +80,38 @@ def public_state(summary: DataFrame) -> DataFrame:
 class StateTable:
     """A stored current-state table with a commit log of applied batch ids.
 
-    Each upsert writes a new version directory and then a commit file naming
-    the batch; readers use the newest committed version.  Written through the
-    Hadoop file system, so the root may be any shared storage URI.
+    Every upsert publishes a new immutable version (see ``VersionedTable``)
+    whose commit records all batch ids applied so far; a batch id found there
+    is skipped, so a restarted or repeated batch leaves the table unchanged.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(conf)
-
-    def _commits(self) -> list[dict]:
-        d = self._path(f"{self.root}/_commits")
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for status in self._fs.listStatus(d):
-            name = status.getPath().getName()
-            if name.endswith(".json"):
-                stream = self._fs.open(status.getPath())
-                try:
-                    reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                        self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    out.append(json.loads(reader.readLine()))
-                finally:
-                    stream.close()
-        return sorted(out, key=lambda c: c["version"])
+        self.versions = VersionedTable(spark, root)
 
     def applied_batches(self) -> set[str]:
-        return {b for c in self._commits() for b in c["batches"]}
-
-    def current_version(self) -> int | None:
-        commits = self._commits()
-        return commits[-1]["version"] if commits else None
+        head = self.versions.latest()
+        return set(head["batches"]) if head else set()
 
     def read_summary(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        return self.versions.read()
 
     def read(self) -> DataFrame:
         summary = self.read_summary()
         if summary is None:
-            raise FileNotFoundError(f"no committed state under {self.root}")
+            raise FileNotFoundError(f"no committed state under {self.versions.root}")
         return public_state(summary)
 
     def upsert(self, records: DataFrame, batch_id: str) -> bool:
         """Merge a batch of landed rows; returns False when the batch was applied before."""
-        commits = self._commits()
-        if any(batch_id in c["batches"] for c in commits):
+        head = self.versions.latest()
+        applied = set(head["batches"]) if head else set()
+        if batch_id in applied:
             return False
         batch = summarize_rows(records)
-        old = self.read_summary()
-        merged = batch if old is None else merge_summaries(old, batch)
-        version = (commits[-1]["version"] + 1) if commits else 0
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        applied = sorted({b for c in commits for b in c["batches"]} | {batch_id})
-        out = self._fs.create(self._path(f"{self.root}/_commits/{version:010d}.json"), True)
-        try:
-            out.write(bytearray(json.dumps({"version": version, "batches": applied}).encode("utf-8")))
-        finally:
-            out.close()
-        return True
+        merged = batch if head is None else merge_summaries(self.read_summary(), batch)
+        version = head["version"] + 1 if head else 0
+        return self.versions.publish(merged, version, batches=sorted(applied | {batch_id}))
 
 
 TRACKED = ["name", "salary_from", "salary_to", "currency", "published_at"]

@@ -198,7 +198,7 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str,
     """Write failing distinct items with their reason; return items per reason."""
     classified = classify_items(distinct_items(spark, data_dir))
     path = quarantine_path or scratch_path(spark, "quarantine")
-    classified.where(F.col("reason") != "ok").write.mode("overwrite").parquet(path)
+    classified.where(F.col("reason") != "ok").write.parquet(path)
     return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("items"))
 
 

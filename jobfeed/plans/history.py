@@ -184,7 +184,7 @@ def vacancy_version_history(spark: SparkSession, data_dir: str,
                             history_path: str | None = None) -> DataFrame:
     """Every version of each vacancy, stored as a history table and read back."""
     path = history_path or scratch_path(spark, "version_history")
-    version_history(vacancy_records(spark, data_dir)).write.mode("overwrite").parquet(path)
+    version_history(vacancy_records(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -119,12 +119,12 @@ def salary_prediction(spark: SparkSession, data_dir: str, rate_date: str = DEFAU
     root = (output_root or scratch_path(spark, "salary_model")).rstrip("/")
     data = salary_features(spark, data_dir, rate_date).cache()
     fitted = fit_salary_model(data.where(F.col("labelled") & ~F.col("holdout")))
-    fitted[0].write().overwrite().save(f"{root}/model")
+    fitted[0].write().save(f"{root}/model")
     spark.createDataFrame([(fitted[1], fitted[2])], "label_mean double, label_std double") \
-        .write.mode("overwrite").parquet(f"{root}/label_scale")
+        .write.parquet(f"{root}/label_scale")
     predicted = predict_salary(fitted, data).select("vacancy_id", "published_at", "labelled", "holdout",
                                                    "predicted")
-    predicted.where(~F.col("labelled")).write.mode("overwrite").parquet(f"{root}/predictions")
+    predicted.where(~F.col("labelled")).write.parquet(f"{root}/predictions")
     return predicted
 
 
@@ -176,7 +176,7 @@ def experience_classifier(spark: SparkSession, data_dir: str,
     tuned = experience_model().fit(features).bestModel
     features.unpersist()
     model = PipelineModel(stages=[*featurizer.stages, *tuned.stages])
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     return (model.transform(data.drop("class_ix"))
             .withColumn("predicted", F.element_at(classes, F.col("prediction").cast("int") + 1))
             .select("vacancy_id", "published_at", "label", "holdout", F.col("predicted").cast("int")))

@@ -212,7 +212,7 @@ def merge_snapshot_history(spark: SparkSession, data_dir: str,
     """Every item of every dated snapshot file saved as one merged dataset, repeats kept."""
     items = extract_items(snapshot_lines(spark, data_dir))
     path = output_path or scratch_path(spark, "merged_history")
-    items.write.mode("overwrite").parquet(path)
+    items.write.parquet(path)
     return spark.read.parquet(path).select("path", "line_no", "item_index", "id", "name", "published_at")
 
 
@@ -223,7 +223,7 @@ def snapshot_json_scan(spark: SparkSession, data_dir: str,
     status = scan_status(lines)
     path = quarantine_path or scratch_path(spark, "bad_lines")
     (lines.join(status.where(F.col("status") == "malformed"), ["path", "line_no"], "left_semi")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return status
 
 

@@ -93,5 +93,5 @@ def merge_snapshot_files(spark: SparkSession, root: str, output_path: str | None
     lines = read_landed_lines(spark, root, "*_vacancies.json").withColumn("line_no", F.lit(None).cast("long"))
     items = extract_items(lines)
     if output_path:
-        items.write.mode("overwrite").json(output_path)
+        items.write.json(output_path)
     return items

@@ -19,6 +19,7 @@ from jobfeed.operators.state import StateTable
 from jobfeed.plans.common import DEFAULT_RATE_DATE, rates_at
 from jobfeed.schemas import CLEAN_COLUMNS
 from jobfeed.session import scratch_path
+from jobfeed.sinks.versioned import VersionedTable
 from jobfeed.sources.tables import VACANCY_RECORDS, table_path
 
 
@@ -69,12 +70,25 @@ def read_record_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def _overwrite_table(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_each_batch(path: str):
+    """foreachBatch sink: the batch's complete result becomes the table's newest version.
+
+    The epoch id is the version, so a batch replayed after a restart finds its
+    version committed and publishes nothing.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        VersionedTable(batch.sparkSession, path).publish(batch, epoch)
     return write
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version a streaming job published under ``path``."""
+    table = VersionedTable(spark, path).read()
+    if table is None:
+        raise FileNotFoundError(f"nothing published under {path}")
+    return table
+
+
 def run_clean_stream(spark: SparkSession, records: DataFrame, out_root: str,
                      rate_date: str = DEFAULT_RATE_DATE, data_dir: str | None = None,
                      rates: DataFrame | None = None) -> DataFrame:
@@ -110,10 +124,10 @@ def stream_weekday_activity(spark: SparkSession, data_dir: str, out_root: str |
               .agg(F.count(F.lit(1)).alias("vacancy_count")))
     query = (counts.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{root}/_checkpoint")
-             .foreachBatch(_overwrite_table(f"{root}/weekday_activity"))
+             .foreachBatch(_publish_each_batch(f"{root}/weekday_activity"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/weekday_activity")
+    return read_published(spark, f"{root}/weekday_activity")
 
 
 def stream_landing_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -122,10 +136,10 @@ def stream_landing_counts(spark: SparkSession, data_dir: str, out_root: str | No
     counts = landing_counts(read_record_stream(spark, data_dir))
     query = (counts.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{root}/_checkpoint")
-             .foreachBatch(_overwrite_table(f"{root}/landing_counts"))
+             .foreachBatch(_publish_each_batch(f"{root}/landing_counts"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/landing_counts")
+    return read_published(spark, f"{root}/landing_counts")
 
 
 def upsert_stream(records: DataFrame, table: StateTable, checkpoint: str):

@@ -68,8 +68,8 @@ def test_landing_counts_stream_restart(spark, sf001, tmp_root):
     for _ in range(2):
         q = (jobs.landing_counts(_stream(spark, schema, src)).writeStream.outputMode("complete")
              .option("checkpointLocation", os.path.join(out, "_ckpt"))
-             .foreachBatch(jobs._overwrite_table(os.path.join(out, "table")))
+             .foreachBatch(jobs._publish_each_batch(os.path.join(out, "table")))
              .trigger(availableNow=True).start())
         q.awaitTermination()
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
-    assert rows_of(spark.read.parquet(os.path.join(out, "table"))) == rows_of(jobs.landing_counts(records))
+    assert rows_of(jobs.read_published(spark, os.path.join(out, "table"))) == rows_of(jobs.landing_counts(records))
