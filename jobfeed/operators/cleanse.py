@@ -48,15 +48,27 @@ def project_clean(items_with_salary: DataFrame, tz: str = "UTC",
     )
 
 
+# Item fields the clean table is computed from.
+CLEAN_INPUTS = ["id", "name", "employer", "area", "salary", "experience", "employment", "published_at"]
+
+
 def clean_vacancies(records: DataFrame, rates: DataFrame, tz: str = "UTC",
-                    one_sided: str = "drop", dedup: bool = True, extra: tuple = ()) -> DataFrame:
+                    one_sided: str = "drop", dedup: bool = True, extra: tuple = (),
+                    dedup_method: str = "exact") -> DataFrame:
     """The daily cleanse: dedup, rouble salary, experience, calendar parts, null drop.
 
     ``rates`` is ``currency, rate`` for one rate date; mark it for broadcast
     (see ``checked_broadcast``) to keep the only join map-side.  Rows with a
     null in any clean column are dropped, so vacancies without a usable salary
-    are not clean.
+    are not clean.  ``dedup_method="digest"`` deduplicates on item digests and
+    shuffles only the fields the clean table reads (see ``dedup_items``);
+    ``extra`` columns must then be computable from those fields.
     """
-    items = dedup_items(records) if dedup else records
+    if not dedup:
+        items = records
+    elif dedup_method == "digest":
+        items = dedup_items(records, "digest", keep=CLEAN_INPUTS)
+    else:
+        items = dedup_items(records)
     priced = salary_in_roubles(items, rates, one_sided)
     return project_clean(priced, tz, extra).na.drop("any", subset=CLEAN_COLUMNS)

@@ -28,12 +28,34 @@ def conform_items(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def dedup_items(records: DataFrame) -> DataFrame:
+def item_digest(items: DataFrame) -> F.Column:
+    """A 256-bit SHA-256 digest of all item columns; equal items share it.
+
+    The JSON form of the item struct is unambiguous for a fixed schema, so
+    distinct items collide only with cryptographically negligible probability.
+    (Unlike Spark's own grouping, it tells -0.0 from 0.0 in coordinates.)
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in items.columns])), 256))
+
+
+def dedup_items(records: DataFrame, method: str = "exact", keep: list[str] | None = None) -> DataFrame:
     """Raw items with exact repeats removed.
 
     Rows are compared on every item column, nested structs and lists
     included, after dropping the landing columns.  Two versions of one id that
     differ anywhere both survive.  Spark aggregates partially before the
     shuffle, so heavily repeated items collapse map-side.
+
+    ``method="digest"`` deduplicates on a SHA-256 digest of the item instead
+    and shuffles only the digest and the ``keep`` columns (all item columns
+    when not given), which shrinks the largest shuffle of the cleanse to the
+    handful of fields it reads.
     """
-    return conform_items(records).dropDuplicates()
+    items = conform_items(records)
+    if method == "exact":
+        return items.dropDuplicates() if keep is None else items.dropDuplicates().select(*keep)
+    if method == "digest":
+        cols = keep or items.columns
+        return (items.select(item_digest(items).alias("__digest"), *cols)
+                .dropDuplicates(["__digest"]).drop("__digest"))
+    raise ValueError(f"method must be 'exact' or 'digest', not {method!r}")

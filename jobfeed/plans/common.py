@@ -34,10 +34,10 @@ def rates_at(spark: SparkSession, data_dir: str, rate_date: str = DEFAULT_RATE_D
 
 
 def clean_rows(spark: SparkSession, data_dir: str, rate_date: str = DEFAULT_RATE_DATE,
-               tz: str = "UTC", one_sided: str = "drop") -> DataFrame:
+               tz: str = "UTC", one_sided: str = "drop", dedup_method: str = "exact") -> DataFrame:
     """The clean table over every landed row."""
     return clean_vacancies(vacancy_records(spark, data_dir), rates_at(spark, data_dir, rate_date),
-                           tz=tz, one_sided=one_sided)
+                           tz=tz, one_sided=one_sided, dedup_method=dedup_method)
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobfeed.functions.calendar import iso_weekday
 from jobfeed.operators.cleanse import project_clean, salary_in_roubles
-from jobfeed.operators.dedup import conform_items
+from jobfeed.operators.dedup import conform_items, item_digest
 from jobfeed.operators.state import StateTable
 from jobfeed.plans.common import DEFAULT_RATE_DATE, rates_at
 from jobfeed.schemas import CLEAN_COLUMNS
@@ -23,16 +23,6 @@ from jobfeed.sinks.versioned import VersionedTable
 from jobfeed.sources.tables import VACANCY_RECORDS, table_path
 
 
-def item_key(df: DataFrame) -> F.Column:
-    """A 256-bit digest of all item fields; equal items share it.
-
-    The JSON form of the item struct is unambiguous for a fixed schema, so the
-    digest stands for the whole item in deduplication state.
-    """
-    items = conform_items(df)
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in items.columns])), 256))
-
-
 def clean_stream(records: DataFrame, rates: DataFrame, tz: str = "UTC") -> DataFrame:
     """Clean rows of a stream of landed rows, each distinct item processed once.
 
@@ -40,7 +30,8 @@ def clean_stream(records: DataFrame, rates: DataFrame, tz: str = "UTC") -> DataF
     item repeated in a later batch, even days later, adds nothing.  The rate
     table is a static, broadcast side of a stream-static join.
     """
-    keyed = conform_items(records).withColumn("__item", item_key(records)).dropDuplicates(["__item"])
+    items = conform_items(records)
+    keyed = items.withColumn("__item", item_digest(items)).dropDuplicates(["__item"])
     priced = salary_in_roubles(keyed, rates)
     return project_clean(priced, tz).na.drop("any", subset=CLEAN_COLUMNS)
 

@@ -53,3 +53,11 @@ def test_properties(spark, recs):
     assert (mart_demand(clean).agg(F.sum("demand_count")).first()[0] or 0) == n
     assert (mart_weekday_activity(clean).agg(F.sum("vacancy_count")).first()[0] or 0) == n
     assert clean.where(" OR ".join(f"{c} IS NULL" for c in clean.columns)).count() == 0
+
+
+def test_digest_dedup_gives_the_same_clean_table(spark, sf001, odd_dir):
+    from conftest import rows_of
+    from jobfeed.plans.common import clean_rows
+
+    for d in (sf001, odd_dir):
+        assert rows_of(clean_rows(spark, d, dedup_method="digest")) == rows_of(clean_rows(spark, d))
