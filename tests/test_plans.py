@@ -23,3 +23,35 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<id:string>" in plan
     plan = _plan(crawl.page_depth_stats(spark, sf001))
     assert "ReadSchema: struct<id:string,crawl_id:bigint,keyword:string,page:int>" in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def test_kept_items_broadcasts_the_failure_table(spark, sf001):
+    plan = _plan(crawl.paged_search_kept_items(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_daily_cleanse_broadcasts_the_rate_calendar(spark, sf001):
+    import datetime as dt
+
+    from jobfeed.operators.daily import clean_by_run_date
+    from jobfeed.plans.common import rate_table
+    from jobfeed.sources.tables import vacancy_records
+
+    records = vacancy_records(spark, sf001)
+    plan = _plan(clean_by_run_date(records, rate_table(spark, sf001), dt.date(2026, 11, 30)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_stay_on_the_jvm(spark, sf001):
+    from jobfeed.plans import feed, history, rates, salary
+
+    jobs = [salary.salary_by_experience, salary.salary_median_by_title, salary.employer_salary_leaderboard,
+            feed.snippet_term_counts, feed.data_quality_profile, feed.stratified_sample_by_region,
+            history.daily_new_and_disappeared, history.publish_fetch_lag, rates.rates_asof_conversion,
+            crawl.keyword_overlap_pairs, crawl.crawl_health_daily]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
