@@ -131,3 +131,10 @@ def test_local_path():
     assert local_path("file:/tmp/x") == "/tmp/x"
     assert local_path("hdfs://nn/x") is None
     assert local_path("/tmp/y") == "/tmp/y"
+
+
+def test_cli_lists_every_job(capsys):
+    from jobfeed.cli import JOBS, main
+
+    assert main(["list"]) == 0
+    assert len(capsys.readouterr().out.strip().splitlines()) == len(JOBS)
