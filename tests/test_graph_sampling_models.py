@@ -7,6 +7,8 @@ import math
 import os
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobfeed.operators.graph import connected_components
@@ -128,3 +130,12 @@ def test_experience_classifier_beats_majority(spark, sf001):
     acc = held.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     base = held.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
     assert acc >= base - 0.01
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
+def test_connected_components_on_generated_graphs(spark, edges):
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == _union_find([(a, b) for a, b in edges if a != b])

@@ -74,3 +74,18 @@ def test_asof_rate(spark):
     assert got == [(None, "2026-10-03", 1.0), ("EUR", "2026-10-03", 102.25),
                    ("USD", "2026-09-30", 1.0), ("USD", "2026-10-01", 96.5), ("USD", "2026-10-04", 96.5),
                    ("USD", "2026-10-09", 100.0), ("usd", "2026-10-03", 1.0)]
+
+
+def test_rate_entries_parsed(spark, tmp_root):
+    from jobfeed.plans import blocks
+    from jobfeed.sources.tables import table_path
+
+    _docs(spark).write.parquet(table_path(tmp_root, "rate_documents"))
+    got = [(r.file_name[-14:-4], r.position, r.currency, r.value, r.rate)
+           for r in blocks.rate_entries_parsed(spark, tmp_root).orderBy("file_name", "position").collect()]
+    assert got[:4] == [("2026-10-01", 0, "USD", 96.5, 96.5), ("2026-10-01", 1, "EUR", 102.25, 102.25),
+                       ("2026-10-01", 2, "KZT", 20.3125, 0.203125), ("2026-10-01", 3, "USD", 99.0, 99.0)]
+    # duplicates of a file are read once; the truncated document yields no entries
+    assert [g[0] for g in got].count("2026-10-01") == 4
+    assert "2026-10-03" not in {g[0] for g in got}
+    assert ("2026-10-02", 0, "USD", None, None) in got
