@@ -69,6 +69,23 @@ def land_snapshot_if_absent(spark: SparkSession, data_dir: str, run_date: str |
     return landed.groupBy("run_date", "keyword").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def search_and_land(spark: SparkSession, keywords: list[str], transport: str, transport_arg: str | None,
+                    run_date: str, snapshot_root: str, **search_options) -> DataFrame:
+    """Fetch today's search pages on executors and land them as the run date's snapshot.
+
+    The daily extraction end to end: the paged search source (one partition
+    per keyword), items typed by the declared schema, then the run-date
+    partition replaced.  An empty result writes nothing.  Returns the landed
+    snapshot of ``run_date``.
+    """
+    from jobfeed.sources.search_api import paged_search_source, search_items
+
+    pages = paged_search_source(spark, keywords, transport, transport_arg, **search_options)
+    items = search_items(pages).drop("item_json").withColumn("run_date", F.lit(run_date).cast("date"))
+    land_daily_snapshots(items.select(*SNAPSHOT_COLUMNS), snapshot_root)
+    return read_snapshots(spark, snapshot_root).where(F.col("run_date") == F.lit(run_date).cast("date"))
+
+
 # ------------------------------------------------------------- daily run
 
 def run_dates_of(snapshots: DataFrame) -> list[dt.date]:

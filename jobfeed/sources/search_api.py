@@ -27,9 +27,12 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from jobfeed.schemas import ITEM_SCHEMA
+
 Fetch = Callable[[dict], "tuple[int, dict | None]"]
 
 SCHEMA = "keyword string, page int, item_json string"
@@ -134,3 +137,13 @@ def paged_search_source(spark: SparkSession, keywords: list[str], transport: str
     if transport_arg is not None:
         reader = reader.option("transport_arg", transport_arg)
     return reader.load()
+
+
+def search_items(pages: DataFrame) -> DataFrame:
+    """Search rows (``keyword, page, item_json``) as typed items plus keyword and page.
+
+    Items are parsed with the declared item schema on the JVM; fields the
+    schema does not declare stay available in ``item_json``.
+    """
+    return (pages.withColumn("item", F.from_json("item_json", ITEM_SCHEMA))
+            .select("item.*", "keyword", "page", "item_json"))

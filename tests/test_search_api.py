@@ -55,3 +55,19 @@ def test_overlapping_keywords_dedup_to_one_item(spark, tmp_root):
     df = paged_search_source(spark, ["python", "data engineer"], TRANSPORT, tmp_root)
     assert df.count() == 2
     assert df.select("item_json").distinct().count() == 1
+
+
+def test_search_and_land(spark, tmp_root):
+    from jobfeed.plans.pipeline import search_and_land
+
+    rec = os.path.join(tmp_root, "responses")
+    # Made-up items with nested fields for the test.
+    items = [{"id": "1", "name": "Аналитик", "salary": {"from": 100, "to": 200, "currency": "RUR"},
+              "extra": {"x": 1}},
+             {"id": "2", "name": "Dev", "area": {"id": "1", "name": "Столичный"}}]
+    _record(rec, "python", 0, 200, items, 1)
+    out = os.path.join(tmp_root, "snapshots")
+    landed = search_and_land(spark, ["python"], TRANSPORT, rec, "2026-09-01", out)
+    got = sorted((r.id, r.name, r.keyword, r.page, str(r.run_date)) for r in landed.collect())
+    assert got == [("1", "Аналитик", "python", 0, "2026-09-01"), ("2", "Dev", "python", 0, "2026-09-01")]
+    assert landed.where("id = '1'").first().salary["from"] == 100
