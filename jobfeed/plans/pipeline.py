@@ -19,9 +19,9 @@ from jobfeed.plans.common import (
 )
 from jobfeed.plans.core import MART_AVERAGE_SALARY_SQL
 from jobfeed.plans.crawl import PAGED_SEARCH_KEPT_ITEMS_SQL, kept_items
-from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS
+from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS, MART_INPUT_SCHEMA
 from jobfeed.session import local_path, scratch_path
-from jobfeed.sinks.csv import WRITE_OPTIONS
+from jobfeed.sinks.csv import WRITE_OPTIONS, read_csv_by_position
 from jobfeed.sinks.jdbc import publish_table, read_table
 from jobfeed.sinks.snapshots import land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import extract_items, file_date, scan_status
@@ -222,6 +222,20 @@ def publish_salary_mart_jdbc(spark: SparkSession, data_dir: str, url: str | None
     return read_table(spark, url, table, properties or {})
 
 
+def publish_mart_from_csv(spark: SparkSession, clean_csv_path: str, url: str, properties: dict[str, str],
+                          table: str = "average_salary_by_city_profession") -> DataFrame:
+    """The mart job over a dated clean CSV: read by position, average, bind, publish.
+
+    Reads the first five clean columns with the declared mart-input schema,
+    averages salary per trimmed title and region, binds the result to the
+    mart row type and replaces ``table``.  Returns the published rows.
+    """
+    clean = read_csv_by_position(spark, clean_csv_path, MART_INPUT_SCHEMA)
+    mart = conform_mart(mart_average_salary(clean), AVERAGE_SALARY_SCHEMA)
+    publish_table(mart, url, table, properties)
+    return read_table(spark, url, table, properties)
+
+
 # ------------------------------------------------------- snapshot files
 
 def merge_snapshot_history(spark: SparkSession, data_dir: str,

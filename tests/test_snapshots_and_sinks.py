@@ -184,3 +184,15 @@ def test_land_if_absent_retries_after_an_interrupted_write(spark, tmp_root):
         fh.write('{"id": "half"}\n')
     assert land_if_absent(_snap(spark, [("1", "a", "python", 0, dt.date(2026, 9, 2))]), target)
     assert [r.id for r in spark.read.json(target).collect()] == ["1"]
+
+
+def test_mart_job_from_the_dated_csv(spark, sf001, tmp_root):
+    from conftest import rows_of
+    from jobfeed.plans import core
+    from jobfeed.sinks.csv import dated_csv_path
+
+    core.cleanse_vacancies(spark, sf001, output_root=tmp_root, run_date="2026-10-01")
+    url = f"jdbc:derby:{tmp_root}/marts;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    published = pipeline.publish_mart_from_csv(spark, dated_csv_path(tmp_root, "2026-10-01"), url, props)
+    assert rows_of(published) == rows_of(core.mart_average_salary(spark, sf001))
