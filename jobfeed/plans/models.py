@@ -125,6 +125,7 @@ def salary_prediction(spark: SparkSession, data_dir: str, rate_date: str = DEFAU
     predicted = predict_salary(fitted, data).select("vacancy_id", "published_at", "labelled", "holdout",
                                                    "predicted")
     predicted.where(~F.col("labelled")).write.parquet(f"{root}/predictions")
+    data.unpersist()
     return predicted
 
 
@@ -177,6 +178,7 @@ def experience_classifier(spark: SparkSession, data_dir: str,
     features.unpersist()
     model = PipelineModel(stages=[*featurizer.stages, *tuned.stages])
     model.write().save(f"{root}/model")
+    data.unpersist()
     return (model.transform(data.drop("class_ix"))
             .withColumn("predicted", F.element_at(classes, F.col("prediction").cast("int") + 1))
             .select("vacancy_id", "published_at", "label", "holdout", F.col("predicted").cast("int")))
