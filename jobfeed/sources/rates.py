@@ -112,3 +112,19 @@ def validate_documents(docs: DataFrame) -> DataFrame:
                     F.coalesce("codes", F.lit(0)).cast("int").alias("codes"),
                     F.coalesce("repeated_codes", F.lit(0)).cast("int").alias("repeated_codes"),
                     F.coalesce("unusable", F.lit(0)).cast("int").alias("unusable")))
+
+
+def rate_documents_from_files(spark, root: str, glob: str = "*.xml") -> DataFrame:
+    """Stored rate documents read straight from files, shaped like the rate-document table.
+
+    ``file_name`` is the path below ``root`` (for example ``rates/2026-10-01.xml``),
+    ``fetched_at`` the file's modification time and ``content`` its bytes.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(path).toString().rstrip("/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(root))
+    return files.select(F.substring("path", len(qualified) + 2, 1 << 20).alias("file_name"),
+                        F.col("modificationTime").alias("fetched_at"), "content")

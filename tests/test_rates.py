@@ -89,3 +89,19 @@ def test_rate_entries_parsed(spark, tmp_root):
     assert [g[0] for g in got].count("2026-10-01") == 4
     assert "2026-10-03" not in {g[0] for g in got}
     assert ("2026-10-02", 0, "USD", None, None) in got
+
+
+def test_rate_documents_from_files(spark, tmp_root):
+    import os
+
+    from jobfeed.sources.rates import rate_documents_from_files
+
+    os.makedirs(os.path.join(tmp_root, "rates"))
+    for name, doc in [("2026-10-01.xml", _doc([("USD", "1", "96,5000")])),
+                      ("2026-10-02.xml", _doc([("EUR", "1", "102,2500")], truncate=True))]:
+        with open(os.path.join(tmp_root, "rates", name), "wb") as fh:
+            fh.write(doc)
+    docs = rate_documents_from_files(spark, tmp_root)
+    assert sorted(r.file_name for r in docs.collect()) == ["rates/2026-10-01.xml", "rates/2026-10-02.xml"]
+    assert [(str(r.rate_date), r.currency, r.rate) for r in load_rate_table(docs).collect()] == [
+        ("2026-10-01", "USD", 96.5)]
