@@ -73,3 +73,31 @@ def test_landing_counts_stream_restart(spark, sf001, tmp_root):
         q.awaitTermination()
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
     assert rows_of(jobs.read_published(spark, os.path.join(out, "table"))) == rows_of(jobs.landing_counts(records))
+
+
+def test_weekday_stream_in_batches_equals_batch_mart(spark, sf001, tmp_root):
+    from jobfeed.functions.calendar import iso_weekday
+    from jobfeed.operators.marts import mart_weekday_activity
+
+    src = os.path.join(tmp_root, "src")
+    schema = _split_records(spark, sf001, src)
+    clean = jobs.clean_stream(_stream(spark, schema, src), rates_at(spark, sf001))
+    counts = (clean.groupBy(iso_weekday(F.col("publish_date")).alias("weekday"))
+              .agg(F.count(F.lit(1)).alias("vacancy_count")))
+    out = os.path.join(tmp_root, "weekday")
+    q = (counts.writeStream.outputMode("complete").option("checkpointLocation", os.path.join(out, "_ckpt"))
+         .foreachBatch(jobs._publish_each_batch(os.path.join(out, "table"))).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert rows_of(jobs.read_published(spark, os.path.join(out, "table"))) == \
+        rows_of(mart_weekday_activity(clean_rows(spark, sf001)))
+
+
+def test_upsert_stream_in_batches_equals_one_pass(spark, sf001, tmp_root):
+    src = os.path.join(tmp_root, "src")
+    schema = _split_records(spark, sf001, src)
+    table = StateTable(spark, os.path.join(tmp_root, "state"))
+    for _ in range(2):  # the second start finds every batch committed
+        jobs.upsert_stream(_stream(spark, schema, src), table, os.path.join(tmp_root, "_ckpt")).awaitTermination()
+    records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
+    assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
+    assert len(table.applied_batches()) == 4
