@@ -27,7 +27,7 @@ JOBS = {
         salary.weekday_hour_heatmap, salary.employer_salary_leaderboard, salary.salary_histogram,
         salary.salary_median_by_title, salary.approx_salary_quantiles_by_region, salary.weekly_salary_trend,
         salary.top_titles_per_region, salary.region_salary_rank, salary.salary_anomaly_flags,
-        salary.gross_net_salary_by_title, salary.salary_by_role_tag,
+        salary.gross_net_salary_by_title, salary.salary_by_role_tag, salary.experience_mix_by_region,
         feed.currency_mix_by_region, feed.salary_disclosure_by_region, feed.role_tag_counts,
         feed.snippet_term_counts, feed.title_variant_groups, feed.employer_name_conflicts,
         feed.data_quality_profile, feed.quarantine_invalid_records, feed.rate_coverage_check,
@@ -38,7 +38,7 @@ JOBS = {
         crawl.approx_distinct_employers_by_keyword,
         history.vacancy_lifetime, history.daily_new_and_disappeared, history.late_arrivals,
         history.duplicate_row_audit, history.publish_fetch_lag, history.vacancy_current_state_upsert,
-        history.vacancy_version_history,
+        history.vacancy_version_history, history.archived_share_by_run_date,
         rates.rate_daily_changes, rates.rate_document_validation, rates.rates_asof_conversion,
         pipeline.daily_extract_and_land, pipeline.land_snapshot_if_absent, pipeline.daily_vacancy_run,
         pipeline.backfill_run_dates, pipeline.publish_salary_mart_jdbc, pipeline.merge_snapshot_history,

@@ -205,3 +205,17 @@ v AS (SELECT vacancy_id, CAST(version AS INTEGER) AS version, any_value(name) AS
       FROM s GROUP BY vacancy_id, version)
 SELECT vacancy_id, version, name, salary_from, salary_to, currency, published_at, valid_from,
        lead(valid_from) OVER (PARTITION BY vacancy_id ORDER BY version) AS valid_to, rows FROM v"""
+
+
+def archived_share_by_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: landed rows, rows the search returned already archived, and their share."""
+    archived = F.coalesce(F.col("archived"), F.lit(False))
+    return (vacancy_records(spark, data_dir).groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(archived, 1)).alias("archived_rows"))
+            .withColumn("archived_share", F.col("archived_rows") / F.col("rows")))
+
+
+ARCHIVED_SHARE_BY_RUN_DATE_SQL = """
+SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE archived) AS archived_rows,
+       count(*) FILTER (WHERE archived) / count(*) AS archived_share
+FROM vacancy_records GROUP BY run_date"""

@@ -285,3 +285,16 @@ p AS (SELECT professional_roles, ({MIDPOINT_SQL}) * coalesce(r.rate, 1.0) AS s
 SELECT role.id AS role_id, role.name AS role_name, count(*) AS items, avg(s) AS avg_salary
 FROM (SELECT unnest(list_distinct(professional_roles)) AS role, s FROM p WHERE s IS NOT NULL)
 GROUP BY ALL"""
+
+
+def experience_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each region's clean vacancies split by required experience years, with the share."""
+    counts = (clean_rows(spark, data_dir)
+              .groupBy(trim_to_null("region_name").alias("region_name"), "experience")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("region_name")))
+
+
+EXPERIENCE_MIX_BY_REGION_SQL = CLEAN_CTE + """,
+c AS (SELECT nullif(trim(region_name), '') AS region_name, experience, count(*) AS rows FROM clean GROUP BY ALL)
+SELECT region_name, experience, rows, rows / sum(rows) OVER (PARTITION BY region_name) AS share FROM c"""
