@@ -78,23 +78,31 @@ def public_state(summary: DataFrame) -> DataFrame:
 
 
 class StateTable:
-    """A stored current-state table with a commit log of applied batch ids.
+    """A stored current-state table: a base summary plus appended batch deltas.
 
-    Every upsert publishes a new immutable version (see ``VersionedTable``)
-    whose commit records all batch ids applied so far; a batch id found there
-    is skipped, so a restarted or repeated batch leaves the table unchanged.
+    An upsert writes only its batch's summary as a new delta (work grows with
+    the batch, not the table); readers merge base and deltas with the same
+    associative rule, and every ``compact_every`` deltas the merge is written
+    as the new base.  Each version is immutable and committed with the list
+    of batch ids applied so far, so a restarted or repeated batch is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
         self.spark = spark
         self.versions = VersionedTable(spark, root)
+        self.compact_every = compact_every
 
     def applied_batches(self) -> set[str]:
         head = self.versions.latest()
         return set(head["batches"]) if head else set()
 
     def read_summary(self) -> DataFrame | None:
-        return self.versions.read()
+        head = self.versions.latest()
+        if head is None:
+            return None
+        parts = ([head["base"]] if head["base"] else []) + head["deltas"]
+        frames = [self.spark.read.parquet(p) for p in parts]
+        return frames[0] if len(frames) == 1 else merge_summaries(*frames)
 
     def read(self) -> DataFrame:
         summary = self.read_summary()
@@ -108,10 +116,16 @@ class StateTable:
         applied = set(head["batches"]) if head else set()
         if batch_id in applied:
             return False
-        batch = summarize_rows(records)
-        merged = batch if head is None else merge_summaries(self.read_summary(), batch)
         version = head["version"] + 1 if head else 0
-        return self.versions.publish(merged, version, batches=sorted(applied | {batch_id}))
+        base = head["base"] if head else None
+        deltas = list(head["deltas"]) if head else []
+        batches = sorted(applied | {batch_id})
+        batch = summarize_rows(records)
+        if len(deltas) + 1 >= self.compact_every:
+            parts = [self.spark.read.parquet(p) for p in ([base] if base else []) + deltas]
+            return self.versions.publish(merge_summaries(*parts, batch), version, batches=batches,
+                                         base=None, deltas=[], compacted=True)
+        return self.versions.publish(batch, version, batches=batches, base=base, deltas=deltas)
 
 
 TRACKED = ["name", "salary_from", "salary_to", "currency", "published_at"]

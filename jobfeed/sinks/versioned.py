@@ -56,15 +56,22 @@ class VersionedTable:
         """Write ``df`` as ``version`` unless that version is already committed.
 
         Returns whether it wrote.  A version whose commit exists is left as it
-        is, which makes a replayed publish a no-op.
+        is, which makes a replayed publish a no-op.  ``meta`` is stored in the
+        commit; for layered tables, ``deltas`` gets the new path appended and
+        ``compacted=True`` makes the new path the ``base``.
         """
         if self._fs.exists(self._commit_path(version)):
             return False
         path = f"{self.root}/v={version:010d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
+        record = {"version": version, "path": path, **meta}
+        if meta.get("compacted"):
+            record["base"] = path
+        elif "deltas" in meta:
+            record["deltas"] = [*meta["deltas"], path]
         out = self._fs.create(self._commit_path(version), False)
         try:
-            out.write(bytearray(json.dumps({"version": version, "path": path, **meta}).encode("utf-8")))
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
         return True

@@ -101,3 +101,17 @@ def test_upsert_stream_in_batches_equals_one_pass(spark, sf001, tmp_root):
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
     assert len(table.applied_batches()) == 4
+
+
+def test_state_table_appends_deltas_and_compacts(spark, sf001, tmp_root):
+    records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
+    table = StateTable(spark, os.path.join(tmp_root, "state"), compact_every=3)
+    months = ["2026-09", "2026-10", "2026-11"]
+    for i, month in enumerate(months + ["2026-09"]):
+        batch = records.where(F.date_format("run_date", "yyyy-MM") == month)
+        wrote = table.upsert(batch, month)
+        assert wrote == (i < 3)
+        head = table.versions.latest()
+        assert len(head["deltas"]) + (1 if head["base"] else 0) >= 1
+    assert table.versions.latest()["base"] is not None  # the third batch compacted
+    assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
