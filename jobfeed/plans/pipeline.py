@@ -23,8 +23,9 @@ from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS,
 from jobfeed.session import local_path, scratch_path
 from jobfeed.sinks.csv import WRITE_OPTIONS, read_csv_by_position
 from jobfeed.sinks.jdbc import publish_table, read_table
-from jobfeed.sinks.snapshots import land_daily_snapshots, land_if_absent, read_snapshots
+from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import extract_items, file_date, scan_status
+from jobfeed.sources.search_api import paged_search_source, search_items
 from jobfeed.sources.tables import search_requests, snapshot_lines, vacancy_records
 
 SNAPSHOT_COLUMNS = ITEM_COLUMNS + ["keyword", "page", "run_date"]
@@ -64,7 +65,6 @@ def land_snapshot_if_absent(spark: SparkSession, data_dir: str, run_date: str |
     todays = kept.where(F.col("run_date") == F.lit(day).cast("date")).select(*SNAPSHOT_COLUMNS)
     land_if_absent(todays, target)
     land_if_absent(todays, target)
-    from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA
     landed = spark.read.schema(SNAPSHOT_SCHEMA).json(target)
     return landed.groupBy("run_date", "keyword").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -78,8 +78,6 @@ def search_and_land(spark: SparkSession, keywords: list[str], transport: str, tr
     partition replaced.  An empty result writes nothing.  Returns the landed
     snapshot of ``run_date``.
     """
-    from jobfeed.sources.search_api import paged_search_source, search_items
-
     pages = paged_search_source(spark, keywords, transport, transport_arg, **search_options)
     items = search_items(pages).drop("item_json").withColumn("run_date", F.lit(run_date).cast("date"))
     land_daily_snapshots(items.select(*SNAPSHOT_COLUMNS), snapshot_root)

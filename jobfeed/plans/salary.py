@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from jobfeed.functions.calendar import iso_weekday, local_date
 from jobfeed.functions.text import trim_to_null
-from jobfeed.operators.marts import salary_and_demand
+from jobfeed.operators.cleanse import salary_in_roubles
+from jobfeed.operators.marts import salary_and_demand, with_mart_keys
 from jobfeed.plans.common import (
     CLEAN_CTE, DEFAULT_RATE_DATE, ITEMS_CTE, MART_KEYS_SQL, MIDPOINT_SQL, RATES_AT_DEFAULT_CTE, clean_rows,
+    distinct_items, rates_at,
 )
 
 
@@ -220,8 +222,6 @@ def salary_anomaly_flags(spark: SparkSession, data_dir: str, factor: float = 5.0
     Groups with fewer than ``min_group`` rows are not judged.  The group
     statistics are one aggregation joined back on the group keys.
     """
-    from jobfeed.operators.marts import with_mart_keys
-
     clean = with_mart_keys(clean_rows(spark, data_dir))
     stats = (clean.groupBy(F.col("vacancy_name").alias("__t"), F.col("region_name").alias("__r"))
              .agg(F.count(F.lit(1)).alias("group_rows"),
@@ -246,9 +246,6 @@ def gross_net_salary_by_title(spark: SparkSession, data_dir: str,
     the rates of ``rate_date``), grouped by title and the ``gross`` flag
     (null is its own group): items and mean rouble salary.
     """
-    from jobfeed.operators.cleanse import salary_in_roubles
-    from jobfeed.plans.common import distinct_items, rates_at
-
     priced = salary_in_roubles(distinct_items(spark, data_dir), rates_at(spark, data_dir, rate_date))
     return (priced.where(F.col("average_salary").isNotNull())
             .groupBy(trim_to_null("name").alias("vacancy_name"), F.col("salary.gross").alias("gross"))
@@ -269,9 +266,6 @@ def salary_by_role_tag(spark: SparkSession, data_dir: str, rate_date: str = DEFA
     the rates of ``rate_date``); an item counts once per distinct tag it
     carries.
     """
-    from jobfeed.operators.cleanse import salary_in_roubles
-    from jobfeed.plans.common import distinct_items, rates_at
-
     priced = salary_in_roubles(distinct_items(spark, data_dir), rates_at(spark, data_dir, rate_date))
     return (priced.where(F.col("average_salary").isNotNull())
             .select(F.explode(F.array_distinct("professional_roles")).alias("role"), "average_salary")
