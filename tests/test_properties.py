@@ -61,3 +61,44 @@ def test_digest_dedup_gives_the_same_clean_table(spark, sf001, odd_dir):
 
     for d in (sf001, odd_dir):
         assert rows_of(clean_rows(spark, d, dedup_method="digest")) == rows_of(clean_rows(spark, d))
+
+
+def _python_id(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or not all("0" <= c <= "9" for c in body):
+        return None
+    value = int(t)
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+def _python_years(label):
+    import re
+
+    if label is None:
+        return None
+    if label == "Нет опыта":
+        return 0
+    if ("От" in label and "до" in label) or "Более" in label:
+        m = re.search(r"[0-9]+", label)
+        return int(m.group(0)) if m and int(m.group(0)) < 2 ** 31 else None
+    return None
+
+
+id_text = st.one_of(st.none(), st.text(alphabet=" +-0123456789x.٣", max_size=22),
+                    st.integers(-(2 ** 64), 2 ** 64).map(str))
+label_text = st.one_of(st.none(), st.sampled_from(LABELS[:-1]),
+                       st.lists(st.sampled_from(["От", "до", "Более", "Нет опыта", " ", "1", "3", "12", "лет",
+                                                 "года", "x", "٣"]), max_size=6).map("".join))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(id_text, label_text), min_size=1, max_size=40))
+def test_id_and_label_rules_match_python(spark, rows):
+    from jobfeed.functions import experience_years, lenient_id_cast
+
+    df = spark.createDataFrame(rows, "id string, label string")
+    got = [(r.v, r.y) for r in df.select(lenient_id_cast("id").alias("v"), experience_years("label").alias("y")).collect()]
+    assert got == [(_python_id(i), _python_years(label)) for i, label in rows]
