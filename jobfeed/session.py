@@ -20,6 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Long-running sessions run many jobs; keep only recent job, stage, task
+    # and SQL execution history in the driver's status store.
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+    "spark.ui.retainedTasks": "10000",
+    "spark.sql.ui.retainedExecutions": "50",
     # Streaming deduplication keeps one digest per distinct item for good;
     # RocksDB holds that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
