@@ -15,7 +15,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,15 @@ _WORDS = r"[^\p{L}\p{Nd}+#]+"
 EXPERIENCE_CLASSES = [0, 1, 3, 6]
 
 
+# Tuning folds.  Every version of one vacancy falls in the same fold, so a
+# model is never scored on a vacancy it was trained on, as on the held-out ids.
+FOLDS = 3
+
+
+def vacancy_fold() -> F.Column:
+    return F.pmod(F.xxhash64("vacancy_id"), F.lit(FOLDS)).cast("int")
+
+
 def _items_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     items = distinct_items(spark, data_dir).withColumn("vacancy_id", lenient_id_cast(F.col("id")))
     return (items.where(F.col("vacancy_id").isNotNull())
@@ -65,7 +74,7 @@ def salary_model(seed: int = 7) -> CrossValidator:
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.03, 0.3, 3.0]).build()
     return CrossValidator(estimator=lr, estimatorParamMaps=grid,
                           evaluator=RegressionEvaluator(labelCol="label_z", metricName="rmse"),
-                          numFolds=3, seed=seed, parallelism=4)
+                          numFolds=FOLDS, foldCol="fold", seed=seed, parallelism=4)
 
 
 def salary_features(spark: SparkSession, data_dir: str, rate_date: str = DEFAULT_RATE_DATE) -> DataFrame:
@@ -95,7 +104,7 @@ def fit_salary_model(train: DataFrame):
     """
     mean, std = label_scale(train)
     featurizer = salary_featurizer().fit(train)
-    features = (featurizer.transform(train).select("features", "label")
+    features = (featurizer.transform(train).select("features", "label", vacancy_fold().alias("fold"))
                 .withColumn("label_z", (F.col("label") - mean) / std).cache())
     regression = salary_model().fit(features).bestModel
     features.unpersist()
@@ -139,8 +148,8 @@ def experience_featurizer() -> Pipeline:
     ])
 
 
-def experience_model(seed: int = 7) -> TrainValidationSplit:
-    """Multinomial logistic regression over word counts, tuned on held-back training rows.
+def experience_model(seed: int = 7) -> CrossValidator:
+    """Multinomial logistic regression over word counts, tuned by grouped cross-validation.
 
     The grid tries title words alone and with snippet words, at several
     regularisation strengths; the strongest shrink towards the most frequent
@@ -148,14 +157,14 @@ def experience_model(seed: int = 7) -> TrainValidationSplit:
     """
     assembler = VectorAssembler(inputCols=["title_vec", "snippet_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="class_ix", family="multinomial",
-                            maxIter=30, tol=1e-4)
+                            maxIter=20, tol=1e-4)
     grid = (ParamGridBuilder()
             .addGrid(assembler.inputCols, [["title_vec"], ["title_vec", "snippet_vec"]])
-            .addGrid(lr.regParam, [0.1, 1.0, 3.0])
+            .addGrid(lr.regParam, [0.3, 3.0])
             .build())
     evaluator = MulticlassClassificationEvaluator(labelCol="class_ix", metricName="accuracy")
-    return TrainValidationSplit(estimator=Pipeline(stages=[assembler, lr]), estimatorParamMaps=grid,
-                                evaluator=evaluator, trainRatio=0.75, seed=seed, parallelism=4)
+    return CrossValidator(estimator=Pipeline(stages=[assembler, lr]), estimatorParamMaps=grid,
+                          evaluator=evaluator, numFolds=FOLDS, foldCol="fold", seed=seed, parallelism=4)
 
 
 def experience_classifier(spark: SparkSession, data_dir: str,
@@ -173,7 +182,8 @@ def experience_classifier(spark: SparkSession, data_dir: str,
             .cache())
     train = data.where(F.col("label").isin(EXPERIENCE_CLASSES) & ~F.col("holdout"))
     featurizer = experience_featurizer().fit(train)
-    features = featurizer.transform(train).select("title_vec", "snippet_vec", "class_ix").cache()
+    features = (featurizer.transform(train)
+                .select("title_vec", "snippet_vec", "class_ix", vacancy_fold().alias("fold")).cache())
     tuned = experience_model().fit(features).bestModel
     features.unpersist()
     model = PipelineModel(stages=[*featurizer.stages, *tuned.stages])

@@ -7,6 +7,7 @@ import math
 import os
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -108,7 +109,9 @@ def test_approx_deciles_within_rank_bounds(spark, sf001):
         assert any(abs(k - target) <= 0.01 * len(v) for k in ranks)
 
 
-def test_salary_model_beats_mean_on_held_out_items(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salary_model_beats_mean_on_held_out_items(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     data = models.salary_features(spark, sf001).cache()
     train = data.where(F.col("labelled") & ~F.col("holdout"))
     fitted = models.fit_salary_model(train)
@@ -121,8 +124,9 @@ def test_salary_model_beats_mean_on_held_out_items(spark, sf001):
     assert out.where(F.isnan("predicted") | (F.col("predicted") < 0) | F.col("predicted").isNull()).count() == 0
 
 
-def test_experience_classifier_beats_majority(spark, sf001):
-    out = models.experience_classifier(spark, sf001).cache()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_experience_classifier_beats_majority(spark, data_root, scale):
+    out = models.experience_classifier(spark, os.path.join(data_root, scale)).cache()
     assert {r.predicted for r in out.select("predicted").distinct().collect()} <= set(models.EXPERIENCE_CLASSES)
     held = out.where(F.col("holdout") & F.col("label").isNotNull())
     majority = (out.where(~F.col("holdout") & F.col("label").isNotNull()).groupBy("label").count()
