@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 
+import pytest
 import regex
 
 from jobfeed.plans import feed, pipeline
@@ -15,7 +16,9 @@ def _records(spark, d):
     return spark.read.parquet(os.path.join(d, "vacancy_records.parquet")).collect()
 
 
-def test_snippet_term_counts(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snippet_term_counts(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     counts = collections.Counter()
     for item in distinct_items(spark, sf001).select("snippet.requirement").collect():
         text = item.requirement

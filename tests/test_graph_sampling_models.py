@@ -73,7 +73,9 @@ def test_repost_chains_match_all_pairs(spark):
     assert got == {(10, 10), (11, 10), (12, 10), (17, 17), (18, 17)}
 
 
-def test_stratified_sample(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stratified_sample(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     items = distinct_items(spark, sf001).withColumn("area_id", F.col("area.id"))
     sample = stratified_sample(items, "area_id", 5, seed=3)
     sizes = {r.area_id: r["count"] for r in items.groupBy("area_id").count().collect()}
@@ -86,7 +88,9 @@ def test_stratified_sample(spark, sf001):
         sorted(map(tuple, again.select("id", "published_at").collect()), key=str)
 
 
-def test_approx_distinct_within_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_bounds(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
     exact = {r.area_id: r.n for r in records.groupBy(F.col("area.id").alias("area_id"))
              .agg(F.count_distinct("id").alias("n")).collect()}
@@ -95,7 +99,9 @@ def test_approx_distinct_within_bounds(spark, sf001):
         assert (r.estimate == n) if n < 100 else abs(r.estimate - n) <= 0.05 * n
 
 
-def test_approx_deciles_within_rank_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_deciles_within_rank_bounds(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     clean = clean_rows(spark, sf001).withColumn("region_name", F.trim("region_name"))
     values = {}
     for r in clean.select(F.when(F.col("region_name") == "", None).otherwise(F.col("region_name")).alias("g"),

@@ -35,7 +35,9 @@ def _python_status(line: str):
     return "malformed", 0
 
 
-def test_scan_status_matches_python_json(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_status_matches_python_json(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     lines = spark.read.parquet(os.path.join(sf001, "snapshot_lines.parquet"))
     got = {(r.path, r.line_no): (r.status, r.items) for r in scan_status(lines).collect()}
     expected = {(r.path, r.line_no): _python_status(r.line) for r in lines.collect()}
