@@ -138,3 +138,13 @@ def test_cli_lists_every_job(capsys):
 
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.strip().splitlines()) == len(JOBS)
+
+
+def test_cli_runs_a_job_to_a_new_path(spark, sf001, tmp_root):
+    import os
+
+    from jobfeed.cli import main
+
+    out = os.path.join(tmp_root, "weekday")
+    assert main(["run", "mart_weekday_activity", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 7
