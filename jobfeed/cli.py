@@ -38,7 +38,7 @@ JOBS = {
         crawl.approx_distinct_employers_by_keyword,
         history.vacancy_lifetime, history.daily_new_and_disappeared, history.late_arrivals,
         history.duplicate_row_audit, history.publish_fetch_lag, history.vacancy_current_state_upsert,
-        history.vacancy_version_history, history.archived_share_by_run_date,
+        history.vacancy_version_history, history.archived_share_by_run_date, history.title_time_to_close,
         rates.rate_daily_changes, rates.rate_document_validation, rates.rates_asof_conversion,
         pipeline.daily_extract_and_land, pipeline.land_snapshot_if_absent, pipeline.daily_vacancy_run,
         pipeline.backfill_run_dates, pipeline.publish_salary_mart_jdbc, pipeline.merge_snapshot_history,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobfeed.functions.calendar import parse_published
 from jobfeed.functions.ids import lenient_id_cast
+from jobfeed.functions.text import trim_to_null
 from jobfeed.operators.state import StateTable, public_state, summarize_rows, version_history
 from jobfeed.plans.common import VACANCY_ID_SQL
 from jobfeed.schemas import ITEM_COLUMNS, LANDING_COLUMNS
@@ -219,3 +220,32 @@ ARCHIVED_SHARE_BY_RUN_DATE_SQL = """
 SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE archived) AS archived_rows,
        count(*) FILTER (WHERE archived) / count(*) AS archived_share
 FROM vacancy_records GROUP BY run_date"""
+
+
+def title_time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vacancies stayed findable before they stopped appearing, per title.
+
+    A vacancy is closed when its last run date is before the latest run date
+    in the table; its title is the trimmed name of its current row (latest
+    fetch, as in the current-state table) and its days open are last minus
+    first run date plus one.  Per title: closed vacancies and the mean, exact
+    median and longest days open.
+    """
+    records = vacancy_records(spark, data_dir)
+    latest = records.agg(F.max("run_date")).first()[0]
+    state = public_state(summarize_rows(records))
+    closed = (state.where(F.col("last_run_date") < F.lit(latest))
+              .select(trim_to_null("name").alias("title"),
+                      (F.datediff("last_run_date", "first_run_date") + 1).alias("days_open")))
+    return (closed.groupBy("title")
+            .agg(F.count(F.lit(1)).alias("closed_vacancies"), F.avg("days_open").alias("avg_days_open"),
+                 F.percentile("days_open", F.lit(0.5)).alias("median_days_open"),
+                 F.max("days_open").cast("int").alias("max_days_open")))
+
+
+TITLE_TIME_TO_CLOSE_SQL = "WITH s AS (" + VACANCY_CURRENT_STATE_UPSERT_SQL.strip() + """)
+SELECT nullif(trim(name), '') AS title, count(*) AS closed_vacancies,
+       avg(date_diff('day', first_run_date, last_run_date) + 1) AS avg_days_open,
+       quantile_cont(date_diff('day', first_run_date, last_run_date) + 1, 0.5) AS median_days_open,
+       CAST(max(date_diff('day', first_run_date, last_run_date) + 1) AS INTEGER) AS max_days_open
+FROM s WHERE last_run_date < (SELECT max(run_date) FROM vacancy_records) GROUP BY ALL"""
