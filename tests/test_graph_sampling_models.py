@@ -45,6 +45,16 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_long_path_in_unfavourable_order_is_one_component(spark):
+    order = list(range(300))
+    random.Random(11).shuffle(order)
+    rows = list(zip(order, order[1:])) + [(None, 5), (7, 7)]
+    got = connected_components(spark.createDataFrame(rows, "src long, dst long")).collect()
+    assert sorted(r.node for r in got) == list(range(300))
+    assert {r.component for r in got} == {0}
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def _record(vid, employer, area, name, created, run_date="2026-09-01"):
     return (vid, name, (employer, "E", True), (area, "A"), None, None, None, None, [], None,
             "2026-09-01T10:00:00+0300", created, False, None, None,
