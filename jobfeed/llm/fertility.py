@@ -81,26 +81,41 @@ def measure(docs: DataFrame, vocabulary: bytes, text: str = "text", passing: lis
     return map_texts(docs, prepare, COLUMNS, text, passing)
 
 
+def bands(passed: DataFrame, groups: list[str], fence: float) -> DataFrame:
+    """For each group its number of ``documents`` and, for each measure, the least and greatest value to accept."""
+    quartiles = {m: F.percentile_approx(m, [0.25, 0.75], 10_000) for m in MEASURES}
+    found = passed.groupBy(*groups).agg(F.count(F.lit(1)).alias("documents"), *(q.alias(m) for m, q in quartiles.items()))
+    room = {m: fence * (F.col(m)[1] - F.col(m)[0]) for m in MEASURES}
+    return found.select(*groups, "documents", F.struct(
+        *(F.struct((F.col(m)[0] - room[m]).alias("low"), (F.col(m)[1] + room[m]).alias("high")).alias(m) for m in MEASURES)).alias("band"))
+
+
 def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str = "lang", doc_id: str = "doc_id",
-          text: str = "text", min_words: int = 50, max_repeat_percent: int = 50, fence: float = 3.0) -> DataFrame:
-    """``doc_id``, ``group``, all measures, ``base_failed`` and ``kept`` for every document.
+          text: str = "text", min_words: int = 50, max_repeat_percent: int = 50, fence: float = 3.0,
+          least_documents: int = 100) -> DataFrame:
+    """``doc_id``, all measures, ``base_failed`` and ``kept`` for every document.
 
     A text fails the base rules when it has fewer than ``min_words`` words or
-    over ``max_repeat_percent`` percent of them lie in repeated runs.  The
-    bands of a group (a language or script; null is one of its own) reach
-    ``fence`` interquartile ranges beyond the quartiles of the documents that
-    pass.  Others are kept if all their measures lie within the bands.
+    over ``max_repeat_percent`` percent of them lie in repeated runs.  Others
+    are kept if all their measures lie within the bands of their ``group`` (a
+    language or script; null is one of its own) and length, by powers of two,
+    as measures settle when texts get longer.  Bands reach ``fence``
+    interquartile ranges beyond the quartiles of the documents that pass; a
+    length with fewer than ``least_documents`` of them uses its group's bands.
     """
-    # Measuring is the heavy part and is needed twice, for the bands and the verdict.
-    found = measure(docs, vocabulary, text, [doc_id, group]).withColumn(
-        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    ).checkpoint()
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m + "_quartiles") for m in MEASURES]
-    bands = found.where(~F.col("base_failed")).groupBy(F.col(group).alias("__group")).agg(*quartiles)
-    within = F.lit(True)
+    measured = measure(docs.select(F.col(doc_id), F.col(group).alias("__group"), text), vocabulary, text, [doc_id, "__group"])
+    # Measuring is the heavy part and is needed for the bands and the verdict: stored once.
+    found = measured.withColumns({
+        "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
+        "__length": F.floor(F.log2(F.greatest("n_words", F.lit(1))))}).checkpoint()
+    passed = found.where(~F.col("base_failed"))
+    of_group = bands(passed, ["__group"], fence).select(F.col("__group").alias("g1"), F.col("band").alias("group_band"))
+    of_length = bands(passed, ["__group", "__length"], fence).where(F.col("documents") >= least_documents).select(
+        F.col("__group").alias("g2"), F.col("__length").alias("l2"), F.col("band").alias("length_band"))
+    judged = (found.join(of_group, F.col("__group").eqNullSafe(F.col("g1")), "left")
+              .join(of_length, F.col("__group").eqNullSafe(F.col("g2")) & (F.col("__length") == F.col("l2")), "left"))
+    within = ~F.col("base_failed")
     for m in MEASURES:
-        low, high = F.col(m + "_quartiles")[0], F.col(m + "_quartiles")[1]
-        room = fence * (high - low)
-        within &= F.coalesce(F.col(m).between(low - room, high + room), F.lit(True))
-    return (found.join(bands, F.col(group).eqNullSafe(F.col("__group")), "left")
-            .withColumn("kept", ~F.col("base_failed") & within).drop("__group", *(m + "_quartiles" for m in MEASURES)))
+        band = F.coalesce("length_band", "group_band")[m]
+        within &= F.coalesce(F.col(m).between(band["low"], band["high"]), F.lit(True))
+    return judged.withColumn("kept", within).drop("__group", "__length", "g1", "g2", "l2", "group_band", "length_band")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from jobfeed.llm.bpe import encode_documents
 from jobfeed.llm.fertility import judge
+from jobfeed.llm.interpolation import score_texts
 from jobfeed.llm.language import identify
 from jobfeed.llm.line_dedup import drop_repeated_lines
+from jobfeed.llm.passages import drop_repeated_passages
 from jobfeed.llm.simhash import near_duplicates
 from jobfeed.llm.winnowing import mark_contamination
 from jobfeed.sources.tables import read_table
@@ -70,6 +72,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.size("hit_words") > 0).alias("contaminated"))
 
 
+def repeated_passages_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 13 words or more that earlier documents hold."""
+    kept = drop_repeated_passages(texts(spark, data_dir), min_words=13)
+    return kept.select("doc_id", "n_words", "n_removed", digest("text").alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus; every tenth document by id is held out."""
+    scored = score_texts(spark, texts(spark, data_dir), fold(10) != 0)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, token ids and decoded text under a public vocabulary."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
