@@ -22,7 +22,8 @@ BLOCK_BYTES = 16 << 20
 BIN_BYTES = 24 << 20
 # Rows are gathered up to this size before they are dealt out to blocks and compressed.
 GATHERED_BYTES = 64 << 20
-CODEC = "zstd"
+# Tasks already use all cores, so Arrow starts no threads of its own.
+OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
 
 Keys = Iterable[tuple[int, np.ndarray, bytes]]
 
@@ -50,7 +51,7 @@ def pack(docs: DataFrame, assign: Callable[[pa.Table], np.ndarray]) -> DataFrame
         for part in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
             if len(part):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=CODEC)) as writer:
+                with pa.ipc.new_stream(sink, rows.schema, options=OPTIONS) as writer:
                     writer.write_table(rows.take(part))
                 yield pa.RecordBatch.from_arrays([pa.array([blocks[part[0]]], pa.int32()),
                                                   pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "chunk"])
@@ -63,6 +64,10 @@ def unpack(packed: pa.Table) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(c.as_buffer()).read_all() for c in packed.column("chunk"))
 
 
+def ordered(table: pa.Table, by: str) -> pa.Table:
+    return table.take(np.argsort(table.column(by).to_numpy(), kind="stable"))
+
+
 def entries(made: Keys, name: str, owner: int, other: str) -> pa.Table:
     """Messages from block or bin ``owner`` to the others named in ``made``."""
     made = [(to, np.ascontiguousarray(keys).tobytes(), extra) for to, keys, extra in made]
@@ -83,11 +88,11 @@ def look_up(packed: DataFrame, ask: Callable[[pa.Table], Keys],
         return entries(ask(unpack(rows)), "block", key[0].as_py(), "bin")
 
     def run_answer(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
-        asked = asked.sort_by("block")
+        asked = ordered(asked, "block")
         return entries(answer(asked.column("block").to_pylist(), *contents(asked)), "bin", key[0].as_py(), "block")
 
     def run_finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(unpack(rows), *contents(answers.sort_by("bin")))
+        return finish(unpack(rows), *contents(ordered(answers, "bin")))
 
     asked = packed.groupBy("block").applyInArrow(run_ask, "bin int, block int, keys binary, extra binary")
     answers = asked.groupBy("bin").applyInArrow(run_answer, "block int, bin int, keys binary, extra binary")

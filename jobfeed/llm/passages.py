@@ -121,7 +121,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, doc_id: str = "
                 yield asking[i], together[own], b""
 
     def remove(rows, before, _):
-        rows = rows.sort_by("id")
+        rows = rows.take(np.argsort(ids_of(rows), kind="stable"))
         ids = ids_of(rows)
         _, ends, at, nodes = suffixes(rows)
         owner = np.searchsorted(ends, at, side="right") - 1
