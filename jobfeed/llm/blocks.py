@@ -22,8 +22,6 @@ BLOCK_BYTES = 16 << 20
 BIN_BYTES = 24 << 20
 # Rows are gathered up to this size before they are dealt out to blocks and compressed.
 GATHERED_BYTES = 64 << 20
-# Tasks already use all cores, so Arrow starts no threads of its own.
-OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
 
 Keys = Iterable[tuple[int, np.ndarray, bytes]]
 
@@ -46,12 +44,14 @@ def pack(docs: DataFrame, assign: Callable[[pa.Table], np.ndarray]) -> DataFrame
             yield from deal(pa.Table.from_batches(held))
 
     def deal(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Tasks already use all cores, so Arrow starts no threads of its own.
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         blocks = assign(rows)
         order = np.argsort(blocks, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
             if len(part):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=OPTIONS) as writer:
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
                     writer.write_table(rows.take(part))
                 yield pa.RecordBatch.from_arrays([pa.array([blocks[part[0]]], pa.int32()),
                                                   pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "chunk"])
