@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 # Text in a block, and text whose keys a bin answers for.  While they are
 # worked on, both take some ten times as much memory.
-BLOCK_BYTES = 16 << 20
-BIN_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
+BIN_BYTES = 12 << 20
 # Rows are gathered up to this size before they are dealt out to blocks and compressed.
 GATHERED_BYTES = 64 << 20
 
@@ -70,7 +70,7 @@ def ordered(table: pa.Table, by: str) -> pa.Table:
 
 def entries(made: Keys, name: str, owner: int, other: str) -> pa.Table:
     """Messages from block or bin ``owner`` to the others named in ``made``."""
-    made = [(to, np.ascontiguousarray(keys).tobytes(), extra) for to, keys, extra in made]
+    made = [(to, to_planes(keys), extra) for to, keys, extra in made]
     return pa.table({other: pa.array([m[0] for m in made], pa.int32()), name: pa.array([owner] * len(made), pa.int32()),
                      "keys": pa.array([m[1] for m in made], pa.binary()), "extra": pa.array([m[2] for m in made], pa.binary())})
 
@@ -100,4 +100,13 @@ def look_up(packed: DataFrame, ask: Callable[[pa.Table], Keys],
 
 
 def contents(table: pa.Table) -> tuple[list[np.ndarray], list[bytes]]:
-    return [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")], table.column("extra").to_pylist()
+    return [from_planes(k.as_buffer()) for k in table.column("keys")], table.column("extra").to_pylist()
+
+
+def to_planes(keys: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: leading bytes of sorted keys then compress well."""
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(planes: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobfeed.llm.blocks import block_and_bin_count, look_up, pack
+from jobfeed.llm.blocks import BLOCK_BYTES, block_and_bin_count, look_up, pack
 from jobfeed.llm.texts import covered, inside, slices, window_codes, word_codes
 
 # Prefixes are counted in this many hashed slots for each length.
@@ -49,7 +49,7 @@ def crowded_prefixes(docs: DataFrame, text: str, depth: int, bins: int, blocks:
                     yield pa.RecordBatch.from_pydict({"length": pa.array([n] * len(found), pa.int32()),
                                                       "slot": pa.array(range(len(found)), pa.int32()), "n": found})
 
-    share = min(1.0, SAMPLE_BYTES / (blocks * (16 << 20)))
+    share = min(1.0, SAMPLE_BYTES / (blocks * BLOCK_BYTES))
     rows = (docs.select(text).sample(share, seed=0).mapInArrow(count, "length int, slot int, n long")
             .groupBy("length", "slot").agg(F.sum("n").alias("n")).toPandas())
     crowded = {n: np.zeros(1 << SLOT_BITS, bool) for n in lengths}
