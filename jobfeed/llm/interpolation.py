@@ -12,6 +12,8 @@ and its word pairs are never held in one place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ BUCKETS = 64
 # natural logarithm; step 0 stands for probability 0.
 STEPS_PER_E, STEPS = 4, 200
 ADDED = 0.1
+SLICE_TOKENS = 1 << 18
 TEXT_COLUMNS = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double"
 COUNT_COLUMNS = "vocabulary long, starts long, word_counts array<long>, pair_counts array<long>"
 
@@ -112,6 +115,16 @@ def counted(docs: DataFrame) -> DataFrame:
     return look_up(pack(docs, assign), ask, answer, finish, f"{TEXT_COLUMNS}, {COUNT_COLUMNS}")
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``SLICE_TOKENS`` tokens, or one longer text."""
+    for batch in batches:
+        ends = batch.column(batch.schema.get_field_index("word_counts")).offsets.to_numpy()
+        cuts = np.flatnonzero(np.diff((ends[1:] - ends[0]) // SLICE_TOKENS)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word counts, pair counts and first tokens of a batch of counted texts."""
     words, pairs = (batch.column(batch.schema.get_field_index(c)) for c in ("word_counts", "pair_counts"))
@@ -129,7 +142,7 @@ def learn_weights(texts: DataFrame, rounds: int = 50) -> np.ndarray:
         return np.where(p > 0, np.clip(STEPS - 1 + np.round(STEPS_PER_E * np.log(np.maximum(p, 1e-300))), 1, STEPS - 1), 0).astype(np.int64)
 
     def tally(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             word, pair, first = flat(batch)
             context = contexts(word, first, batch.column("starts")[0].as_py()) - 1
             p = estimates(pair - 1, context, word - 1, batch.column("train_tokens")[0].as_py() - 1)
@@ -174,9 +187,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, doc_id:
     results = [*(c.split(" ")[0] for c in TEXT_COLUMNS.split(", ")), "score"]
 
     def score(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in pieces(batches):
             word, pair, first = flat(batch)
             value = {c: batch.column(c)[0].as_py() for c in ("starts", "train_tokens", "vocabulary")}
             context = contexts(word, first, value["starts"])
