@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits; anything else is malformed.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def lenient_id_cast(id_text: Column | str) -> Column:

@@ -47,15 +47,25 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + n).alias(n) for n in names])
 
 
-def summarize_rows(records: DataFrame) -> DataFrame:
-    """One summary row per vacancy id of raw landed rows (null ids left out)."""
+def summarize_rows(records: DataFrame, *per: str) -> DataFrame:
+    """One summary row per vacancy id (and ``per`` columns) of raw landed rows (null ids left out)."""
     flat = _flatten(records)
-    return (flat.groupBy("vacancy_id")
+    return (flat.groupBy("vacancy_id", *(F.col(c).alias(f"of_{c}") for c in per))
             .agg(F.max_by(F.struct(*_CURRENT_FIELDS), _order_key()).alias("cur"),
                  F.min("run_date").alias("first_run_date"),
                  F.max("run_date").alias("last_run_date"),
                  F.count(F.lit(1)).alias("sightings"))
-            .select("vacancy_id", "cur.*", "first_run_date", "last_run_date", "sightings"))
+            .select("vacancy_id", *(f"of_{c}" for c in per), "cur.*", "first_run_date", "last_run_date", "sightings"))
+
+
+def upsert_run_dates(records: DataFrame, path: str) -> None:
+    """Store each run date's summary, replacing the one stored before.
+
+    ``records`` must hold all rows of the run dates in it.  Applying a date
+    again, in whatever batch, changes nothing unless its rows have changed.
+    """
+    (summarize_rows(records, "run_date").hint("rebalance", "of_run_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("of_run_date").parquet(path))
 
 
 def merge_summaries(*summaries: DataFrame) -> DataFrame:

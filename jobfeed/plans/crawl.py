@@ -217,6 +217,11 @@ SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY vacancies DESC, employ
 WHERE rank <= 25"""
 
 
+def _counted(text: str) -> F.Column:
+    """Text that a sketch counts even when it is empty."""
+    return F.concat(F.lit("="), F.col(text))
+
+
 def approx_distinct_vacancies_by_region(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Rows and approximate distinct id texts per area id, from mergeable HLL sketches.
 
@@ -225,12 +230,12 @@ def approx_distinct_vacancies_by_region(spark: SparkSession, data_dir: str, lg_k
     """
     return (vacancy_records(spark, data_dir).groupBy(F.col("area.id").alias("area_id"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)), F.lit(0))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("id"), lg_k)), F.lit(0))
                  .cast("bigint").alias("estimate")))
 
 
 def approx_distinct_employers_by_keyword(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-null employer ids per keyword and run date."""
     return (vacancy_records(spark, data_dir).groupBy("keyword", "run_date")
-            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("employer.id", lg_k)), F.lit(0))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("employer.id"), lg_k)), F.lit(0))
                  .cast("bigint").alias("estimate")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobfeed.functions.calendar import parse_published
 from jobfeed.functions.ids import lenient_id_cast
 from jobfeed.functions.text import trim_to_null
-from jobfeed.operators.state import StateTable, public_state, summarize_rows, version_history
+from jobfeed.operators.state import merge_summaries, public_state, summarize_rows, upsert_run_dates, version_history
 from jobfeed.plans.common import VACANCY_ID_SQL
 from jobfeed.schemas import ITEM_COLUMNS, LANDING_COLUMNS
 from jobfeed.session import scratch_path
@@ -98,19 +98,16 @@ FROM (SELECT run_date, date_diff('day', run_date, CAST(timezone('UTC', fetched_a
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date: rows, exact repeated rows and repeated items.
 
-    Distinct rows are found once; distinct items per run date are then taken
-    from those, so the second aggregation reads already reduced data.
+    Equal rows are counted first, equal items over those counts next, and run
+    dates last, so the table is read once.
     """
     records = vacancy_records(spark, data_dir)
     item_cols = [c for c in records.columns if c not in LANDING_COLUMNS]
-    rows = records.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = records.distinct()
-    n_rows = distinct_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    n_items = (distinct_rows.select("run_date", *item_cols).distinct()
-               .groupBy("run_date").agg(F.count(F.lit(1)).alias("distinct_items")))
-    return (rows.join(n_rows, "run_date").join(n_items, "run_date")
-            .select("run_date", "rows", (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-                    (F.col("rows") - F.col("distinct_items")).alias("item_repeats")))
+    rows = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    items = rows.groupBy("run_date", *item_cols).agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+    return (items.groupBy("run_date")
+            .agg(F.sum("__rows").alias("rows"), (F.sum("__rows") - F.sum("__distinct")).alias("exact_repeats"),
+                 (F.sum("__rows") - F.count(F.lit(1))).alias("item_repeats")))
 
 
 DUPLICATE_ROW_AUDIT_SQL = f"""
@@ -145,24 +142,17 @@ SELECT CAST(floor((epoch_us(first_fetch) - epoch_us(p)) / 3600000000) AS BIGINT)
 
 def vacancy_current_state_upsert(spark: SparkSession, data_dir: str,
                                  table_root: str | None = None) -> DataFrame:
-    """Upsert the landed rows into a stored current-state table, batch by batch.
+    """Upsert the landed rows into a stored current-state table and return it.
 
-    The rows are applied as two batches split at the middle run date, and the
-    second batch is offered again as a restart would; the commit log makes
-    that replay a no-op.  The stored table is returned.
+    The table keeps one summary per run date and merges them when read.  A
+    later run over more, or the same, rows replaces the summaries of the dates
+    it holds, so no row ever counts twice.
     """
     records = vacancy_records(spark, data_dir)
-    table = StateTable(spark, table_root or scratch_path(spark, "current_state"))
-    bounds = records.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return public_state(summarize_rows(records))
-    middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    early = records.where(F.col("run_date") <= F.lit(middle))
-    late = records.where(F.col("run_date") > F.lit(middle))
-    table.upsert(early, f"run_dates<= {middle}")
-    table.upsert(late, f"run_dates> {middle}")
-    table.upsert(late, f"run_dates> {middle}")
-    return table.read()
+    root = table_root or scratch_path(spark, "current_state")
+    upsert_run_dates(records, root)
+    schema = summarize_rows(records, "run_date").schema
+    return public_state(merge_summaries(spark.read.schema(schema).parquet(root).drop("of_run_date")))
 
 
 VACANCY_CURRENT_STATE_UPSERT_SQL = f"""

@@ -23,8 +23,8 @@ from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS,
 from jobfeed.session import local_path, scratch_path
 from jobfeed.sinks.csv import WRITE_OPTIONS, read_csv_by_position
 from jobfeed.sinks.jdbc import publish_table, read_table
-from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, land_daily_snapshots, land_if_absent, read_snapshots
-from jobfeed.sources.snapshots import extract_items, file_date, scan_status
+from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, holds_data, land_daily_snapshots, land_if_absent, read_snapshots
+from jobfeed.sources.snapshots import DATED_FILE, extract_items, file_date, parse_lines, scan_status
 from jobfeed.sources.search_api import paged_search_source, search_items
 from jobfeed.sources.tables import search_requests, snapshot_lines, vacancy_records
 
@@ -97,6 +97,8 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
 
     Every output is partitioned by ``run_date`` and written with dynamic
     partition overwrite, so a rerun replaces exactly the dates it processes.
+    Where a rerun finds nothing clean any more, the date's outputs are replaced
+    by empty ones.
     Fails before writing anything if some date has no stored rates on or
     before it.
     """
@@ -109,31 +111,41 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
     clean = clean_by_run_date(selected, rates, max(dates), tz).persist()
     try:
         root = output_root.rstrip("/")
-        writer = {"partitionOverwriteMode": "dynamic"}
-        (clean.select(*CLEAN_COLUMNS, "run_date").hint("rebalance", "run_date")
-         .write.mode("overwrite").options(**writer)
-         .options(**WRITE_OPTIONS).partitionBy("run_date").csv(f"{root}/clean"))
+        emptied = sorted(set(dates) - set(run_dates_of(clean)))
         groups, weekday = daily_marts(clean, tz)
-        (groups.hint("rebalance", "run_date").write.mode("overwrite").options(**writer).partitionBy("run_date")
-         .parquet(f"{root}/marts/salary_demand"))
-        (weekday.hint("rebalance", "run_date").write.mode("overwrite").options(**writer).partitionBy("run_date")
-         .parquet(f"{root}/marts/weekday_activity"))
+        _replace_dates(clean.select(*CLEAN_COLUMNS, "run_date"), emptied, f"{root}/clean", "csv", WRITE_OPTIONS)
+        _replace_dates(groups, emptied, f"{root}/marts/salary_demand", "parquet", {})
+        _replace_dates(weekday, emptied, f"{root}/marts/weekday_activity", "parquet", {})
     finally:
         clean.unpersist()
 
 
+def _replace_dates(df: DataFrame, emptied: list[dt.date], path: str, kind: str, options: dict[str, str]) -> None:
+    """Replace the partitions of the dates in ``df``, and those of ``emptied`` dates by empty ones."""
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**options).partitionBy("run_date").format(kind).save(path))
+    for day in emptied:
+        partition = f"{path}/run_date={day}"
+        if holds_data(df.sparkSession, partition):
+            df.drop("run_date").limit(0).write.mode("overwrite").options(**options).format(kind).save(partition)
+
+
 def daily_vacancy_run(spark: SparkSession, data_dir: str, output_root: str | None = None,
-                      tz: str = "UTC") -> DataFrame:
+                      tz: str = "UTC", run_date: str | None = None) -> DataFrame:
     """Land each run date's kept items, cleanse each date at its own rates, publish marts.
 
-    Returns the published salary-and-demand mart of all processed dates.
+    With ``run_date`` only that date is landed and processed, whether or not
+    it was before.  Returns the published salary-and-demand mart of the dates
+    processed.
     """
     root = (output_root or scratch_path(spark, "daily")).rstrip("/")
-    extract_and_land(_kept(spark, data_dir), f"{root}/snapshots")
-    snapshots = read_snapshots(spark, f"{root}/snapshots")
-    process_run_dates(spark, snapshots, rate_table(spark, data_dir).cache(),
-                      run_dates_of(snapshots), root, tz)
-    return published_groups(spark, root)
+    kept = _kept(spark, data_dir)
+    if run_date:
+        kept = kept.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    dates = run_dates_of(kept)
+    extract_and_land(kept, f"{root}/snapshots")
+    process_run_dates(spark, read_snapshots(spark, f"{root}/snapshots"), rate_table(spark, data_dir).cache(), dates, root, tz)
+    return published_groups(spark, root).where(F.col("run_date").isin(dates))
 
 
 def published_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -167,13 +179,16 @@ class ProgressLog:
 
 def backfill_run_dates(spark: SparkSession, data_dir: str, first: str | None = None,
                        last: str | None = None, output_root: str | None = None,
-                       chunk_days: int = 31, tz: str = "UTC") -> DataFrame:
+                       chunk_days: int = 31, tz: str = "UTC", redo: bool = False) -> DataFrame:
     """Run the daily job for every run date in [first, last], restartable.
 
     Dates are processed in chunks of consecutive pending dates; after a
     chunk's outputs are written its dates are recorded as completed, so a
     restart resumes at the first incomplete date and a rerun date replaces
-    its outputs.  Returns clean rows and distinct groups per processed date.
+    its outputs.  ``redo`` also processes dates recorded as completed, so that
+    rows that landed late reach their outputs.  Returns clean rows and distinct
+    groups for each date of the range that has a snapshot, 0 where nothing is
+    clean.
     """
     root = (output_root or scratch_path(spark, "backfill")).rstrip("/")
     kept = _kept(spark, data_dir)
@@ -182,9 +197,9 @@ def backfill_run_dates(spark: SparkSession, data_dir: str, first: str | None = N
     if last:
         kept = kept.where(F.col("run_date") <= F.lit(last).cast("date"))
     log = ProgressLog(spark, f"{root}/_progress")
-    done = log.completed()
-    pending_rows = kept.where(~F.col("run_date").isin(sorted(done))) if done else kept
-    dates = run_dates_of(pending_rows)
+    done = set() if redo else log.completed()
+    wanted = run_dates_of(kept)
+    dates = [d for d in wanted if d not in done]
     rates = rate_table(spark, data_dir).cache()
     for start in range(0, len(dates), chunk_days):
         chunk = dates[start:start + chunk_days]
@@ -192,9 +207,11 @@ def backfill_run_dates(spark: SparkSession, data_dir: str, first: str | None = N
         snapshots = read_snapshots(spark, f"{root}/snapshots")
         process_run_dates(spark, snapshots, rates, chunk, root, tz)
         log.mark(chunk)
-    groups = published_groups(spark, root)
-    return (groups.groupBy("run_date")
-            .agg(F.sum("demand_count").alias("clean_rows"), F.count(F.lit(1)).alias("groups")))
+    days = spark.createDataFrame([(d,) for d in wanted], "run_date date")
+    if not wanted:
+        return days.select("run_date", F.lit(0).cast("long").alias("clean_rows"), F.lit(0).cast("long").alias("groups"))
+    return (days.join(published_groups(spark, root), "run_date", "left").groupBy("run_date")
+            .agg(F.coalesce(F.sum("demand_count"), F.lit(0)).alias("clean_rows"), F.count("demand_count").alias("groups")))
 
 
 # ---------------------------------------------------------------- JDBC
@@ -249,11 +266,9 @@ def snapshot_json_scan(spark: SparkSession, data_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Status and item count of every landed line; malformed lines go to a quarantine."""
     lines = snapshot_lines(spark, data_dir)
-    status = scan_status(lines)
     path = quarantine_path or scratch_path(spark, "bad_lines")
-    (lines.join(status.where(F.col("status") == "malformed"), ["path", "line_no"], "left_semi")
-     .write.parquet(path))
-    return status
+    parse_lines(lines).where(F.col("status") == "malformed").select(lines.columns).write.parquet(path)
+    return scan_status(lines)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +277,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     Records count for run dates that have a dated snapshot file; fields one
     side lacks are null on that side.
     """
-    files = extract_items(snapshot_lines(spark, data_dir)).withColumn("run_date", file_date("path"))
-    file_dates = files.select("run_date").distinct()
+    lines = snapshot_lines(spark, data_dir)
+    files = extract_items(lines).withColumn("run_date", file_date("path"))
+    file_dates = lines.where(F.col("path").rlike(DATED_FILE)).select(file_date("path").alias("run_date")).distinct()
     records = vacancy_records(spark, data_dir).join(file_dates, "run_date", "left_semi")
     union = (records.withColumn("source", F.lit("records"))
              .unionByName(files.withColumn("source", F.lit("files")), allowMissingColumns=True))
@@ -297,7 +313,9 @@ ok AS (SELECT * FROM clean WHERE vacancy_id IS NOT NULL AND vacancy_name IS NOT
 SELECT run_date, {MART_KEYS_SQL}, avg(average_salary) AS average_salary, count(*) AS demand_count
 FROM ok GROUP BY ALL"""
 
-BACKFILL_RUN_DATES_SQL = f"""SELECT run_date, CAST(sum(demand_count) AS BIGINT) AS clean_rows, count(*) AS groups
-FROM ({DAILY_VACANCY_RUN_SQL}) GROUP BY run_date"""
+BACKFILL_RUN_DATES_SQL = f"""SELECT run_date, CAST(coalesce(sum(demand_count), 0) AS BIGINT) AS clean_rows,
+       count(demand_count) AS groups
+FROM (SELECT DISTINCT run_date FROM ({DAILY_EXTRACT_AND_LAND_SQL})) LEFT JOIN ({DAILY_VACANCY_RUN_SQL}) USING (run_date)
+GROUP BY run_date"""
 
 PUBLISH_SALARY_MART_JDBC_SQL = MART_AVERAGE_SALARY_SQL

@@ -14,6 +14,7 @@ from jobfeed.functions.calendar import iso_weekday, local_date
 from jobfeed.functions.text import trim_to_null
 from jobfeed.operators.cleanse import salary_in_roubles
 from jobfeed.operators.marts import salary_and_demand, with_mart_keys
+from jobfeed.session import ensure_checkpoint_dir
 from jobfeed.plans.common import (
     CLEAN_CTE, DEFAULT_RATE_DATE, ITEMS_CTE, MART_KEYS_SQL, MIDPOINT_SQL, RATES_AT_DEFAULT_CTE, clean_rows,
     distinct_items, rates_at,
@@ -86,13 +87,15 @@ def employer_salary_leaderboard(spark: SparkSession, data_dir: str, min_rows: in
                                 top: int = 50) -> DataFrame:
     """Employers with at least ``min_rows`` clean rows, dense-ranked by mean salary.
 
-    The ``top`` distinct averages are found with a distributed top-k, ranked
+    Averages are stored first: summed anew they could differ in the last
+    digit.  The ``top`` distinct ones are found with a distributed top-k, ranked
     (at most ``top`` rows) and joined back, so no window ever spans all
     employers.
     """
+    ensure_checkpoint_dir(spark)
     per_employer = (clean_rows(spark, data_dir).groupBy("employer_name")
                     .agg(F.count(F.lit(1)).alias("rows"), F.avg("average_salary").alias("avg_salary"))
-                    .where(F.col("rows") >= min_rows))
+                    .where(F.col("rows") >= min_rows).checkpoint())
     top_values = (per_employer.select("avg_salary").distinct()
                   .orderBy(F.col("avg_salary").desc()).limit(top)
                   .withColumn("rank", F.row_number().over(Window.orderBy(F.col("avg_salary").desc()))))
@@ -215,26 +218,41 @@ def salary_anomaly_flags(spark: SparkSession, data_dir: str, factor: float = 5.0
                          min_group: int = 5) -> DataFrame:
     """Clean salaries implausible for their title and region.
 
-    A salary is compared with its group's approximate median.  It is flagged
-    ``zero`` when 0.0, ``too_high`` when above ``factor`` times the median
-    (for example a monthly figure quoted per year, or a currency entered as
-    roubles) and ``too_low`` when below the median divided by ``factor``.
-    Groups with fewer than ``min_group`` rows are not judged.  The group
-    statistics are one aggregation joined back on the group keys.
+    A salary is compared with the approximate median of its title in its
+    region; if fewer than ``min_group`` rows stand behind that, with the
+    title's, then the region's, then the overall median (``level`` says
+    which).  It is flagged ``zero`` when 0.0, ``too_high`` when above
+    ``factor`` times the median (for example a monthly figure quoted per year,
+    or a currency entered as roubles) and ``too_low`` when below the median
+    divided by ``factor``.
     """
-    clean = with_mart_keys(clean_rows(spark, data_dir))
-    stats = (clean.groupBy(F.col("vacancy_name").alias("__t"), F.col("region_name").alias("__r"))
-             .agg(F.count(F.lit(1)).alias("group_rows"),
-                  F.percentile_approx("average_salary", 0.5, 1000).alias("group_median")))
-    joined = clean.join(stats, F.col("vacancy_name").eqNullSafe(F.col("__t"))
-                        & F.col("region_name").eqNullSafe(F.col("__r")))
-    s, med, n = F.col("average_salary"), F.col("group_median"), F.col("group_rows")
+    ensure_checkpoint_dir(spark)
+    clean = with_mart_keys(clean_rows(spark, data_dir)).select(
+        "vacancy_id", "vacancy_name", "region_name", "average_salary").checkpoint()
+    stats = (F.count(F.lit(1)).alias("rows"), F.percentile_approx("average_salary", 0.5, 1000).alias("median"))
+    overall = clean.agg(*stats).first()
+    joined, found = clean, []
+    for level, keys in (("title and region", ["vacancy_name", "region_name"]), ("title", ["vacancy_name"]),
+                        ("region", ["region_name"])):
+        name = f"__{len(found)}"
+        groups = (clean.groupBy(*(F.col(k).alias(name + k) for k in keys)).agg(*stats)
+                  .where(F.col("rows") >= min_group)
+                  .select(*(name + k for k in keys), F.struct(F.lit(level).alias("level"), "rows", "median").alias(name)))
+        same = F.lit(True)
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(name + k))
+        joined = joined.join(groups, same, "left")
+        found.append(F.col(name))
+    everything = F.struct(F.lit("all").alias("level"), F.lit(overall["rows"]).alias("rows"),
+                          F.lit(overall["median"]).cast("double").alias("median"))
+    judged = joined.withColumn("group", F.coalesce(*found, everything))
+    s, med = F.col("average_salary"), F.col("group.median")
     flag = (F.when(s == 0, "zero")
-            .when((n >= min_group) & (med > 0) & (s > med * factor), "too_high")
-            .when((n >= min_group) & (med > 0) & (s < med / factor), "too_low"))
-    return (joined.select("vacancy_id", "vacancy_name", "region_name", "average_salary",
-                          "group_rows", "group_median", flag.alias("flag"),
-                          F.when(med > 0, s / med).alias("ratio_to_median"))
+            .when((med > 0) & (s > med * factor), "too_high")
+            .when((med > 0) & (s < med / factor), "too_low"))
+    return (judged.select("vacancy_id", "vacancy_name", "region_name", "average_salary",
+                          F.col("group.level").alias("level"), F.col("group.rows").alias("group_rows"),
+                          med.alias("group_median"), flag.alias("flag"), F.when(med > 0, s / med).alias("ratio_to_median"))
             .where(F.col("flag").isNotNull()))
 
 

@@ -1,7 +1,7 @@
 """Dated CSV hand-off between the cleanse and the mart job.
 
 The options make the round trip lossless: no white-space trimming on write,
-quotes escaped by doubling, a marker for null distinct from empty text, and
+quotes escaped by doubling, a control character no title holds for null, and
 multi-line records on read so that embedded line breaks survive.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-NULL_MARKER = "\\N"
+NULL_MARKER = "\x01"
 
 _COMMON = {
     "header": "true",

@@ -29,23 +29,27 @@ class VersionedTable:
 
     def commits(self) -> list[dict]:
         """Committed versions, oldest first."""
+        return [self._read(path) for path in self._commit_files()]
+
+    def latest(self) -> dict | None:
+        """The newest committed version; older commits are not opened."""
+        files = self._commit_files()
+        return self._read(files[-1]) if files else None
+
+    def _commit_files(self) -> list:
         d = self._path(f"{self.root}/_commits")
         if not self._fs.exists(d):
             return []
-        out = []
-        for status in self._fs.listStatus(d):
-            if status.getPath().getName().endswith(".json"):
-                stream = self._fs.open(status.getPath())
-                try:
-                    reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    out.append(json.loads(reader.readLine()))
-                finally:
-                    stream.close()
-        return sorted(out, key=lambda c: c["version"])
+        paths = [status.getPath() for status in self._fs.listStatus(d)]
+        return sorted((p for p in paths if p.getName().endswith(".json")), key=lambda p: p.getName())
 
-    def latest(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+    def _read(self, path) -> dict:
+        stream = self._fs.open(path)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
 
     def read(self) -> DataFrame | None:
         """The newest committed version, or None before the first commit."""

@@ -18,7 +18,7 @@ from jobfeed.functions.rates import fx_unit_rate
 # record column is filled when the document is not well-formed XML.
 _DOC_SCHEMA = ("Valute array<struct<CharCode: string, Nominal: string, Value: string>>, "
                "_corrupt_record string")
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
 _RATE_DATE_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
 
@@ -38,13 +38,18 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """``file_name, rate_date, copies, well_formed, valute`` per distinct document."""
     text = F.decode(F.col("content"), "ISO-8859-1")
     parsed = F.from_xml(text, _DOC_SCHEMA, _XML_OPTIONS)
+    root = F.regexp_extract(text, r"<([A-Za-z_][^\s/>]*)", 1)
+    # The parser stops at the end of the root element; only comments may follow it.
+    end = F.instr(text, F.concat(F.lit("</"), root, F.lit(">")))
+    rest = F.substring(text, end + F.length(root) + 3, F.length(text))
+    complete = (end == 0) | rest.rlike(r"(?s)\A\s*(<!--.*?-->\s*)*\z")
     return (distinct_documents(docs)
-            .select("file_name", "copies", parsed.alias("doc"))
+            .select("file_name", "copies", parsed.alias("doc"), complete.alias("complete"))
             .select(
                 "file_name",
-                F.to_date(F.regexp_extract("file_name", _RATE_DATE_IN_NAME, 1)).alias("rate_date"),
+                F.regexp_extract("file_name", _RATE_DATE_IN_NAME, 1).try_cast("date").alias("rate_date"),
                 "copies",
-                F.col("doc._corrupt_record").isNull().alias("well_formed"),
+                (F.col("doc._corrupt_record").isNull() & F.col("complete")).alias("well_formed"),
                 F.col("doc.Valute").alias("valute"),
             ))
 
@@ -61,13 +66,13 @@ def rate_entries(parsed: DataFrame) -> DataFrame:
 def load_rate_table(docs: DataFrame) -> DataFrame:
     """Roubles per one foreign unit, one row per rate date and currency code.
 
-    The date comes from the file name.  A document that is not well-formed
+    The date comes from the file name; files without one are left out.  A document that is not well-formed
     yields no rows; within a document the first element of a code counts even
     if it is malformed, in which case its rate is null.  Codes are
     case-sensitive and there is no rouble row.
     """
     return (rate_entries(parse_documents(docs))
-            .where(F.col("currency").isNotNull())
+            .where(F.col("currency").isNotNull() & F.col("rate_date").isNotNull())
             .groupBy("rate_date", "currency")
             .agg(F.min_by(F.struct("rate"), F.col("pos")).alias("first"))
             .select("rate_date", "currency", F.col("first.rate").alias("rate")))

@@ -19,6 +19,8 @@ from jobfeed.schemas import ITEM_SCHEMA
 DATED_FILE = r"(^|/)[0-9]{4}-[0-9]{2}-[0-9]{2}_vacancies\.json$"
 _DATE_IN_DATED_FILE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})_vacancies\.json$"
 
+# What standard JSON does not allow.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BOM = "﻿"
 
 
@@ -31,15 +33,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "^" + _BOM, "")
     is_empty = text.rlike(r"^\s*$")
-    as_object = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    as_array = F.from_json(text, "array<string>")
-
-    def all_objects(arr):
-        return F.forall(arr, lambda x: x.startswith("{"))
-
-    obj_ok = text.rlike(r"^\s*\{") & (F.size(as_object) == 1) & all_objects(as_object)
-    arr_ok = text.rlike(r"^\s*\[") & as_array.isNotNull() & all_objects(as_array)
-    items = F.when(obj_ok, as_object).when(arr_ok, as_array)
+    # The line is wrapped as the first of two elements: brackets too many, text
+    # after the value or a second value then break the pair.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    one_value = (F.size(pair) == 2) & (pair[1] == "0")
+    elements = F.from_json(text, "array<string>", _STRICT)
+    as_objects = F.from_json(text, "array<struct<id: string>>", _STRICT)
+    obj_ok = one_value & text.rlike(r"^\s*\{")
+    arr_ok = one_value & text.rlike(r"^\s*\[") & F.forall(as_objects, lambda x: x.isNotNull()) & F.forall(
+        elements, lambda x: x.startswith("{"))
+    items = F.when(obj_ok, F.array(pair[0])).when(arr_ok, elements)
     status = (F.when(is_empty, F.lit("empty"))
               .when(items.isNotNull(), F.lit("ok"))
               .otherwise(F.lit("malformed")))
@@ -69,8 +72,8 @@ def extract_items(lines: DataFrame, dated_only: bool = True) -> DataFrame:
 
 
 def file_date(path_col: str = "path") -> F.Column:
-    """The date in a dated snapshot file name."""
-    return F.to_date(F.regexp_extract(F.col(path_col), _DATE_IN_DATED_FILE, 1))
+    """The date in a dated snapshot file name; null if there is no such day."""
+    return F.regexp_extract(F.col(path_col), _DATE_IN_DATED_FILE, 1).try_cast("date")
 
 
 def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:

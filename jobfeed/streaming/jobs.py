@@ -44,7 +44,7 @@ def landing_counts(records: DataFrame) -> DataFrame:
                  F.count(F.when(fetched_day > F.col("run_date"), 1)).alias("late_rows")))
 
 
-def read_record_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def read_record_stream(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:
     """Landed rows of ``data_dir`` as a stream of Parquet files.
 
     A table stored as a directory streams its part files as they arrive; a

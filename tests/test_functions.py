@@ -148,3 +148,8 @@ def test_cli_runs_a_job_to_a_new_path(spark, sf001, tmp_root):
     out = os.path.join(tmp_root, "weekday")
     assert main(["run", "mart_weekday_activity", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 7
+
+
+def test_id_with_a_line_break_is_malformed(spark):
+    rows = spark.createDataFrame([("7\n",), ("7\r",), (" 7 ",), ("+7",)], "id string")
+    assert [r[0] for r in rows.select(lenient_id_cast("id")).collect()] == [None, None, 7, 7]

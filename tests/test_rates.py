@@ -105,3 +105,19 @@ def test_rate_documents_from_files(spark, tmp_root):
     assert sorted(r.file_name for r in docs.collect()) == ["rates/2026-10-01.xml", "rates/2026-10-02.xml"]
     assert [(str(r.rate_date), r.currency, r.rate) for r in load_rate_table(docs).collect()] == [
         ("2026-10-01", "USD", 96.5)]
+
+
+def test_text_after_the_root_and_padded_codes(spark):
+    import datetime as dt
+
+    from jobfeed.sources.rates import load_rate_table
+
+    # Documents made up for the test.
+    entry = "<Valute><CharCode>{}</CharCode><Nominal>1</Nominal><Value>{}</Value></Valute>"
+    good = "<ValCurs>" + entry.format(" USD ", "5,0") + entry.format("USD", "7,0") + "</ValCurs>"
+    docs = {"rates/2026-09-01.xml": good + "\n<!-- end -->\n", "rates/2026-09-02.xml": good + "junk",
+            "rates/2026-09-03.xml": good + "<ValCurs></ValCurs>", "rates/latest.xml": good, "rates/2026-13-45.xml": good}
+    table = spark.createDataFrame([(n, dt.datetime(2026, 9, 1), bytearray(x.encode())) for n, x in docs.items()],
+                                  "file_name string, fetched_at timestamp, content binary")
+    got = {(str(r.rate_date), r.currency): r.rate for r in load_rate_table(table).collect()}
+    assert got == {("2026-09-01", " USD "): 5.0, ("2026-09-01", "USD"): 7.0}

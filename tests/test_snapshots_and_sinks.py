@@ -198,3 +198,26 @@ def test_mart_job_from_the_dated_csv(spark, sf001, tmp_root):
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     published = pipeline.publish_mart_from_csv(spark, dated_csv_path(tmp_root, "2026-10-01"), url, props)
     assert rows_of(published) == rows_of(core.mart_average_salary(spark, sf001))
+
+
+def test_lines_that_are_not_standard_json_are_malformed(spark):
+    # Deliberately broken lines, made up for the test.
+    bad = ['[{"a":1}] junk', '{"a":1}]', "{'a':1}", '{"a":NaN}', '["{abc"]', '{"a":1},{"a":2}', "{", "1"]
+    good = {'{"a":1}': 1, '[{"a":1},{"id":2}]': 2, ' {"id":"x"} ': 1, "[]": 0}
+    lines = spark.createDataFrame([("d/2026-09-01_vacancies.json", i, t) for i, t in enumerate([*bad, *good])],
+                                  "path string, line_no long, line string")
+    got = {r.line_no: (r.status, r["items"]) for r in scan_status(lines).collect()}
+    assert [got[i] for i in range(len(bad))] == [("malformed", 0)] * len(bad)
+    assert [got[len(bad) + i] for i in range(len(good))] == [("ok", n) for n in good.values()]
+
+
+def test_current_state_counts_each_row_once_over_daily_runs(spark, sf001, tmp_root):
+    from jobfeed.operators.state import merge_summaries, summarize_rows, upsert_run_dates
+
+    records = spark.read.parquet(f"{sf001}/vacancy_records.parquet")
+    last = records.selectExpr("max(run_date)").first()[0]
+    upsert_run_dates(records.where(records.run_date < last), f"{tmp_root}/state")
+    upsert_run_dates(records, f"{tmp_root}/state")
+    upsert_run_dates(records.where(records.run_date == last), f"{tmp_root}/state")
+    stored = merge_summaries(spark.read.parquet(f"{tmp_root}/state").drop("of_run_date"))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, summarize_rows(records).collect()))
