@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm.blocks import block_and_bin_count, look_up, pack
+from jobfeed.llm.blocks import block_and_bin_count, from_planes, look_up, pack, to_planes
 from jobfeed.llm.texts import word_codes
 from jobfeed.session import scratch_path
 
@@ -33,7 +33,8 @@ STEPS_PER_E, STEPS = 4, 200
 ADDED = 0.1
 SLICE_TOKENS = 1 << 18
 TEXT_COLUMNS = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double"
-COUNT_COLUMNS = "vocabulary long, starts long, word_counts array<long>, pair_counts array<long>"
+COUNT_COLUMNS = "vocabulary long, starts long, counts binary"
+CODEC = "zstd"
 
 
 def tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +106,8 @@ def counted(docs: DataFrame) -> DataFrame:
             "doc_id": rows.column("doc_id"), "training": rows.column("training"), "n_tokens": np.diff(ends),
             "n_known": np.add.reduceat(word > 0, ends[:-1], dtype=np.int64), "train_tokens": np.full(n, total),
             "base_score": np.add.reduceat(base, ends[:-1]), "vocabulary": np.full(n, vocabulary), "starts": np.full(n, starts),
-            "word_counts": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word)),
-            "pair_counts": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pair))})
+            "counts": pa.array([pa.compress(to_planes(np.concatenate([word[a:b], pair[a:b]])), CODEC, asbytes=True)
+                                for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())})
 
     def assign(rows):
         ids = rows.column("doc_id").fill_null(0).to_numpy().astype(np.uint64) * START
@@ -118,8 +119,8 @@ def counted(docs: DataFrame) -> DataFrame:
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``SLICE_TOKENS`` tokens, or one longer text."""
     for batch in batches:
-        ends = batch.column(batch.schema.get_field_index("word_counts")).offsets.to_numpy()
-        cuts = np.flatnonzero(np.diff((ends[1:] - ends[0]) // SLICE_TOKENS)) + 1
+        ends = np.cumsum(batch.column(batch.schema.get_field_index("n_tokens")).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // SLICE_TOKENS)) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             if b > a:
                 yield batch.slice(a, b - a)
@@ -127,9 +128,11 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word counts, pair counts and first tokens of a batch of counted texts."""
-    words, pairs = (batch.column(batch.schema.get_field_index(c)) for c in ("word_counts", "pair_counts"))
-    offsets = words.offsets.to_numpy()
-    return words.flatten().to_numpy(), pairs.flatten().to_numpy(), offsets[:-1] - offsets[0]
+    stored, sizes = (batch.column(batch.schema.get_field_index(c)) for c in ("counts", "n_tokens"))
+    sizes = sizes.to_numpy()
+    counts = [from_planes(pa.decompress(c.as_buffer(), 16 * n, CODEC)).view(np.int64).reshape(2, -1)
+              for c, n in zip(stored, sizes.tolist())]
+    return *np.concatenate(counts, axis=1), np.cumsum(sizes) - sizes
 
 
 def learn_weights(texts: DataFrame, rounds: int = 50) -> np.ndarray:
@@ -149,7 +152,7 @@ def learn_weights(texts: DataFrame, rounds: int = 50) -> np.ndarray:
             cells, n = np.unique((bucket(context) * STEPS + step(p[0])) * STEPS + step(p[1]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    training = texts.where("training").select("word_counts", "pair_counts", "starts", "train_tokens")
+    training = texts.where("training").select("n_tokens", "counts", "starts", "train_tokens")
     grid = training.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cell, n = grid["cell"].to_numpy(np.int64), grid["n"].to_numpy(float)
     which = cell // STEPS ** 2
@@ -181,7 +184,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, doc_id:
                          F.col(text).alias("text"))
     # Two passes follow; the counts are smaller than the texts and are stored once.
     path = scratch_path(spark, "token-counts")
-    counted(source).write.option("compression", "zstd").parquet(path)
+    counted(source).write.parquet(path)
     texts = spark.read.parquet(path)
     weights = learn_weights(texts)
     results = [*(c.split(" ")[0] for c in TEXT_COLUMNS.split(", ")), "score"]
