@@ -30,6 +30,11 @@ def _local_seconds(ts: Column, tz: str) -> Column:
     return F.unix_seconds(shifted)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def local_date(text: Column | str, tz: str = "UTC") -> Column:
     """Calendar date of the publication instant in zone ``tz``."""
     secs = _local_seconds(parse_published(text), tz)

@@ -9,6 +9,7 @@ from jobfeed.functions.ids import lenient_id_cast
 from jobfeed.functions.text import trim_to_null
 from jobfeed.operators.joins import checked_broadcast
 from jobfeed.plans.common import VACANCY_ID_SQL
+from jobfeed.session import ensure_checkpoint_dir
 from jobfeed.sources.tables import search_requests, vacancy_records
 
 
@@ -239,3 +240,33 @@ def approx_distinct_employers_by_keyword(spark: SparkSession, data_dir: str, lg_
     return (vacancy_records(spark, data_dir).groupBy("keyword", "run_date")
             .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("employer.id"), lg_k)), F.lit(0))
                  .cast("bigint").alias("estimate")))
+
+
+def keyword_cover_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search keywords in the order in which each adds most vacancies to those before it.
+
+    Vacancies are first counted per set of keywords that found them.  Each rank
+    then needs one small aggregate over these counts and brings one row, the
+    chosen keyword, to the driver.  Ties go to the smallest keyword.
+    """
+    ensure_checkpoint_dir(spark)
+    records = vacancy_records(spark, data_dir)
+    sets = (keyword_ids(records).groupBy("vacancy_id").agg(F.array_sort(F.collect_list("keyword")).alias("keywords"))
+            .groupBy("keywords").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    per_keyword = sets.select(F.explode("keywords").alias("keyword"), "n").groupBy("keyword").agg(F.sum("n").alias("found"))
+    # One row per search keyword.
+    found = {r.keyword: r.found or 0 for r in records.select("keyword").distinct().join(per_keyword, "keyword", "left").collect()}
+    ranked: dict[str, int] = {}
+    while True:
+        new = sets.where(~F.arrays_overlap("keywords", F.array(*map(F.lit, ranked)).cast("array<string>")))
+        best = (new.select(F.explode("keywords").alias("keyword"), "n").groupBy("keyword").agg(F.sum("n").alias("added"))
+                .orderBy(F.desc("added"), "keyword").first())
+        if best is None:
+            break
+        ranked[best.keyword] = best.added
+    ranked |= {k: 0 for k in sorted(found.keys() - ranked.keys(), key=str.encode)}
+    total, covered, rows = sum(ranked.values()), 0, []
+    for rank, (keyword, added) in enumerate(ranked.items(), 1):
+        covered += added
+        rows.append((keyword, rank, found[keyword], added, covered, covered / total if total else None))
+    return spark.createDataFrame(rows, "keyword string, rank int, found bigint, added bigint, covered bigint, share double")

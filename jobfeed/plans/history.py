@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobfeed.functions.calendar import parse_published
+from jobfeed.functions.calendar import parse_published, utc_date
 from jobfeed.functions.ids import lenient_id_cast
+from jobfeed.functions.salary import salary_midpoint
 from jobfeed.functions.text import trim_to_null
 from jobfeed.operators.state import merge_summaries, public_state, summarize_rows, upsert_run_dates, version_history
-from jobfeed.plans.common import VACANCY_ID_SQL
+from jobfeed.plans.common import VACANCY_ID_SQL, midpoint_sql
 from jobfeed.schemas import ITEM_COLUMNS, LANDING_COLUMNS
 from jobfeed.session import scratch_path
 from jobfeed.sources.tables import vacancy_records
@@ -75,13 +76,9 @@ SELECT r.run_date, coalesce(active, 0) AS active, coalesce(new_ids, 0) AS new_id
 FROM (SELECT DISTINCT run_date FROM vacancy_records) r LEFT JOIN d USING (run_date)"""
 
 
-def _utc_date(ts: F.Column) -> F.Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date: rows, rows landed after the run date, and the largest delay in days."""
-    delay = F.datediff(_utc_date(F.col("fetched_at")), F.col("run_date"))
+    delay = F.datediff(utc_date("fetched_at"), F.col("run_date"))
     return (vacancy_records(spark, data_dir).groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(delay > 0, 1)).alias("late_rows"),
@@ -239,3 +236,66 @@ SELECT nullif(trim(name), '') AS title, count(*) AS closed_vacancies,
        quantile_cont(date_diff('day', first_run_date, last_run_date) + 1, 0.5) AS median_days_open,
        CAST(max(date_diff('day', first_run_date, last_run_date) + 1) AS INTEGER) AS max_days_open
 FROM s WHERE last_run_date < (SELECT max(run_date) FROM vacancy_records) GROUP BY ALL"""
+
+
+def employer_hiring_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer and ISO week: vacancies first seen, still open after the week, and last seen.
+
+    A vacancy belongs to the employer of its current row.  First and last
+    sightings are counted per week; the weeks between two of an employer's
+    counted weeks are filled in while vacancies stay open.
+    """
+    state = summarize_rows(vacancy_records(spark, data_dir)).where(F.col("employer_id").isNotNull())
+    sightings = state.select("employer_id", F.explode(F.array(
+        F.struct(F.trunc("first_run_date", "week").alias("week"), F.lit(1).alias("first"), F.lit(0).alias("last")),
+        F.struct(F.trunc("last_run_date", "week").alias("week"), F.lit(0).alias("first"), F.lit(1).alias("last")))).alias("s"))
+    weeks = sightings.groupBy("employer_id", "s.week").agg(F.sum("s.first").alias("first_seen"), F.sum("s.last").alias("last_seen"))
+    w = Window.partitionBy("employer_id").orderBy("week")
+    counted = weeks.select("employer_id", "week", "first_seen", "last_seen",
+                           F.sum(F.col("first_seen") - F.col("last_seen")).over(w).alias("still_open"),
+                           F.lead("week").over(w).alias("next_week"))
+    until = F.when(F.col("still_open") > 0, F.date_sub("next_week", 7)).otherwise(F.col("week"))
+    filled = counted.withColumn("week_start", F.explode(F.sequence("week", until, F.expr("INTERVAL 7 DAYS"))))
+    own = F.col("week_start") == F.col("week")
+    return filled.select("employer_id", "week_start", F.when(own, F.col("first_seen")).otherwise(0).alias("first_seen"),
+                         "still_open", F.when(own, F.col("last_seen")).otherwise(0).alias("last_seen"))
+
+
+EMPLOYER_HIRING_ACTIVITY_SQL = f"""
+WITH s AS (SELECT * FROM ({VACANCY_CURRENT_STATE_UPSERT_SQL}) WHERE employer_id IS NOT NULL),
+w AS (SELECT CAST(unnest(generate_series(date_trunc('week', min(first_run_date)), max(last_run_date), INTERVAL 7 DAY)) AS DATE)
+      AS week_start FROM s),
+c AS (SELECT employer_id, week_start,
+             count(*) FILTER (WHERE first_run_date BETWEEN week_start AND week_start + 6) AS first_seen,
+             count(*) FILTER (WHERE first_run_date <= week_start + 6 AND last_run_date > week_start + 6) AS still_open,
+             count(*) FILTER (WHERE last_run_date BETWEEN week_start AND week_start + 6) AS last_seen
+      FROM s, w GROUP BY ALL)
+SELECT * FROM c WHERE first_seen + still_open + last_seen > 0"""
+
+
+def salary_revisions_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raises and cuts of published salaries per title, and their mean relative size.
+
+    A revision is a version whose salary midpoint differs from that of the
+    version just before it, in the same currency and both above 0.
+    """
+    w = Window.partitionBy("vacancy_id").orderBy("version")
+    versions = version_history(vacancy_records(spark, data_dir)).select(
+        "vacancy_id", "version", trim_to_null("name").alias("vacancy_name"), "currency",
+        salary_midpoint("salary_from", "salary_to").alias("midpoint"))
+    pairs = versions.withColumns({"before": F.lag("midpoint").over(w), "currency_before": F.lag("currency").over(w)})
+    revised = pairs.where((F.col("midpoint") > 0) & (F.col("before") > 0) & (F.col("midpoint") != F.col("before"))
+                          & F.col("currency").eqNullSafe(F.col("currency_before")))
+    change = F.col("midpoint") / F.col("before") - 1
+    return revised.groupBy("vacancy_name").agg(
+        F.count_distinct("vacancy_id").alias("vacancies"), F.count(F.when(change > 0, 1)).alias("raises"),
+        F.count(F.when(change < 0, 1)).alias("cuts"), F.avg(change).alias("avg_change"))
+
+
+SALARY_REVISIONS_BY_TITLE_SQL = f"""
+WITH v AS (SELECT *, {midpoint_sql(lo="salary_from", hi="salary_to")} AS m FROM ({VACANCY_VERSION_HISTORY_SQL})),
+r AS (SELECT b.vacancy_id, nullif(trim(b.name), '') AS vacancy_name, b.m / a.m - 1 AS change
+      FROM v a JOIN v b ON a.vacancy_id = b.vacancy_id AND b.version = a.version + 1
+      WHERE a.currency IS NOT DISTINCT FROM b.currency AND a.m > 0 AND b.m > 0 AND a.m <> b.m)
+SELECT vacancy_name, count(DISTINCT vacancy_id) AS vacancies, count(*) FILTER (WHERE change > 0) AS raises,
+       count(*) FILTER (WHERE change < 0) AS cuts, avg(change) AS avg_change FROM r GROUP BY vacancy_name"""

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobfeed.functions.calendar import utc_date
 from jobfeed.operators.daily import clean_by_run_date, daily_marts
 from jobfeed.operators.marts import conform_mart, mart_average_salary
 from jobfeed.plans.common import (
@@ -29,6 +30,8 @@ from jobfeed.sources.search_api import paged_search_source, search_items
 from jobfeed.sources.tables import search_requests, snapshot_lines, vacancy_records
 
 SNAPSHOT_COLUMNS = ITEM_COLUMNS + ["keyword", "page", "run_date"]
+PUBLISHED_GROUPS = ("run_date date, vacancy_name string, region_name string, average_salary double, "
+                    "demand_count bigint")
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,19 +141,60 @@ def daily_vacancy_run(spark: SparkSession, data_dir: str, output_root: str | Non
     it was before.  Returns the published salary-and-demand mart of the dates
     processed.
     """
-    root = (output_root or scratch_path(spark, "daily")).rstrip("/")
+    root = output_root or scratch_path(spark, "daily")
     kept = _kept(spark, data_dir)
     if run_date:
         kept = kept.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return run_over(spark, kept, rate_table(spark, data_dir).cache(), root, tz)
+
+
+def run_over(spark: SparkSession, kept: DataFrame, rates: DataFrame, output_root: str, tz: str = "UTC") -> DataFrame:
+    """The daily run over ``kept`` items: land, cleanse and publish every run date among them.
+
+    Returns the published salary-and-demand mart of these dates.  Without
+    items nothing is written.
+    """
+    root = output_root.rstrip("/")
     dates = run_dates_of(kept)
+    if not dates:
+        return spark.createDataFrame([], PUBLISHED_GROUPS)
     extract_and_land(kept, f"{root}/snapshots")
-    process_run_dates(spark, read_snapshots(spark, f"{root}/snapshots"), rate_table(spark, data_dir).cache(), dates, root, tz)
+    process_run_dates(spark, read_snapshots(spark, f"{root}/snapshots"), rates, dates, root, tz)
     return published_groups(spark, root).where(F.col("run_date").isin(dates))
 
 
+def on_time() -> F.Column:
+    """Whether a row landed on its run date, by UTC days, and not after it."""
+    return utc_date("fetched_at") <= F.col("run_date")
+
+
+def redo_late_run_dates(spark: SparkSession, data_dir: str, output_root: str, tz: str = "UTC") -> DataFrame:
+    """Run the dates again that have rows landed after their run date.
+
+    ``output_root`` is where the daily run publishes.  Snapshot, clean table
+    and marts of these dates are replaced; other dates are left alone.  Returns
+    for each date redone its late rows and its clean rows without and with them.
+    """
+    kept = _kept(spark, data_dir)
+    late = kept.groupBy("run_date").agg(F.count(F.when(~on_time(), 1)).alias("late_rows")).where(F.col("late_rows") > 0)
+    # One row per run date.
+    late = spark.createDataFrame(late.collect(), "run_date date, late_rows bigint")
+    dates = run_dates_of(late)
+    rates = rate_table(spark, data_dir).cache()
+    redone = kept.where(F.col("run_date").isin(dates))
+    after = run_over(spark, redone, rates, output_root, tz).groupBy("run_date").agg(F.sum("demand_count").alias("after"))
+    if not dates:
+        return late.select("run_date", "late_rows", F.lit(0).cast("long").alias("clean_before"), F.lit(0).cast("long").alias("clean_after"))
+    before = (clean_by_run_date(redone.where(on_time()).select(*SNAPSHOT_COLUMNS), rates, max(dates), tz)
+              .groupBy("run_date").agg(F.count(F.lit(1)).alias("before")))
+    return (late.join(before, "run_date", "left").join(after, "run_date", "left")
+            .select("run_date", "late_rows", F.coalesce("before", F.lit(0)).alias("clean_before"),
+                    F.coalesce("after", F.lit(0)).alias("clean_after")))
+
+
 def published_groups(spark: SparkSession, root: str) -> DataFrame:
     """The salary-and-demand mart as published under ``root``."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/marts/salary_demand")
+    return (spark.read.schema(PUBLISHED_GROUPS).parquet(f"{root.rstrip('/')}/marts/salary_demand")
             .select("run_date", "vacancy_name", "region_name", "average_salary", "demand_count"))
 
 
@@ -296,8 +340,13 @@ LAND_SNAPSHOT_IF_ABSENT_SQL = f"""WITH {_KEPT_CTE}
 SELECT run_date, keyword, count(*) AS rows FROM kept
 WHERE run_date = (SELECT max(run_date) FROM kept) GROUP BY ALL"""
 
-DAILY_VACANCY_RUN_SQL = "WITH " + RATE_TABLE_CTE + f""", {_KEPT_CTE},
-items AS (SELECT DISTINCT run_date, {", ".join(ITEM_COLUMNS)} FROM kept),
+_ON_TIME_SQL = "CAST(timezone('UTC', fetched_at) AS DATE) <= run_date"
+
+
+def _daily_run_sql(condition: str = "true") -> str:
+    """The daily run over the kept rows that meet a condition."""
+    return "WITH " + RATE_TABLE_CTE + f""", {_KEPT_CTE},
+items AS (SELECT DISTINCT run_date, {", ".join(ITEM_COLUMNS)} FROM kept WHERE {condition}),
 rd AS (SELECT DISTINCT rate_date FROM rate_table),
 chosen AS (SELECT d.run_date, rd.rate_date FROM (SELECT DISTINCT run_date FROM items) d
            ASOF JOIN rd ON d.run_date >= rd.rate_date),
@@ -313,6 +362,16 @@ ok AS (SELECT * FROM clean WHERE vacancy_id IS NOT NULL AND vacancy_name IS NOT
 SELECT run_date, {MART_KEYS_SQL}, avg(average_salary) AS average_salary, count(*) AS demand_count
 FROM ok GROUP BY ALL"""
 
+
+DAILY_VACANCY_RUN_SQL = _daily_run_sql()
+
+REDO_LATE_RUN_DATES_SQL = f"""WITH {_KEPT_CTE},
+late AS (SELECT run_date, count(*) AS late_rows FROM kept WHERE NOT ({_ON_TIME_SQL}) GROUP BY run_date),
+b AS (SELECT run_date, sum(demand_count) AS n FROM ({_daily_run_sql(_ON_TIME_SQL)}) GROUP BY run_date),
+a AS (SELECT run_date, sum(demand_count) AS n FROM ({DAILY_VACANCY_RUN_SQL}) GROUP BY run_date)
+SELECT run_date, late_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS clean_before, CAST(coalesce(a.n, 0) AS BIGINT) AS clean_after
+FROM late LEFT JOIN b USING (run_date) LEFT JOIN a USING (run_date)"""
+
 BACKFILL_RUN_DATES_SQL = f"""SELECT run_date, CAST(coalesce(sum(demand_count), 0) AS BIGINT) AS clean_rows,
        count(demand_count) AS groups
 FROM (SELECT DISTINCT run_date FROM ({DAILY_EXTRACT_AND_LAND_SQL})) LEFT JOIN ({DAILY_VACANCY_RUN_SQL}) USING (run_date)

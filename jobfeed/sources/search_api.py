@@ -4,8 +4,9 @@ Each keyword is one input partition, so the pages of different keywords are
 fetched in parallel on executors and items go straight into the DataFrame
 without passing through the driver.  For each keyword, pages are requested
 from 0 with ``text``, ``period``, ``per_page`` and ``page`` until the reported
-page count is reached; a non-200 answer ends that keyword and keeps the pages
-already read (``on_error="stop"``) or fails the job (``on_error="fail"``).
+page count is reached; a failed or unreadable answer ends that keyword and keeps
+the pages already read (``on_error="stop"``) or fails the job (``on_error="fail"``).
+Recorded crawls are paged by the same rules, straight from their table.
 
 Usage::
 
@@ -27,6 +28,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -36,6 +38,31 @@ from jobfeed.schemas import ITEM_SCHEMA
 Fetch = Callable[[dict], "tuple[int, dict | None]"]
 
 SCHEMA = "keyword string, page int, item_json string"
+RECORDED_SCHEMA = ("crawl_id long, run_date date, keyword string, page int, item_index int, id string, name string, "
+                   "published_at string, item_json string")
+
+
+def search_pages(fetch: Fetch, keyword: str, period_days: int = 30, per_page: int = 100,
+                 on_error: str = "stop") -> Iterator[tuple[int, int, object]]:
+    """Page, position and item of everything a keyword's search returns.
+
+    Pages are requested from 0 until an answer's own page count is no greater
+    than the requested page, so a count that grows on the way is followed.
+    """
+    page = 0
+    while True:
+        status, body = fetch({"text": keyword, "period": period_days, "per_page": per_page, "page": page})
+        readable = (isinstance(body, dict) and isinstance(body.get("items"), list)
+                    and isinstance(body.get("pages"), (int, float)) and not isinstance(body["pages"], bool))
+        if status != 200 or not readable:
+            if on_error == "fail":
+                raise RuntimeError(f"search for {keyword!r} page {page} answered {status}")
+            return
+        for position, item in enumerate(body["items"]):
+            yield page, position, item
+        if body["pages"] <= page:
+            return
+        page += 1
 
 
 def http_transport(url: str, timeout: float = 30.0) -> Fetch:
@@ -67,6 +94,47 @@ def replay_transport(root: str) -> Fetch:
     return fetch
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def recorded_transport(responses: pd.DataFrame) -> Fetch:
+    """Answers from one keyword's recorded ``page, status, body`` rows; a page without a row answers 404."""
+    recorded = {page: (status, body) for page, status, body in responses[["page", "status", "body"]].itertuples(index=False)}
+
+    def fetch(params: dict) -> tuple[int, dict | None]:
+        status, body = recorded.get(params["page"], (404, None))
+        try:
+            return status, json.loads(body or "", parse_constant=_no_constant)
+        except ValueError:
+            return status, None
+    return fetch
+
+
+def _field(item: object, name: str) -> str | None:
+    value = item.get(name) if isinstance(item, dict) else None
+    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+
+
+def recorded_search(responses: DataFrame, transport: Callable[[pd.DataFrame], Fetch] = recorded_transport) -> DataFrame:
+    """Items of recorded crawls, each keyword paged as it would be against the API.
+
+    ``responses`` holds ``crawl_id, run_date, keyword, page, status, body``.
+    One task pages one keyword of one crawl; the API's page limit bounds its rows.
+    """
+    names = [f.split(" ")[0] for f in RECORDED_SCHEMA.split(", ")]
+
+    def page_through(rows: pd.DataFrame) -> pd.DataFrame:
+        crawl, day, keyword = rows[["crawl_id", "run_date", "keyword"]].iloc[0]
+        return pd.DataFrame([
+            (crawl, day, keyword, page, position, _field(item, "id"), _field(item, "name"), _field(item, "published_at"),
+             json.dumps(item, ensure_ascii=False))
+            for page, position, item in search_pages(transport(rows), keyword)], columns=names)
+
+    return (responses.select("crawl_id", "run_date", "keyword", "page", "status", "body")
+            .groupBy("crawl_id", "keyword").applyInPandas(page_through, RECORDED_SCHEMA))
+
+
 def _load_transport(spec: str, arg: str | None) -> Fetch:
     module, _, attr = spec.partition(":")
     factory = getattr(importlib.import_module(module), attr)
@@ -93,19 +161,8 @@ class PagedSearchReader(DataSourceReader):
 
     def read(self, partition: KeywordPartition) -> Iterator[tuple]:
         fetch = _load_transport(self.transport, self.transport_arg)
-        page = 0
-        while True:
-            status, body = fetch({"text": partition.keyword, "period": self.period,
-                                  "per_page": self.per_page, "page": page})
-            if status != 200:
-                if self.on_error == "fail":
-                    raise RuntimeError(f"search for {partition.keyword!r} page {page} answered {status}")
-                return
-            for item in body.get("items", []):
-                yield partition.keyword, page, json.dumps(item, ensure_ascii=False)
-            page += 1
-            if body.get("pages", 0) <= page:
-                return
+        for page, _, item in search_pages(fetch, partition.keyword, self.period, self.per_page, self.on_error):
+            yield partition.keyword, page, json.dumps(item, ensure_ascii=False)
 
 
 class PagedSearchDataSource(DataSource):
@@ -139,11 +196,11 @@ def paged_search_source(spark: SparkSession, keywords: list[str], transport: str
     return reader.load()
 
 
-def search_items(pages: DataFrame) -> DataFrame:
-    """Search rows (``keyword, page, item_json``) as typed items plus keyword and page.
+def search_items(pages: DataFrame, *keep: str) -> DataFrame:
+    """Search rows (``keyword, page, item_json``) as typed items plus keyword, page and the columns to ``keep``.
 
     Items are parsed with the declared item schema on the JVM; fields the
     schema does not declare stay available in ``item_json``.
     """
     return (pages.withColumn("item", F.from_json("item_json", ITEM_SCHEMA))
-            .select("item.*", "keyword", "page", "item_json"))
+            .select("item.*", "keyword", "page", "item_json", *keep))

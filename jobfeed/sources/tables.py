@@ -13,6 +13,7 @@ VACANCY_RECORDS = "vacancy_records"
 SEARCH_REQUESTS = "search_requests"
 SNAPSHOT_LINES = "snapshot_lines"
 RATE_DOCUMENTS = "rate_documents"
+SEARCH_RESPONSES = "search_responses"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,8 @@ def snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored exchange-rate XML documents: ``file_name, fetched_at, content``."""
     return read_table(spark, data_dir, RATE_DOCUMENTS)
+
+
+def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded search API responses, one row per page request."""
+    return read_table(spark, data_dir, SEARCH_RESPONSES)

@@ -11,7 +11,7 @@ import pytest
 
 from jobfeed.session import build_session
 
-OWN_TABLES = ["vacancy_records", "search_requests", "snapshot_lines", "rate_documents"]
+OWN_TABLES = ["vacancy_records", "search_requests", "snapshot_lines", "rate_documents", "search_responses"]
 
 
 @pytest.fixture(scope="session")
