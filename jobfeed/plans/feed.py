@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobfeed.functions.calendar import parse_published
@@ -196,11 +196,18 @@ def classify_items(items: DataFrame) -> DataFrame:
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str,
                                quarantine_path: str | None = None) -> DataFrame:
-    """Write failing distinct items with their reason; return items per reason."""
-    classified = classify_items(distinct_items(spark, data_dir))
+    """Write failing distinct items with their reason; return items per reason.
+
+    The items are deduplicated once: usable ones are counted while the others are written.
+    """
+    usable = Observation("usable")
+    classified = classify_items(distinct_items(spark, data_dir)).observe(
+        usable, F.count(F.when(F.col("reason") == "ok", 1)).alias("items"))
     path = quarantine_path or scratch_path(spark, "quarantine")
     classified.where(F.col("reason") != "ok").write.parquet(path)
-    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("items"))
+    failing = spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("items"))
+    ok = spark.createDataFrame([("ok", usable.get["items"])], "reason string, items bigint")
+    return failing.unionByName(ok.where(F.col("items") > 0))
 
 
 QUARANTINE_INVALID_RECORDS_SQL = "WITH " + ITEMS_CTE + f"""
