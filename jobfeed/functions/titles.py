@@ -16,15 +16,28 @@ QUALIFIER_WORDS = [
     "удаленно", "удалённо", "удаленная", "гибрид", "офис", "в", "на", "команду", "команда",
 ]
 
+# Words for the same kind of work, each with the word that stands for all of them.
+SAME_WORK = {
+    "developer": "разработчик", "programmer": "разработчик", "программист": "разработчик",
+    "engineer": "инженер", "analyst": "аналитик", "tester": "тестировщик", "accountant": "бухгалтер",
+    "manager": "менеджер", "данных": "data",
+}
+
 
 def profession_key(title: Column | str) -> Column:
-    """Folded title without bracketed remarks, qualifiers and punctuation, words sorted.
+    """Folded title without bracketed remarks, team, qualifiers and punctuation, words sorted.
 
     ``+`` and ``#`` stay part of words so that ``c++`` and ``c#`` survive.
+    English and Russian names of the same work become one word.  A title made
+    of qualifiers alone keeps them, and one without any word is its own key.
     """
     t = fold_title(title)
     t = F.regexp_replace(t, r"\([^)]*\)|\[[^\]]*\]", " ")
+    t = F.regexp_replace(t, r" в (\S+ )?команду( .*)?$", " ")
     t = F.regexp_replace(t, r"[^\p{L}\p{Nd}+#]+", " ")
-    words = F.split(F.trim(t), " ")
-    kept = F.filter(words, lambda w: (w != "") & ~w.isin(QUALIFIER_WORDS))
-    return F.array_join(F.array_sort(F.array_distinct(kept)), " ")
+    words = F.filter(F.split(t, " "), lambda w: w != "")
+    work = F.filter(words, lambda w: ~w.isin(QUALIFIER_WORDS))
+    same = F.create_map(*[F.lit(w) for pair in SAME_WORK.items() for w in pair])
+    named = F.transform(F.when(F.size(work) > 0, work).otherwise(words), lambda w: F.coalesce(same[w], w))
+    key = F.array_join(F.array_sort(F.array_distinct(named)), " ")
+    return F.when(key == "", fold_title(title)).otherwise(key)

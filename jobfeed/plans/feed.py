@@ -247,13 +247,14 @@ def stratified_sample_by_region(spark: SparkSession, data_dir: str, per_stratum:
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text titles grouped into professions by a canonical title key.
 
-    The key folds case and white space, drops bracketed remarks, seniority and
-    work-mode words and punctuation, then sorts the remaining words, so that
-    ``Senior Python developer (remote)`` and ``python  Developer`` meet.  It is
-    a per-row expression followed by one aggregation.
+    The key folds case and white space, drops bracketed remarks, the team,
+    seniority and work-mode words and punctuation, gives English and Russian
+    words for the same work one name, then sorts the words, so that ``Senior
+    Python developer (remote)`` and ``Python-разработчик`` meet.  Rows without
+    a title are left out.
     """
     per_title = vacancy_records(spark, data_dir).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
-    keyed = per_title.withColumn("cluster", profession_key(F.col("name"))).where(F.col("cluster") != "")
+    keyed = per_title.withColumn("cluster", profession_key(F.col("name"))).where(F.col("name").isNotNull())
     sizes = keyed.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_titles"),
                                          F.sum("rows").alias("cluster_rows"))
     return keyed.join(sizes, "cluster").select(F.col("name").alias("title"), "cluster", "rows",

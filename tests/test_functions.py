@@ -9,6 +9,7 @@ from jobfeed.functions import (
     calendar_parts, experience_years, fold_title, lenient_id_cast, salary_midpoint, trim_to_null,
 )
 from jobfeed.functions.rates import fx_unit_rate
+from jobfeed.functions.titles import profession_key
 from jobfeed.operators.joins import attach_rate
 
 RATES = [("USD", 96.5), ("EUR", 102.25), ("KZT", 0.203125)]
@@ -153,3 +154,21 @@ def test_cli_runs_a_job_to_a_new_path(spark, sf001, tmp_root):
 def test_id_with_a_line_break_is_malformed(spark):
     rows = spark.createDataFrame([("7\n",), ("7\r",), (" 7 ",), ("+7",)], "id string")
     assert [r[0] for r in rows.select(lenient_id_cast("id")).collect()] == [None, None, 7, 7]
+
+
+@pytest.mark.parametrize("title,same_as", [
+    ("Kotlin разработчик в продуктовую команду", "Kotlin разработчик"),
+    ("Инженер данных в команду платежей", "Data  Engineer / remote"),
+    ("Senior Python developer (remote)", "Python-разработчик, стажер"),
+    ("Руководитель", "руководитель "),
+])
+def test_variants_of_a_title_share_a_profession_key(spark, title, same_as):
+    a, b = spark.createDataFrame([(title, same_as)], "a string, b string").select(
+        profession_key("a"), profession_key("b")).first()
+    assert a == b != ""
+
+
+def test_different_professions_keep_different_keys(spark):
+    titles = ["C++ engineer", "C# engineer", "Rust engineer", "Руководитель", "Ведущий", "(QA)", "?", ""]
+    keys = spark.createDataFrame([(t,) for t in titles], "t string").select(profession_key("t")).collect()
+    assert len({k[0] for k in keys}) == len(titles)
