@@ -4,8 +4,8 @@ The current-state merge is associative and commutative: each batch is first
 reduced to one row per vacancy (the latest row by a total order, first and
 last run date, row count) and two such summaries combine with the same rule.
 Whatever the batch split or order, the table ends equal to a one-pass
-summary.  ``StateTable`` stores versions of the table under one root with a
-commit log of applied batch ids, so a replayed batch changes nothing.
+summary.  ``StateTable`` stores versions of the table under one root; each
+commit names the last batch applied, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -64,7 +64,11 @@ def upsert_run_dates(records: DataFrame, path: str) -> None:
     ``records`` must hold all rows of the run dates in it.  Applying a date
     again, in whatever batch, changes nothing unless its rows have changed.
     """
-    (summarize_rows(records, "run_date").hint("rebalance", "of_run_date").write.mode("overwrite")
+    _replace_run_dates(summarize_rows(records, "run_date"), path)
+
+
+def _replace_run_dates(summary: DataFrame, path: str) -> None:
+    (summary.hint("rebalance", "of_run_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("of_run_date").parquet(path))
 
 
@@ -93,8 +97,9 @@ class StateTable:
     An upsert writes only its batch's summary as a new delta (work grows with
     the batch, not the table); readers merge base and deltas with the same
     associative rule, and every ``compact_every`` deltas the merge is written
-    as the new base.  Each version is immutable and committed with the list
-    of batch ids applied so far, so a restarted or repeated batch is skipped.
+    as the new base.  Batches carry ascending numbers, as a stream's epochs do.
+    Each version is immutable and committed with the number of its batch, so a
+    restarted or repeated batch is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
@@ -102,9 +107,10 @@ class StateTable:
         self.versions = VersionedTable(spark, root)
         self.compact_every = compact_every
 
-    def applied_batches(self) -> set[str]:
+    def last_batch(self) -> int | None:
+        """Number of the last batch applied, or None before the first."""
         head = self.versions.latest()
-        return set(head["batches"]) if head else set()
+        return head["batch"] if head else None
 
     def read_summary(self) -> DataFrame | None:
         head = self.versions.latest()
@@ -120,27 +126,31 @@ class StateTable:
             raise FileNotFoundError(f"no committed state under {self.versions.root}")
         return public_state(summary)
 
-    def upsert(self, records: DataFrame, batch_id: str) -> bool:
+    def upsert(self, records: DataFrame, batch: int) -> bool:
         """Merge a batch of landed rows; returns False when the batch was applied before."""
         head = self.versions.latest()
-        applied = set(head["batches"]) if head else set()
-        if batch_id in applied:
+        if head and batch <= head["batch"]:
             return False
         version = head["version"] + 1 if head else 0
         base = head["base"] if head else None
         deltas = list(head["deltas"]) if head else []
-        batches = sorted(applied | {batch_id})
-        batch = summarize_rows(records)
+        summary = summarize_rows(records)
         if len(deltas) + 1 >= self.compact_every:
             parts = [self.spark.read.parquet(p) for p in ([base] if base else []) + deltas]
-            return self.versions.publish(merge_summaries(*parts, batch), version, batches=batches,
+            return self.versions.publish(merge_summaries(*parts, summary), version, batch=batch,
                                          base=None, deltas=[], compacted=True)
-        return self.versions.publish(batch, version, batches=batches, base=base, deltas=deltas)
+        return self.versions.publish(summary, version, batch=batch, base=base, deltas=deltas)
 
 
 TRACKED = ["name", "salary_from", "salary_to", "currency", "published_at"]
 
 
+def count_sightings(records: DataFrame, *per: str) -> DataFrame:
+    """Rows per vacancy id, fetch time and tracked fields (and ``per`` columns), as ``n``."""
+    return (_flatten(records).groupBy("vacancy_id", "fetched_at", *TRACKED, *(F.col(c).alias(f"of_{c}") for c in per))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """Every version of each vacancy with the span during which it was current.
 
@@ -148,16 +158,36 @@ def version_history(records: DataFrame) -> DataFrame:
     fields only break exact ties); a version starts wherever the tracked
     fields differ from the previous row's, nulls equal nulls.
     """
-    # Rows equal on fetch time and tracked fields sit next to each other in the
-    # ordering, so they are counted first and the window sees each such run once.
-    flat = (_flatten(records).groupBy("vacancy_id", "fetched_at", *TRACKED)
-            .agg(F.count(F.lit(1)).alias("n")))
+    return versions_of(count_sightings(records))
+
+
+def extend_version_history(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Add landed rows to the stored version history under ``root`` and return the table.
+
+    ``records`` must hold all rows of the run dates in it; they replace what
+    was stored for those dates.  Counted sightings are kept per run date, so a
+    run needs only the newly landed rows, and rows that arrive late open and
+    close versions in the past as if they had been there from the start.
+    """
+    sightings = count_sightings(records, "run_date")
+    _replace_run_dates(sightings, f"{root}/sightings")
+    stored = spark.read.schema(sightings.schema).parquet(f"{root}/sightings")
+    table = VersionedTable(spark, f"{root}/versions")
+    head = table.latest()
+    table.publish(versions_of(stored), head["version"] + 1 if head else 0)
+    return table.read()
+
+
+def versions_of(sightings: DataFrame) -> DataFrame:
+    """The version history of counted sightings."""
+    # Equal sightings sit next to each other in the ordering, so counting them
+    # first leaves the window one row for each.
     w = Window.partitionBy("vacancy_id").orderBy("fetched_at", "published_at", "name",
                                                 "salary_from", "salary_to", "currency")
     tracked = F.struct(*TRACKED)
     prev = F.lag(tracked).over(w)
     starts = F.when(prev.isNull() | ~tracked.eqNullSafe(prev), 1).otherwise(0)
-    numbered = (flat.withColumn("__start", starts)
+    numbered = (sightings.withColumn("__start", starts)
                 .withColumn("version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     versions = (numbered.groupBy("vacancy_id", "version")
                 .agg(F.first(tracked).alias("t"), F.min("fetched_at").alias("valid_from"),

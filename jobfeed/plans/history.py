@@ -9,7 +9,9 @@ from jobfeed.functions.calendar import parse_published, utc_date
 from jobfeed.functions.ids import lenient_id_cast
 from jobfeed.functions.salary import salary_midpoint
 from jobfeed.functions.text import trim_to_null
-from jobfeed.operators.state import merge_summaries, public_state, summarize_rows, upsert_run_dates, version_history
+from jobfeed.operators.state import (
+    extend_version_history, merge_summaries, public_state, summarize_rows, upsert_run_dates, version_history,
+)
 from jobfeed.plans.common import VACANCY_ID_SQL, midpoint_sql
 from jobfeed.schemas import ITEM_COLUMNS, LANDING_COLUMNS
 from jobfeed.session import scratch_path
@@ -169,11 +171,14 @@ SELECT vacancy_id, name, employer_id, area_id, salary_from, salary_to, currency,
 
 
 def vacancy_version_history(spark: SparkSession, data_dir: str,
-                            history_path: str | None = None) -> DataFrame:
-    """Every version of each vacancy, stored as a history table and read back."""
-    path = history_path or scratch_path(spark, "version_history")
-    version_history(vacancy_records(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+                            table_root: str | None = None) -> DataFrame:
+    """Every version of each vacancy, kept in a stored history table.
+
+    A later run over further landed rows continues the table: it closes the
+    versions that changed and opens new ones, as one run over all rows would.
+    """
+    return extend_version_history(spark, vacancy_records(spark, data_dir),
+                                  table_root or scratch_path(spark, "version_history"))
 
 
 VACANCY_VERSION_HISTORY_SQL = f"""

@@ -122,8 +122,8 @@ def salary_prediction(spark: SparkSession, data_dir: str, rate_date: str = DEFAU
                       output_root: str | None = None) -> DataFrame:
     """Predicted rouble salary for every item; trained on labelled, non-held-out items.
 
-    Saves the fitted pipeline and the predictions of unlabelled items under
-    ``output_root``; returns all items' predictions.
+    Saves the fitted pipeline and the predictions under ``output_root``, those
+    of unlabelled items in a partition of their own; returns the stored ones.
     """
     root = (output_root or scratch_path(spark, "salary_model")).rstrip("/")
     data = salary_features(spark, data_dir, rate_date).cache()
@@ -133,9 +133,9 @@ def salary_prediction(spark: SparkSession, data_dir: str, rate_date: str = DEFAU
         .write.parquet(f"{root}/label_scale")
     predicted = predict_salary(fitted, data).select("vacancy_id", "published_at", "labelled", "holdout",
                                                    "predicted")
-    predicted.where(~F.col("labelled")).write.parquet(f"{root}/predictions")
+    predicted.write.partitionBy("labelled").parquet(f"{root}/predictions")
     data.unpersist()
-    return predicted
+    return spark.read.schema(predicted.schema).parquet(f"{root}/predictions").select(predicted.columns)
 
 
 def experience_featurizer() -> Pipeline:
@@ -169,7 +169,11 @@ def experience_model(seed: int = 7) -> CrossValidator:
 
 def experience_classifier(spark: SparkSession, data_dir: str,
                           output_root: str | None = None) -> DataFrame:
-    """Predicted experience class (0, 1, 3 or 6 years) for every item."""
+    """Predicted experience class (0, 1, 3 or 6 years) for every item.
+
+    Saves the fitted pipeline and the predictions under ``output_root``;
+    returns the stored ones.
+    """
     root = (output_root or scratch_path(spark, "experience_model")).rstrip("/")
     snippet = F.concat_ws(" ", F.col("snippet.requirement"), F.col("snippet.responsibility"))
     classes = F.array(*[F.lit(c) for c in EXPERIENCE_CLASSES])
@@ -188,7 +192,9 @@ def experience_classifier(spark: SparkSession, data_dir: str,
     features.unpersist()
     model = PipelineModel(stages=[*featurizer.stages, *tuned.stages])
     model.write().save(f"{root}/model")
+    (model.transform(data.drop("class_ix"))
+     .withColumn("predicted", F.element_at(classes, F.col("prediction").cast("int") + 1))
+     .select("vacancy_id", "published_at", "label", "holdout", F.col("predicted").cast("int"))
+     .write.parquet(f"{root}/predictions"))
     data.unpersist()
-    return (model.transform(data.drop("class_ix"))
-            .withColumn("predicted", F.element_at(classes, F.col("prediction").cast("int") + 1))
-            .select("vacancy_id", "published_at", "label", "holdout", F.col("predicted").cast("int")))
+    return spark.read.parquet(f"{root}/predictions")

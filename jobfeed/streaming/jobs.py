@@ -136,7 +136,7 @@ def stream_landing_counts(spark: SparkSession, data_dir: str, out_root: str | No
 def upsert_stream(records: DataFrame, table: StateTable, checkpoint: str):
     """Start merging each micro-batch into ``table``; a replayed epoch is skipped."""
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch, f"epoch-{epoch}")
+        table.upsert(batch, epoch)
     return (records.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(merge).trigger(availableNow=True).start())
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from jobfeed.operators.state import StateTable, merge_summaries, public_state, summarize_rows
+from jobfeed.operators.state import (
+    StateTable, extend_version_history, merge_summaries, public_state, summarize_rows, version_history,
+)
 from jobfeed.plans.common import clean_rows, rates_at
 from jobfeed.streaming import jobs
 
@@ -55,9 +58,9 @@ def test_state_table_skips_replayed_batches(spark, sf001, tmp_root):
     table = StateTable(spark, os.path.join(tmp_root, "state"))
     late = records.where("run_date >= DATE'2026-10-15'")
     early = records.where("run_date < DATE'2026-10-15'")
-    assert table.upsert(late, "late")
-    assert table.upsert(early, "early")
-    assert not table.upsert(late, "late")
+    assert table.upsert(late, 0)
+    assert table.upsert(early, 1)
+    assert not table.upsert(late, 0)
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
 
 
@@ -100,7 +103,7 @@ def test_upsert_stream_in_batches_equals_one_pass(spark, sf001, tmp_root):
         jobs.upsert_stream(_stream(spark, schema, src), table, os.path.join(tmp_root, "_ckpt")).awaitTermination()
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
-    assert len(table.applied_batches()) == 4
+    assert table.last_batch() == 3
 
 
 def test_state_table_appends_deltas_and_compacts(spark, sf001, tmp_root):
@@ -109,9 +112,34 @@ def test_state_table_appends_deltas_and_compacts(spark, sf001, tmp_root):
     months = ["2026-09", "2026-10", "2026-11"]
     for i, month in enumerate(months + ["2026-09"]):
         batch = records.where(F.date_format("run_date", "yyyy-MM") == month)
-        wrote = table.upsert(batch, month)
+        wrote = table.upsert(batch, i % 3)
         assert wrote == (i < 3)
         head = table.versions.latest()
         assert len(head["deltas"]) + (1 if head["base"] else 0) >= 1
     assert table.versions.latest()["base"] is not None  # the third batch compacted
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
+
+
+def test_version_history_continues_over_later_and_late_run_dates(spark, sf001, tmp_root):
+    records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
+    root = os.path.join(tmp_root, "history")
+    middle = records.where("run_date BETWEEN DATE'2026-10-01' AND DATE'2026-10-31'")
+    first = rows_of(extend_version_history(spark, middle, root))
+    assert first == rows_of(version_history(middle))
+    extend_version_history(spark, records.where("run_date > DATE'2026-10-31'"), root)
+    extend_version_history(spark, records.where("run_date < DATE'2026-10-01'"), root)
+    everything = rows_of(version_history(records))
+    assert rows_of(extend_version_history(spark, middle, root)) == everything != first
+
+
+def test_later_row_closes_the_open_version(spark, tmp_root):
+    schema = ("id string, name string, employer struct<id string>, area struct<id string>, "
+              "salary struct<from bigint, to bigint, currency string>, published_at string, "
+              "fetched_at timestamp, run_date date")
+    days = [datetime(2026, 9, d, 12) for d in (1, 2, 3)]
+    rows = [("7", name, None, None, None, "p", day, day.date()) for name, day in zip(["Cook", "Cook", "Chef"], days)]
+    root = os.path.join(tmp_root, "history")
+    for row in rows:
+        table = extend_version_history(spark, spark.createDataFrame([row], schema), root)
+    got = [(r.version, r.name, r.valid_from, r.valid_to, r.rows) for r in table.orderBy("version").collect()]
+    assert got == [(1, "Cook", days[0], days[2], 2), (2, "Chef", days[2], None, 1)]
