@@ -47,9 +47,11 @@ class WordBpe:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.normalise = tokenizer.normalizer.normalize_str
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
-        # Neither step looks beyond white space, so results are kept per space-separated word.
+        # Neither step looks beyond white space, so results are kept per space-separated word,
+        # and merges per piece, as "word", "Word" and "word," share one.
         self.words = regex.compile(r"\S+")
         self.ids = RecentlyUsed(self.encode_word)
+        self.piece_ids = RecentlyUsed(self.encode_piece)
 
     def merge(self, parts: list[int]) -> list[int]:
         if len(parts) > LONG_WORD:
@@ -90,10 +92,11 @@ class WordBpe:
         return [p for p in parts if p >= 0]
 
     def encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece, _ in self.pieces(self.normalise(word)):
-            ids += self.merge([self.vocabulary[x] for x in (*piece[:-1], piece[-1] + self.end)])
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([self.piece_ids[piece] for piece, _ in self.pieces(self.normalise(word))])
+
+    def encode_piece(self, piece: str) -> bytes:
+        parts = [self.vocabulary[x] for x in (*piece[:-1], piece[-1] + self.end)]
+        return np.array(self.merge(parts), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
