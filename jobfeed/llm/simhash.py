@@ -70,10 +70,12 @@ def block_masks(distance: int) -> list[int]:
 
 def group_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Pairs within ``distance`` bits that connect the same sets as all such pairs would."""
+    # Counting bits of signed numbers would count those of the absolute value.
+    codes = prints.view(np.uint64)
     root = np.arange(len(prints))
     links = []
     for at in range(0, len(prints), ROWS):
-        near = np.bitwise_count(prints[at:at + ROWS, None] ^ prints[None, :]) <= distance
+        near = np.bitwise_count(codes[at:at + ROWS, None] ^ codes[None, :]) <= distance
         for row, others in enumerate(near, at):
             roots = np.unique(root[others])
             if len(roots) > 1:

@@ -22,7 +22,7 @@ from jobfeed.llm.language import identify
 from jobfeed.llm.licence_lookup import find_licences, known_licences
 from jobfeed.llm.line_dedup import drop_repeated_lines
 from jobfeed.llm.passages import drop_repeated_passages
-from jobfeed.llm.simhash import near_duplicates
+from jobfeed.llm.simhash import near_duplicates, near_links
 from jobfeed.llm.winnowing import mark_contamination
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, simhash string, n_words string"
@@ -90,6 +90,14 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert len(rows) == docs.count()
 
 
+@pytest.mark.parametrize("bits, linked", [((63, 5), True), ((63, 0), True), ((63, 62), True), ((63, 62, 61), False)])
+def test_the_top_bit_of_a_fingerprint_counts_like_any_other(spark, bits, linked):
+    base = 0x0123_4567_89AB_CDEF
+    other = base ^ sum(1 << b for b in bits)
+    prints = spark.createDataFrame([(base,), (other - 2**64,)], "simhash long")
+    assert near_links(prints, 2).count() == linked
+
+
 def test_contamination_matches_search_in_parts(spark, docs, texts):
     rng = random.Random(9)
     items = [(1, texts[62][1]), (2, texts[8][1][:90].upper()), (3, "word"), (4, None), (5, "  "), (None, sentence(rng, 15)), (1, "123, 456")]
