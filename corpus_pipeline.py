@@ -37,8 +37,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share; ``n_chars`` is counted anew."""
-    kept = drop_repeated_lines(spark, docs, min_documents=10)
+    """All documents; a line that ten or more of them share stays only in the one with the smallest id.
+
+    So a text with many copies stays whole in its first copy.  ``n_chars`` is counted anew.
+    """
+    kept = drop_repeated_lines(spark, docs, min_documents=10, keep_first=True, keep_within=True)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

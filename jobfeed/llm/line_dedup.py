@@ -126,13 +126,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int, doc
             .where(F.col("documents") >= min_documents))
 
 
-def strip_lines(text: bytes | None, drop: Lines, doc_id: int | None, keep_first: bool) -> tuple[bytes | None, int, int]:
+def strip_lines(text: bytes | None, drop: Lines, doc_id: int | None, keep_first: bool,
+                keep_within: bool = False) -> tuple[bytes | None, int, int]:
     """The text that stays, its lines before and those dropped."""
     lines, keys = (text or b"").split(b"\n"), line_keys(text)
     kept, used = [], set()
     for line, key in zip(lines, keys):
         if key in drop:
-            if not keep_first or key in used or doc_id is None or drop[key] != doc_id:
+            if not keep_first or (key in used and not keep_within) or doc_id is None or drop[key] != doc_id:
                 continue
             used.add(key)
         kept.append(line)
@@ -141,12 +142,12 @@ def strip_lines(text: bytes | None, drop: Lines, doc_id: int | None, keep_first:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 10, keep_first: bool = False,
                         doc_id: str = "doc_id", text: str = "text",
-                        broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+                        broadcast_bytes: int = BROADCAST_BYTES, keep_within: bool = False) -> DataFrame:
     """``docs`` without the lines that ``min_documents`` or more of them have.
 
     All of a repeated line's copies go, or all but the first in the document
-    with the smallest id (``keep_first``).  Adds ``n_lines`` (before) and
-    ``n_dropped``.  A null or empty text is one blank line and stays as it is;
+    with the smallest id (``keep_first``); with ``keep_within`` too, that
+    document also keeps its own repeats.  Adds ``n_lines`` (before) and ``n_dropped``.  A null or empty text is one blank line and stays as it is;
     blank lines are never dropped.  Integer ids are needed only for ``keep_first``.
     """
     found = repeated_lines(spark, docs, min_documents, doc_id, text).checkpoint()
@@ -167,7 +168,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int
             for part, texts in slices(batch, text):
                 column = {n: part.column(i) for i, n in enumerate(part.schema.names)}
                 ids, own = column.pop(OWN_ID).to_pylist(), column.pop(OWN_LINES).to_pylist()
-                made = [strip_lines(t, shared if sent else {x["line"]: x["first_id"] for x in lines or ()}, i, keep_first)
+                made = [strip_lines(t, shared if sent else {x["line"]: x["first_id"] for x in lines or ()}, i, keep_first, keep_within)
                         for t, i, lines in zip(texts, ids, own)]
                 column[text] = pa.array([m[0] for m in made], pa.binary()).cast(pa.string())
                 column |= {n: pa.array([m[i] for m in made], pa.int64()) for i, n in enumerate(("n_lines", "n_dropped"), 1)}

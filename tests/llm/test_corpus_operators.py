@@ -227,6 +227,19 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, data_root, docs):
     assert final.where("n_tokens = 0").count() <= 1
 
 
+def test_a_text_with_many_copies_reaches_the_tokens_once(spark, data_root):
+    rng = random.Random(12)
+    lines = [sentence(rng, 12) for _ in range(6)]
+    copied = "\n".join([*lines[:3], lines[0], *lines[3:]])
+    rows = [(50 + i, copied) for i in range(20)] + [(i, sentence(rng, 40)) for i in range(15)]
+    docs = spark.createDataFrame([(i, t, "xx", None, 1, "", "") for i, t in rows], SCHEMA).repartition(3)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, os.path.join(data_root, "sf0.001"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        whole = WordBpe(f.read()).encode(copied)
+    assert [r.doc_id for r in docs.collect() if r.ids == whole] == [50]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
