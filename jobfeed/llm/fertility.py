@@ -23,6 +23,8 @@ SYMBOLS = b"#*$%&|<>"
 NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
 CONTINUATION = bytes(range(0x80, 0xC0))
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+# Bands reach at least this far beyond the quartiles, however alike the texts are.
+LEAST_ROOM = {"chars_per_token": 0.1, "byte_share": 0.0, "token_entropy": 0.08}
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "chars_per_token double, byte_share double, token_entropy double")
 
@@ -85,7 +87,7 @@ def bands(passed: DataFrame, groups: list[str], fence: float) -> DataFrame:
     """For each group its number of ``documents`` and, for each measure, the least and greatest value to accept."""
     quartiles = {m: F.percentile_approx(m, [0.25, 0.75], 10_000) for m in MEASURES}
     found = passed.groupBy(*groups).agg(F.count(F.lit(1)).alias("documents"), *(q.alias(m) for m, q in quartiles.items()))
-    room = {m: fence * (F.col(m)[1] - F.col(m)[0]) for m in MEASURES}
+    room = {m: F.greatest(fence * (F.col(m)[1] - F.col(m)[0]), F.lit(LEAST_ROOM[m])) for m in MEASURES}
     return found.select(*groups, "documents", F.struct(
         *(F.struct((F.col(m)[0] - room[m]).alias("low"), (F.col(m)[1] + room[m]).alias("high")).alias(m) for m in MEASURES)).alias("band"))
 
@@ -100,15 +102,17 @@ def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str =
     are kept if all their measures lie within the bands of their ``group`` (a
     language or script; null is one of its own) and length, by powers of two,
     as measures settle when texts get longer.  Bands reach ``fence``
-    interquartile ranges beyond the quartiles of the documents that pass; a
+    interquartile ranges, and at least ``LEAST_ROOM``, beyond the quartiles of
+    the distinct texts that pass; a
     length with fewer than ``least_documents`` of them uses its group's bands.
     """
-    measured = measure(docs.select(F.col(doc_id), F.col(group).alias("__group"), text), vocabulary, text, [doc_id, "__group"])
+    measured = measure(docs.select(F.col(doc_id), F.col(group).alias("__group"), text, F.xxhash64(text).alias("__code")),
+                       vocabulary, text, [doc_id, "__group", "__code"])
     # Measuring is the heavy part and is needed for the bands and the verdict: stored once.
     found = measured.withColumns({
         "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
         "__length": F.floor(F.log2(F.greatest("n_words", F.lit(1))))}).checkpoint()
-    passed = found.where(~F.col("base_failed"))
+    passed = found.where(~F.col("base_failed")).select("__group", "__length", "__code", *MEASURES).distinct()
     of_group = bands(passed, ["__group"], fence).select(F.col("__group").alias("g1"), F.col("band").alias("group_band"))
     of_length = bands(passed, ["__group", "__length"], fence).where(F.col("documents") >= least_documents).select(
         F.col("__group").alias("g2"), F.col("__length").alias("l2"), F.col("band").alias("length_band"))
@@ -118,4 +122,4 @@ def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str =
     for m in MEASURES:
         band = F.coalesce("length_band", "group_band")[m]
         within &= F.coalesce(F.col(m).between(band["low"], band["high"]), F.lit(True))
-    return judged.withColumn("kept", within).drop("__group", "__length", "g1", "g2", "l2", "group_band", "length_band")
+    return judged.withColumn("kept", within).drop("__group", "__length", "__code", "g1", "g2", "l2", "group_band", "length_band")
