@@ -23,8 +23,9 @@ SYMBOLS = b"#*$%&|<>"
 NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
 CONTINUATION = bytes(range(0x80, 0xC0))
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-# Bands reach at least this far beyond the quartiles, however alike the texts are.
-LEAST_ROOM = {"chars_per_token": 0.1, "byte_share": 0.0, "token_entropy": 0.08}
+# Bands reach at least this far beyond the quartiles, however alike the texts are.  For
+# byte_share, it lets a text of 50 words have a character outside the vocabulary.
+LEAST_ROOM = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.08}
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "chars_per_token double, byte_share double, token_entropy double")
 

@@ -196,13 +196,14 @@ def test_quality_counts_and_bands(spark, data_root, docs):
     assert kept[1] > 0.99 and kept[0] < 0.6
 
 
-def test_clean_texts_are_kept_beside_many_copies(spark):
+def test_clean_texts_are_kept_beside_many_copies_and_with_a_rare_character(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, rng.randint(130, 250)), "xx") for i in range(120)]
-    rows += [(1000 + i, rows[0][1], "xx") for i in range(600)]
+    rows += [(1000 + i, rows[0][1], "xx") for i in range(600)] + [(500, rows[1][1] + " \u2615", "xx")]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         judged = fertility.judge(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), f.read()).collect()
     assert [r.doc_id for r in judged if not r.kept] == []
+    assert [r.doc_id for r in judged if r.byte_share > 0] == [500]
 
 
 def test_licences_are_found_whatever_their_layout(spark):
