@@ -124,12 +124,12 @@ def fit(labelled: DataFrame, label: str = "lang", text: str = "text", sample_row
 
     Document frequencies cover all labelled rows.  Weights are learned from a
     sample of about ``sample_rows`` whole texts in all, as many per language
-    as there are up to an equal share, chosen by a hash of the text; a fifth
-    of it only sets the temperature.
+    as there are up to an equal share, chosen by a hash of the text; copies
+    of a text count once.  A fifth of the sample only sets the temperature.
     """
-    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text")).where(
+    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("code")).where(
         F.col("label").isNotNull() & F.col("text").isNotNull())
-    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    sizes = {r.label: r.texts for r in rows.groupBy("label").agg(F.count_distinct("code").alias("texts")).collect()}
     languages = sorted(sizes)
     total, found = document_frequencies(rows, "text")
     idf = np.log((1 + total) / (1 + found)) + 1
@@ -137,7 +137,7 @@ def fit(labelled: DataFrame, label: str = "lang", text: str = "text", sample_row
         return LanguageModel([], idf, np.zeros((BUCKETS, 0)))
     share = sample_rows / len(languages)
     chance = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, share / sizes[name]))))
-    position = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    position = F.pmod("code", F.lit(1_000_000)) / 1_000_000
     number = {name: i for i, name in enumerate(languages)}
 
     def prepare():
@@ -146,9 +146,11 @@ def fit(labelled: DataFrame, label: str = "lang", text: str = "text", sample_row
             return {"at": [a.astype(np.int32) for a, _ in made], "values": [v.astype(np.float32) for _, v in made]}
         return derive
 
-    sample = map_texts(rows.where(position < chance[F.col("label")]), prepare, "at array<int>, values array<float>",
-                       "text", ["label"]).toPandas()
-    made = [(np.asarray(a), np.asarray(v, float), number[name]) for name, a, v in sample.itertuples(index=False)]
+    chosen = rows.where(position < chance[F.col("label")]).dropDuplicates(["label", "code"])
+    sample = map_texts(chosen, prepare, "at array<int>, values array<float>", "text", ["label", "code"]).toPandas()
+    # Steps depend on the order of rows, which a shuffle does not keep.
+    ordered = sample.sort_values(["label", "code"])
+    made = [(np.asarray(a), np.asarray(v, float), number[name]) for name, _, a, v in ordered.itertuples(index=False)]
     order = np.random.default_rng(0).permutation(len(made))
     aside, training = order[:len(made) // 5], order[len(made) // 5:]
     weights = follow_the_leader([made[i] for i in training], len(languages), epochs)

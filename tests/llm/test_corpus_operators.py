@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from jobfeed.llm import blocks, fertility, queries
+from jobfeed.llm import blocks, fertility, language, queries
 from jobfeed.llm.bpe import WordBpe, encode_documents
 from jobfeed.llm.fixity import archive_index, audit
 from jobfeed.llm.interpolation import score_texts
@@ -182,6 +182,15 @@ def test_languages_are_told_on_held_out_documents(spark, data_root, docs):
     assert {r.lang_pred for r in identify(spark, docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_copies_of_a_text_enter_the_language_sample_once(spark, monkeypatch):
+    rng, sizes = random.Random(3), []
+    learn = language.follow_the_leader
+    monkeypatch.setattr(language, "follow_the_leader", lambda rows, *rest: sizes.append(len(rows)) or learn(rows, *rest))
+    rows = [("xx", "one text in many copies")] * 300 + [(name, sentence(rng, 20)) for name in ("xx", "yy") for _ in range(10)]
+    language.fit(spark.createDataFrame(rows, "lang string, text string").repartition(3))
+    assert sizes == [21 - 21 // 5]
+
+
 def test_quality_counts_and_bands(spark, data_root, docs):
     words = b"a b c a b c d".split()
     assert fertility.repeated_words(words) == 6 and fertility.repeated_words([b"a"] * 4) == 4
