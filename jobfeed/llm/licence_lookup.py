@@ -37,7 +37,7 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of some short licences in wide use, by their usual identifiers."""
+    """``licence, text`` of some licences in wide use, by their usual identifiers."""
     files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
     return spark.createDataFrame([(f.stem, f.read_text(encoding="utf-8")) for f in files], "licence string, text string")
 

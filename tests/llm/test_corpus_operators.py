@@ -224,6 +224,15 @@ def test_licences_are_found_whatever_their_layout(spark):
     assert {r.doc_id: r.licence for r in got.collect()} == {1: "MIT", 2: "ISC", 3: None, 4: None, 5: None, 6: None}
 
 
+def test_whole_texts_of_common_licences_are_known(spark):
+    known = known_licences(spark)
+    names = {"Apache-2.0", "Artistic-1.0-Perl", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
+    assert names <= {r.licence for r in known.collect()}
+    for body in (F.upper("text"), F.regexp_replace("text", " (the|and) ", "\n  $1 ")):
+        docs = known.select(F.col("licence").alias("name"), body.alias("text"))
+        assert [r.name for r in find_licences(docs, known).collect() if r.licence != r.name] == []
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(i, f"http://example.org/{i}", "x" * (i % 7 * 90_000)) for i in range(200)] + [(None, None, None), (3, None, "y")]
     index = archive_index(spark.createDataFrame(rows, "page_id long, url string, html string"), archives=3).checkpoint()
