@@ -1,19 +1,24 @@
 """Current-state and version-history tables keyed by vacancy id.
 
-The current-state merge is associative and commutative: each batch is first
-reduced to one row per vacancy (the latest row by a total order, first and
-last run date, row count) and two such summaries combine with the same rule.
-Whatever the batch split or order, the table ends equal to a one-pass
-summary.  ``StateTable`` stores versions of the table under one root; each
-commit names the last batch applied, so a replayed batch changes nothing.
+Landed rows are kept as counted rows: each distinct row once, with its number
+of copies.  A batch is merged by taking the greater count, so rows may come in
+any batches and order, and come again, without changing the result.  Rows and
+the tables made of them are stored in buckets of vacancies, and a batch
+rewrites only the buckets in which it brings something new.
+
+``StateTable`` serves streams, whose batches are numbered: it appends one
+summary per batch and merges them when read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobfeed.functions.ids import lenient_id_cast
+from jobfeed.sinks.partitioned import read_partitions, replace_partitions
 from jobfeed.sinks.versioned import VersionedTable
 
 STATE_COLUMNS = ["vacancy_id", "name", "employer_id", "area_id", "salary_from", "salary_to",
@@ -25,8 +30,9 @@ _CURRENT_FIELDS = ["name", "employer_id", "area_id", "salary_from", "salary_to",
                    "published_at", "fetched_at", "run_date"]
 
 
-def _flatten(records: DataFrame) -> DataFrame:
+def _flatten(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(
+        *keep,
         lenient_id_cast(F.col("id")).alias("vacancy_id"),
         "name",
         F.col("employer.id").alias("employer_id"),
@@ -47,29 +53,19 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + n).alias(n) for n in names])
 
 
-def summarize_rows(records: DataFrame, *per: str) -> DataFrame:
-    """One summary row per vacancy id (and ``per`` columns) of raw landed rows (null ids left out)."""
-    flat = _flatten(records)
-    return (flat.groupBy("vacancy_id", *(F.col(c).alias(f"of_{c}") for c in per))
+def summarize_rows(records: DataFrame) -> DataFrame:
+    """One summary row per vacancy id of raw landed rows (null ids left out)."""
+    return summarize_counted(_flatten(records).withColumn("n", F.lit(1)))
+
+
+def summarize_counted(rows: DataFrame) -> DataFrame:
+    """One summary row per vacancy id of flattened rows that stand for ``n`` copies each."""
+    return (rows.groupBy("vacancy_id")
             .agg(F.max_by(F.struct(*_CURRENT_FIELDS), _order_key()).alias("cur"),
                  F.min("run_date").alias("first_run_date"),
                  F.max("run_date").alias("last_run_date"),
-                 F.count(F.lit(1)).alias("sightings"))
-            .select("vacancy_id", *(f"of_{c}" for c in per), "cur.*", "first_run_date", "last_run_date", "sightings"))
-
-
-def upsert_run_dates(records: DataFrame, path: str) -> None:
-    """Store each run date's summary, replacing the one stored before.
-
-    ``records`` must hold all rows of the run dates in it.  Applying a date
-    again, in whatever batch, changes nothing unless its rows have changed.
-    """
-    _replace_run_dates(summarize_rows(records, "run_date"), path)
-
-
-def _replace_run_dates(summary: DataFrame, path: str) -> None:
-    (summary.hint("rebalance", "of_run_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("of_run_date").parquet(path))
+                 F.sum("n").alias("sightings"))
+            .select("vacancy_id", "cur.*", "first_run_date", "last_run_date", "sightings"))
 
 
 def merge_summaries(*summaries: DataFrame) -> DataFrame:
@@ -145,12 +141,6 @@ class StateTable:
 TRACKED = ["name", "salary_from", "salary_to", "currency", "published_at"]
 
 
-def count_sightings(records: DataFrame, *per: str) -> DataFrame:
-    """Rows per vacancy id, fetch time and tracked fields (and ``per`` columns), as ``n``."""
-    return (_flatten(records).groupBy("vacancy_id", "fetched_at", *TRACKED, *(F.col(c).alias(f"of_{c}") for c in per))
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
 def version_history(records: DataFrame) -> DataFrame:
     """Every version of each vacancy with the span during which it was current.
 
@@ -158,28 +148,12 @@ def version_history(records: DataFrame) -> DataFrame:
     fields only break exact ties); a version starts wherever the tracked
     fields differ from the previous row's, nulls equal nulls.
     """
-    return versions_of(count_sightings(records))
-
+    return versions_of(_flatten(records).withColumn("n", F.lit(1)))
 
-def extend_version_history(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
-    """Add landed rows to the stored version history under ``root`` and return the table.
 
-    ``records`` must hold all rows of the run dates in it; they replace what
-    was stored for those dates.  Counted sightings are kept per run date, so a
-    run needs only the newly landed rows, and rows that arrive late open and
-    close versions in the past as if they had been there from the start.
-    """
-    sightings = count_sightings(records, "run_date")
-    _replace_run_dates(sightings, f"{root}/sightings")
-    stored = spark.read.schema(sightings.schema).parquet(f"{root}/sightings")
-    table = VersionedTable(spark, f"{root}/versions")
-    head = table.latest()
-    table.publish(versions_of(stored), head["version"] + 1 if head else 0)
-    return table.read()
-
-
-def versions_of(sightings: DataFrame) -> DataFrame:
-    """The version history of counted sightings."""
+def versions_of(rows: DataFrame) -> DataFrame:
+    """The version history of flattened rows that stand for ``n`` copies each."""
+    sightings = rows.groupBy("vacancy_id", "fetched_at", *TRACKED).agg(F.sum("n").alias("n"))
     # Equal sightings sit next to each other in the ordering, so counting them
     # first leaves the window one row for each.
     w = Window.partitionBy("vacancy_id").orderBy("fetched_at", "published_at", "name",
@@ -196,3 +170,67 @@ def versions_of(sightings: DataFrame) -> DataFrame:
     return versions.select(
         "vacancy_id", F.col("version").cast("int").alias("version"), "t.*", "valid_from",
         F.lead("valid_from").over(wv).alias("valid_to"), "rows")
+
+
+# The tables made of counted rows, by the name they are stored under.
+TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "current": lambda rows: public_state(summarize_counted(rows)),
+    "versions": versions_of,
+}
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("vacancy_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def counted_rows(records: DataFrame, buckets: int) -> DataFrame:
+    """Distinct landed rows with valid ids: a digest of all columns, the flattened fields, and copies as ``n``."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
+    flat = _flatten(records.withColumn("row", digest), "row")
+    return flat.groupBy(_bucket(buckets), *flat.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_landed_rows(records: DataFrame, root: str, table: str, buckets: int = 64) -> DataFrame:
+    """Merge landed rows into those stored under ``root`` and return the stored ``table`` ("current" or "versions").
+
+    The rows of a run date may come in any number of batches and may come
+    again.  Equal rows in one batch count as copies; equal rows in different
+    batches can't be told from a repeated batch, so the greater number counts.
+    ``buckets`` must stay the same for the life of the table; choose it so that
+    one bucket's rows are a few hundred MB.  A run that stops half-way is
+    mended by running its batch again: rows are stored after the table.
+    """
+    spark, derive = records.sparkSession, TABLES[table]
+    batch = counted_rows(records, buckets).persist()
+    try:
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        stored = read_partitions(spark, f"{root}/rows", batch.schema).where(F.col("bucket").isin(touched))
+        keys = [c for c in batch.columns if c != "n"]
+        merged = (batch.withColumn("before", F.lit(0)).unionByName(stored.withColumn("before", F.col("n")))
+                  .groupBy(*keys).agg(F.max("n").alias("n"), F.max("before").alias("before")).checkpoint())
+        changed = [r.bucket for r in merged.where("n > before").select("bucket").distinct().collect()]
+        if changed:
+            _store(merged.where(F.col("bucket").isin(changed)).drop("before"), root, table, buckets)
+    finally:
+        batch.unpersist()
+    return read_partitions(spark, f"{root}/{table}", derive(batch).withColumn("bucket", F.lit(0)).schema).drop("bucket")
+
+
+def _store(rows: DataFrame, root: str, table: str, buckets: int, emptied: Sequence[int] = ()) -> None:
+    """Replace the buckets of ``rows`` in the derived table and, after it, among the stored rows."""
+    replace_partitions(TABLES[table](rows).withColumn("bucket", _bucket(buckets)), "bucket", f"{root}/{table}", emptied)
+    replace_partitions(rows, "bucket", f"{root}/rows", emptied)
+
+
+def erase_landed_rows(spark: SparkSession, root: str, table: str, unwanted: F.Column, buckets: int = 64) -> None:
+    """Delete the stored rows that meet a condition on their flattened fields, and what the ``table`` has of them.
+
+    Buckets with such rows are replaced in place, so that no older copy stays.
+    """
+    stored = spark.read.parquet(f"{root}/rows")
+    hit = F.coalesce(unwanted, F.lit(False))
+    touched = [r.bucket for r in stored.where(hit).select("bucket").distinct().collect()]
+    if touched:
+        kept = stored.where(F.col("bucket").isin(touched) & ~hit).checkpoint()
+        left = {r.bucket for r in kept.select("bucket").distinct().collect()}
+        _store(kept, root, table, buckets, emptied=sorted(set(touched) - left))

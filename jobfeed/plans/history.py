@@ -9,12 +9,10 @@ from jobfeed.functions.calendar import parse_published, utc_date
 from jobfeed.functions.ids import lenient_id_cast
 from jobfeed.functions.salary import salary_midpoint
 from jobfeed.functions.text import trim_to_null
-from jobfeed.operators.state import (
-    extend_version_history, merge_summaries, public_state, summarize_rows, upsert_run_dates, version_history,
-)
+from jobfeed.operators.state import add_landed_rows, public_state, summarize_rows, version_history
 from jobfeed.plans.common import VACANCY_ID_SQL, midpoint_sql
 from jobfeed.schemas import ITEM_COLUMNS, LANDING_COLUMNS
-from jobfeed.session import scratch_path
+from jobfeed.session import ensure_checkpoint_dir, scratch_path
 from jobfeed.sources.tables import vacancy_records
 
 
@@ -143,15 +141,11 @@ def vacancy_current_state_upsert(spark: SparkSession, data_dir: str,
                                  table_root: str | None = None) -> DataFrame:
     """Upsert the landed rows into a stored current-state table and return it.
 
-    The table keeps one summary per run date and merges them when read.  A
-    later run over more, or the same, rows replaces the summaries of the dates
-    it holds, so no row ever counts twice.
+    Run it again with the same ``table_root`` for newly landed rows, whatever
+    their run dates; rows that were stored before change nothing.
     """
-    records = vacancy_records(spark, data_dir)
-    root = table_root or scratch_path(spark, "current_state")
-    upsert_run_dates(records, root)
-    schema = summarize_rows(records, "run_date").schema
-    return public_state(merge_summaries(spark.read.schema(schema).parquet(root).drop("of_run_date")))
+    ensure_checkpoint_dir(spark)
+    return add_landed_rows(vacancy_records(spark, data_dir), table_root or scratch_path(spark, "current_state"), "current")
 
 
 VACANCY_CURRENT_STATE_UPSERT_SQL = f"""
@@ -177,8 +171,8 @@ def vacancy_version_history(spark: SparkSession, data_dir: str,
     A later run over further landed rows continues the table: it closes the
     versions that changed and opens new ones, as one run over all rows would.
     """
-    return extend_version_history(spark, vacancy_records(spark, data_dir),
-                                  table_root or scratch_path(spark, "version_history"))
+    ensure_checkpoint_dir(spark)
+    return add_landed_rows(vacancy_records(spark, data_dir), table_root or scratch_path(spark, "version_history"), "versions")
 
 
 VACANCY_VERSION_HISTORY_SQL = f"""

@@ -24,7 +24,8 @@ from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS,
 from jobfeed.session import local_path, scratch_path
 from jobfeed.sinks.csv import WRITE_OPTIONS, read_csv_by_position
 from jobfeed.sinks.jdbc import publish_table, read_table
-from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, holds_data, land_daily_snapshots, land_if_absent, read_snapshots
+from jobfeed.sinks.partitioned import replace_partitions
+from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import DATED_FILE, extract_items, file_date, parse_lines, scan_status
 from jobfeed.sources.search_api import paged_search_source, search_items
 from jobfeed.sources.tables import search_requests, snapshot_lines, vacancy_records
@@ -116,23 +117,13 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
         root = output_root.rstrip("/")
         emptied = sorted(set(dates) - set(run_dates_of(clean)))
         groups, weekday = daily_marts(clean, tz)
-        _replace_dates(clean.select(*CLEAN_COLUMNS, "run_date"), emptied, f"{root}/clean", "csv", WRITE_OPTIONS)
-        _replace_dates(groups, emptied, f"{root}/marts/salary_demand", "parquet", {})
-        _replace_dates(weekday, emptied, f"{root}/marts/weekday_activity", "parquet", {})
+        replace_partitions(clean.select(*CLEAN_COLUMNS, "run_date"), "run_date", f"{root}/clean", emptied, "csv", WRITE_OPTIONS)
+        replace_partitions(groups, "run_date", f"{root}/marts/salary_demand", emptied)
+        replace_partitions(weekday, "run_date", f"{root}/marts/weekday_activity", emptied)
     finally:
         clean.unpersist()
 
 
-def _replace_dates(df: DataFrame, emptied: list[dt.date], path: str, kind: str, options: dict[str, str]) -> None:
-    """Replace the partitions of the dates in ``df``, and those of ``emptied`` dates by empty ones."""
-    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**options).partitionBy("run_date").format(kind).save(path))
-    for day in emptied:
-        partition = f"{path}/run_date={day}"
-        if holds_data(df.sparkSession, partition):
-            df.drop("run_date").limit(0).write.mode("overwrite").options(**options).format(kind).save(partition)
-
-
 def daily_vacancy_run(spark: SparkSession, data_dir: str, output_root: str | None = None,
                       tz: str = "UTC", run_date: str | None = None) -> DataFrame:
     """Land each run date's kept items, cleanse each date at its own rates, publish marts.

@@ -209,15 +209,3 @@ def test_lines_that_are_not_standard_json_are_malformed(spark):
     got = {r.line_no: (r.status, r["items"]) for r in scan_status(lines).collect()}
     assert [got[i] for i in range(len(bad))] == [("malformed", 0)] * len(bad)
     assert [got[len(bad) + i] for i in range(len(good))] == [("ok", n) for n in good.values()]
-
-
-def test_current_state_counts_each_row_once_over_daily_runs(spark, sf001, tmp_root):
-    from jobfeed.operators.state import merge_summaries, summarize_rows, upsert_run_dates
-
-    records = spark.read.parquet(f"{sf001}/vacancy_records.parquet")
-    last = records.selectExpr("max(run_date)").first()[0]
-    upsert_run_dates(records.where(records.run_date < last), f"{tmp_root}/state")
-    upsert_run_dates(records, f"{tmp_root}/state")
-    upsert_run_dates(records.where(records.run_date == last), f"{tmp_root}/state")
-    stored = merge_summaries(spark.read.parquet(f"{tmp_root}/state").drop("of_run_date"))
-    assert sorted(map(str, stored.collect())) == sorted(map(str, summarize_rows(records).collect()))

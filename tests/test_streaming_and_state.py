@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobfeed.operators.state import (
-    StateTable, extend_version_history, merge_summaries, public_state, summarize_rows, version_history,
+    StateTable, add_landed_rows, erase_landed_rows, merge_summaries, public_state, summarize_rows, version_history,
 )
 from jobfeed.plans.common import clean_rows, rates_at
 from jobfeed.streaming import jobs
@@ -120,16 +121,44 @@ def test_state_table_appends_deltas_and_compacts(spark, sf001, tmp_root):
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
 
 
-def test_version_history_continues_over_later_and_late_run_dates(spark, sf001, tmp_root):
+ONE_PASS = {"current": lambda records: public_state(summarize_rows(records)), "versions": version_history}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table", sorted(ONE_PASS))
+def test_rows_of_a_run_date_may_come_in_any_batches(spark, data_root, tmp_root, table, folder):
+    records = spark.read.parquet(os.path.join(data_root, folder, "vacancy_records.parquet"))
+    part = F.pmod(F.hash(F.to_json(F.struct(*records.columns))), F.lit(3))  # copies of a row stay together
+    batches = [records.where(part == i) for i in range(3)]
+    everything = rows_of(ONE_PASS[table](records))
+    for i in (2, 0, 2, 1):
+        stored = add_landed_rows(batches[i], tmp_root, table, buckets=2)
+    assert rows_of(stored) == everything
+    assert rows_of(add_landed_rows(records, tmp_root, table, buckets=2)) == everything
+
+
+def test_a_batch_rewrites_only_the_buckets_it_adds_to(spark, sf001, tmp_root):
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
-    root = os.path.join(tmp_root, "history")
-    middle = records.where("run_date BETWEEN DATE'2026-10-01' AND DATE'2026-10-31'")
-    first = rows_of(extend_version_history(spark, middle, root))
-    assert first == rows_of(version_history(middle))
-    extend_version_history(spark, records.where("run_date > DATE'2026-10-31'"), root)
-    extend_version_history(spark, records.where("run_date < DATE'2026-10-01'"), root)
-    everything = rows_of(version_history(records))
-    assert rows_of(extend_version_history(spark, middle, root)) == everything != first
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(tmp_root) for f in names if f.endswith(".parquet")}
+    add_landed_rows(records.where("id <> '7'"), tmp_root, "current", buckets=16)
+    first = files()
+    add_landed_rows(records, tmp_root, "current", buckets=16)
+    assert files() == first
+    one = records.limit(1).withColumn("id", F.lit("7"))
+    assert add_landed_rows(one, tmp_root, "current", buckets=16).where("vacancy_id = 7").count() == 1
+    assert {os.path.basename(os.path.dirname(f)) for f in files() ^ first} == {os.path.basename(os.path.dirname(f)) for f in files() - first}
+    assert len({os.path.dirname(f) for f in files() - first}) == 2  # one bucket of the rows and one of the table
+
+
+@pytest.mark.parametrize("table", sorted(ONE_PASS))
+def test_erased_rows_leave_the_stored_tables(spark, sf001, tmp_root, table):
+    records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
+    some = records.where("run_date < DATE'2026-09-05'")
+    gone = some.where("employer.id IS NOT NULL").first().employer.id
+    add_landed_rows(some, tmp_root, table, buckets=100)
+    erase_landed_rows(spark, tmp_root, table, F.col("employer_id") == gone, buckets=100)
+    stored = spark.read.parquet(f"{tmp_root}/{table}").drop("bucket")
+    assert rows_of(stored) == rows_of(ONE_PASS[table](some.where(~F.col("employer.id").eqNullSafe(gone))))
 
 
 def test_later_row_closes_the_open_version(spark, tmp_root):
@@ -140,6 +169,6 @@ def test_later_row_closes_the_open_version(spark, tmp_root):
     rows = [("7", name, None, None, None, "p", day, day.date()) for name, day in zip(["Cook", "Cook", "Chef"], days)]
     root = os.path.join(tmp_root, "history")
     for row in rows:
-        table = extend_version_history(spark, spark.createDataFrame([row], schema), root)
+        table = add_landed_rows(spark.createDataFrame([row], schema), root, "versions")
     got = [(r.version, r.name, r.valid_from, r.valid_to, r.rows) for r in table.orderBy("version").collect()]
     assert got == [(1, "Cook", days[0], days[2], 2), (2, "Chef", days[2], None, 1)]
