@@ -269,7 +269,7 @@ def publish_salary_mart_jdbc(spark: SparkSession, data_dir: str, url: str | None
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
     mart = conform_mart(mart_average_salary(clean_rows(spark, data_dir)), AVERAGE_SALARY_SCHEMA)
     publish_table(mart, url, table, properties or {})
-    return read_table(spark, url, table, properties or {})
+    return read_table(spark, url, table, properties or {}, split_by="average_salary")
 
 
 def publish_mart_from_csv(spark: SparkSession, clean_csv_path: str, url: str, properties: dict[str, str],
@@ -283,7 +283,7 @@ def publish_mart_from_csv(spark: SparkSession, clean_csv_path: str, url: str, pr
     clean = read_csv_by_position(spark, clean_csv_path, MART_INPUT_SCHEMA)
     mart = conform_mart(mart_average_salary(clean), AVERAGE_SALARY_SCHEMA)
     publish_table(mart, url, table, properties)
-    return read_table(spark, url, table, properties)
+    return read_table(spark, url, table, properties, split_by="average_salary")
 
 
 # ------------------------------------------------------- snapshot files

@@ -23,6 +23,7 @@ from __future__ import annotations
 import importlib
 import json
 import os
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -38,6 +39,7 @@ from jobfeed.schemas import ITEM_SCHEMA
 Fetch = Callable[[dict], "tuple[int, dict | None]"]
 
 SCHEMA = "keyword string, page int, item_json string"
+_HALF_PAIR = re.compile("[\\ud800-\\udfff]")
 RECORDED_SCHEMA = ("crawl_id long, run_date date, keyword string, page int, item_index int, id string, name string, "
                    "published_at string, item_json string")
 
@@ -65,6 +67,26 @@ def search_pages(fetch: Fetch, keyword: str, period_days: int = 30, per_page: in
         page += 1
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def decode_body(body: str | bytes) -> object:
+    """The JSON value of a response body, or None for one that can't be read.
+
+    Texts nested too deeply for the parser count as unreadable too.
+    """
+    try:
+        return json.loads(body, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+
+
+def as_json(value: object) -> str:
+    """JSON text with non-ASCII characters as they are; half a surrogate pair becomes U+FFFD."""
+    return _HALF_PAIR.sub("\ufffd", json.dumps(value, ensure_ascii=False))
+
+
 def http_transport(url: str, timeout: float = 30.0) -> Fetch:
     """GET ``url`` with the page parameters; returns the status and the decoded body."""
     def fetch(params: dict) -> tuple[int, dict | None]:
@@ -72,7 +94,7 @@ def http_transport(url: str, timeout: float = 30.0) -> Fetch:
                                      headers={"User-Agent": "jobfeed"})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, json.loads(resp.read().decode("utf-8"))
+                return resp.status, decode_body(resp.read())
         except urllib.error.HTTPError as err:
             return err.code, None
     return fetch
@@ -94,26 +116,21 @@ def replay_transport(root: str) -> Fetch:
     return fetch
 
 
-def _no_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def recorded_transport(responses: pd.DataFrame) -> Fetch:
     """Answers from one keyword's recorded ``page, status, body`` rows; a page without a row answers 404."""
     recorded = {page: (status, body) for page, status, body in responses[["page", "status", "body"]].itertuples(index=False)}
 
     def fetch(params: dict) -> tuple[int, dict | None]:
         status, body = recorded.get(params["page"], (404, None))
-        try:
-            return status, json.loads(body or "", parse_constant=_no_constant)
-        except ValueError:
-            return status, None
+        return status, decode_body(body or "")
     return fetch
 
 
 def _field(item: object, name: str) -> str | None:
     value = item.get(name) if isinstance(item, dict) else None
-    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, str):
+        return _HALF_PAIR.sub("\ufffd", value)
+    return None if value is None else as_json(value)
 
 
 def recorded_search(responses: DataFrame, transport: Callable[[pd.DataFrame], Fetch] = recorded_transport) -> DataFrame:
@@ -128,7 +145,7 @@ def recorded_search(responses: DataFrame, transport: Callable[[pd.DataFrame], Fe
         crawl, day, keyword = rows[["crawl_id", "run_date", "keyword"]].iloc[0]
         return pd.DataFrame([
             (crawl, day, keyword, page, position, _field(item, "id"), _field(item, "name"), _field(item, "published_at"),
-             json.dumps(item, ensure_ascii=False))
+             as_json(item))
             for page, position, item in search_pages(transport(rows), keyword)], columns=names)
 
     return (responses.select("crawl_id", "run_date", "keyword", "page", "status", "body")
@@ -162,7 +179,7 @@ class PagedSearchReader(DataSourceReader):
     def read(self, partition: KeywordPartition) -> Iterator[tuple]:
         fetch = _load_transport(self.transport, self.transport_arg)
         for page, _, item in search_pages(fetch, partition.keyword, self.period, self.per_page, self.on_error):
-            yield partition.keyword, page, json.dumps(item, ensure_ascii=False)
+            yield partition.keyword, page, as_json(item)
 
 
 class PagedSearchDataSource(DataSource):

@@ -50,6 +50,22 @@ def test_paging_follows_the_page_count_and_stops_at_failures(spark, tmp_root):
     assert json.loads(found[3].item_json) == item(1)
 
 
+def test_no_response_stops_the_job(spark, sf001, tmp_root):
+    # Made-up responses: names with half an emoji and a whole one, an item nested deeply, and bodies nested more deeply still.
+    nested: list = []
+    for _ in range(1500):
+        nested = [nested]
+    deep = [(c, DAY, "python", 0, 200, text * 100_000) for c, text in ((2, "["), (3, '{"items":'))]
+    write_tables(spark, tmp_root, [answer(0, [item(1, "a\ud83d"), item(2, "b\U0001f600"), item(3, "c", more=nested)], 0), *deep,
+                                   (4, DAY, "python", 0, 200, None)], sf001)
+    found = searches.searched_items(spark, tmp_root).orderBy("item_index").collect()
+    assert [(r.crawl_id, r.name) for r in found] == [(1, "a\ufffd"), (1, "b\U0001f600"), (1, "c")]
+    assert json.loads(found[0].item_json) == item(1, "a\ufffd")
+    mart = searches.daily_search_to_marts(spark, tmp_root, output_root=f"{tmp_root}/out")
+    assert {r.vacancy_name for r in mart.collect()} >= {"a\ufffd", "b\U0001f600"}
+    assert searches.employer_real_openings(spark, tmp_root).count() == 1
+
+
 def test_daily_job_replaces_one_date(spark, sf001, tmp_root):
     out = f"{tmp_root}/out"
     earlier = answer(0, [item(5, "Other")], 0, day=dt.date(2026, 9, 1), crawl_id=2)

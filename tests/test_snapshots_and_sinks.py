@@ -116,6 +116,17 @@ def test_jdbc_publish_replaces_table(spark, tmp_root):
         ("c", "r", 3.0)]
 
 
+def test_table_is_read_back_over_several_connections(spark, tmp_root):
+    url, props = f"jdbc:derby:{tmp_root}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(f"t{i}", "r", i * 1000.5 if i else None) for i in range(50)]
+    for held in (rows, rows[:1], rows[:2], []):
+        publish_table(spark.createDataFrame(held, AVERAGE_SALARY_SCHEMA), url, "mart", props)
+        table = read_table(spark, url, "mart", props, split_by="average_salary", connections=4)
+        assert sorted(tuple(r) for r in table.collect()) == sorted(held)
+        if held == rows:
+            assert max(len(part) for part in table.rdd.glom().collect()) < 20
+
+
 def test_conform_mart_requires_columns(spark):
     with pytest.raises(ValueError):
         conform_mart(spark.createDataFrame([("a", 1.0)], "vacancy_name string, average_salary double"),
