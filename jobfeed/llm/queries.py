@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from jobfeed.llm.bpe import encode_documents
 from jobfeed.llm.fertility import judge
+from jobfeed.llm.fill_in_middle import fill_in_middle, restored
 from jobfeed.llm.interpolation import score_texts
 from jobfeed.llm.language import identify
 from jobfeed.llm.line_dedup import drop_repeated_lines
 from jobfeed.llm.passages import drop_repeated_passages
+from jobfeed.llm.secrets import KINDS, find_secrets
 from jobfeed.llm.simhash import near_duplicates
 from jobfeed.llm.winnowing import mark_contamination
 from jobfeed.sources.tables import read_table
@@ -90,3 +92,26 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = encode_documents(spark, texts(spark, data_dir), file, passing=["doc_id"])
     return encoded.select("doc_id", "n_tokens", digest("ids").alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    made = fill_in_middle(texts(spark, data_dir))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       digest("text").alias("output_sha256"),
+                       F.sha2(restored(F.col("text"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans as text."""
+    found = find_secrets(texts(spark, data_dir), passing=["doc_id"])
+    by_pattern = F.filter("secrets", lambda s: s.kind.isin(*KINDS[:3]))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
