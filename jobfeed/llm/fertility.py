@@ -95,7 +95,7 @@ def bands(passed: DataFrame, groups: list[str], fence: float) -> DataFrame:
 
 def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str = "lang", doc_id: str = "doc_id",
           text: str = "text", min_words: int = 50, max_repeat_percent: int = 50, fence: float = 3.0,
-          least_documents: int = 100) -> DataFrame:
+          even_documents: int = 100) -> DataFrame:
     """``doc_id``, all measures, ``base_failed`` and ``kept`` for every document.
 
     A text fails the base rules when it has fewer than ``min_words`` words or
@@ -104,8 +104,9 @@ def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str =
     language or script; null is one of its own) and length, by powers of two,
     as measures settle when texts get longer.  Bands reach ``fence``
     interquartile ranges, and at least ``LEAST_ROOM``, beyond the quartiles of
-    the distinct texts that pass; a
-    length with fewer than ``least_documents`` of them uses its group's bands.
+    the distinct texts that pass.  A length's own bands and its group's are
+    averaged; both have the same weight when the length has ``even_documents``
+    distinct texts, and its own has more the more there are.
     """
     measured = measure(docs.select(F.col(doc_id), F.col(group).alias("__group"), text, F.xxhash64(text).alias("__code")),
                        vocabulary, text, [doc_id, "__group", "__code"])
@@ -115,12 +116,14 @@ def judge(spark: SparkSession, docs: DataFrame, vocabulary: bytes, group: str =
         "__length": F.floor(F.log2(F.greatest("n_words", F.lit(1))))}).checkpoint()
     passed = found.where(~F.col("base_failed")).select("__group", "__length", "__code", *MEASURES).distinct()
     of_group = bands(passed, ["__group"], fence).select(F.col("__group").alias("g1"), F.col("band").alias("group_band"))
-    of_length = bands(passed, ["__group", "__length"], fence).where(F.col("documents") >= least_documents).select(
-        F.col("__group").alias("g2"), F.col("__length").alias("l2"), F.col("band").alias("length_band"))
+    of_length = bands(passed, ["__group", "__length"], fence).select(
+        F.col("__group").alias("g2"), F.col("__length").alias("l2"), F.col("band").alias("length_band"),
+        (F.col("documents") / (F.col("documents") + even_documents)).alias("own_weight"))
     judged = (found.join(of_group, F.col("__group").eqNullSafe(F.col("g1")), "left")
               .join(of_length, F.col("__group").eqNullSafe(F.col("g2")) & (F.col("__length") == F.col("l2")), "left"))
     within = ~F.col("base_failed")
     for m in MEASURES:
-        band = F.coalesce("length_band", "group_band")[m]
-        within &= F.coalesce(F.col(m).between(band["low"], band["high"]), F.lit(True))
-    return judged.withColumn("kept", within).drop("__group", "__length", "__code", "g1", "g2", "l2", "group_band", "length_band")
+        low, high = (F.col("own_weight") * F.col("length_band")[m][end] + (1 - F.col("own_weight")) * F.col("group_band")[m][end]
+                     for end in ("low", "high"))
+        within &= F.coalesce(F.col(m).between(low, high), F.lit(True))
+    return judged.withColumn("kept", within).drop("__group", "__length", "__code", "g1", "g2", "l2", "group_band", "length_band", "own_weight")

@@ -6,6 +6,10 @@ import hashlib
 import math
 import os
 import random
+import re
+import shutil
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from jobfeed.llm import blocks, fertility, language, queries
+from jobfeed.llm import blocks, fertility, language, licence_lookup, queries
 from jobfeed.llm.bpe import WordBpe, encode_documents
 from jobfeed.llm.fixity import archive_index, audit
 from jobfeed.llm.interpolation import score_texts
@@ -215,6 +219,36 @@ def test_clean_texts_are_kept_beside_many_copies_and_with_a_rare_character(spark
     assert [r.doc_id for r in judged if r.byte_share > 0] == [500]
 
 
+def test_verdicts_do_not_flip_when_a_length_gains_a_document(spark):
+    # Texts of 16 to 31 words are of another kind than the longer ones.
+    rng = random.Random(5)
+    short = [" ".join(rng.choice(["zq", "xj", "kv"]) + str(rng.randint(0, 9)) for _ in range(rng.randint(18, 30))) for _ in range(101)]
+    rows = [(i, t, "xx") for i, t in enumerate(short)] + [(1000 + i, sentence(rng, rng.randint(33, 60)), "xx") for i in range(300)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        vocabulary = f.read()
+    verdicts = []
+    for n in (99, 100, 101):
+        docs = spark.createDataFrame([r for r in rows if not n <= r[0] < 1000], "doc_id long, text string, lang string")
+        verdicts.append({r.doc_id: r.kept for r in fertility.judge(spark, docs, vocabulary, min_words=10).collect()})
+    assert all(verdicts[0][i] == later[i] for later in verdicts[1:] for i in verdicts[0])
+
+
+def test_quality_counts_match_a_plain_count(spark, docs, texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        judged = fertility.judge(spark, docs, f.read())
+    expected = []
+    for i, t in texts:
+        words = re.findall("[^\x20\x09-\x0D]+", t or "")
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {a + k for a, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        lines = [line for line in (t or "").split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        expected.append((i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)),
+                         len(repeated), failed))
+    got = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert by_id(got.collect()) == by_id(expected)
+
+
 def test_licences_are_found_whatever_their_layout(spark):
     known = known_licences(spark)
     text = {r.licence: r.text for r in known.collect()}
@@ -224,6 +258,34 @@ def test_licences_are_found_whatever_their_layout(spark):
     assert {r.doc_id: r.licence for r in got.collect()} == {1: "MIT", 2: "ISC", 3: None, 4: None, 5: None, 6: None}
 
 
+def test_licences_are_known_with_holders_titles_and_appendices_filled_in(spark):
+    known = known_licences(spark)
+    text = {r.licence: r.text for r in known.collect()}
+    apache, bsd, mit = text["Apache-2.0"], text["BSD-3-Clause"], text["MIT"]
+    terms = apache[:apache.index("END OF TERMS AND CONDITIONS") + 27]
+    named = (bsd.replace("the University nor", "Some Firm, Inc. nor").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+             .replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))
+    rows = {"filled in": (apache.replace("[yyyy] [name of copyright owner]", "2020 Some Owner"), "Apache-2.0"),
+            "terms alone": (terms, "Apache-2.0"), "more than the terms": (terms + "\nAnd more.", None),
+            "authors": ("Copyright The Foo Authors\n\n" + mit, "MIT"), "title": ("The MIT License (MIT)\n\nCopyright 2001, X\n" + mit, "MIT"),
+            "holder": ("BSD 3-Clause License\n\nCopyright (c) 2011, Some Firm\nAll rights reserved.\n\n" + named, "BSD-3-Clause"),
+            "one line": (" ".join(named.split()), "BSD-3-Clause"), "long": (mit * 3_000, None), "two": (mit + apache, None)}
+    docs = spark.createDataFrame([(name, t, "old", "old") for name, (t, _) in rows.items()] * 2,
+                                 "name string, text string, canonical_sha256 string, Licence string")
+    got = find_licences(docs, known).collect()
+    assert len(got) == 2 * len(rows) and {r.name: r.licence for r in got} == {name: licence for name, (_, licence) in rows.items()}
+    assert find_licences(known.withColumnRenamed("licence", "name"), known).where("name <> licence").count() == 0
+
+
+def test_licence_texts_are_read_from_a_zip_too(tmp_path):
+    package = os.path.dirname(os.path.dirname(licence_lookup.__file__))
+    archive = shutil.make_archive(str(tmp_path / "library"), "zip", os.path.dirname(package), os.path.basename(package))
+    code = ("from jobfeed.llm import licence_lookup as l; assert '.zip' in l.__file__; "
+            "print(len(list((l.files(l.__package__) / 'licences').iterdir())))")
+    found = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": archive}, cwd=tmp_path, capture_output=True, text=True)
+    assert found.stdout.strip() == str(len(os.listdir(os.path.join(package, "llm", "licences")))), found.stderr
+
+
 def test_whole_texts_of_common_licences_are_known(spark):
     known = known_licences(spark)
     names = {"Apache-2.0", "Artistic-1.0-Perl", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
