@@ -179,6 +179,10 @@ TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Enough for some GB of rows; give larger tables more when they are first written.
+BUCKETS = 16
+
+
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("vacancy_id"), F.lit(buckets)).cast("int").alias("bucket")
 
@@ -190,7 +194,7 @@ def counted_rows(records: DataFrame, buckets: int) -> DataFrame:
     return flat.groupBy(_bucket(buckets), *flat.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
-def add_landed_rows(records: DataFrame, root: str, table: str, buckets: int = 64) -> DataFrame:
+def add_landed_rows(records: DataFrame, root: str, table: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge landed rows into those stored under ``root`` and return the stored ``table`` ("current" or "versions").
 
     The rows of a run date may come in any number of batches and may come
@@ -222,7 +226,7 @@ def _store(rows: DataFrame, root: str, table: str, buckets: int, emptied: Sequen
     replace_partitions(rows, "bucket", f"{root}/rows", emptied)
 
 
-def erase_landed_rows(spark: SparkSession, root: str, table: str, unwanted: F.Column, buckets: int = 64) -> None:
+def erase_landed_rows(spark: SparkSession, root: str, table: str, unwanted: F.Column, buckets: int = BUCKETS) -> None:
     """Delete the stored rows that meet a condition on their flattened fields, and what the ``table`` has of them.
 
     Buckets with such rows are replaced in place, so that no older copy stays.

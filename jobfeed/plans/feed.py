@@ -75,18 +75,25 @@ FROM (SELECT unnest(list_distinct(professional_roles)) AS r FROM items) GROUP BY
 HIGHLIGHT_TAGS = ["<highlighttext>", "</highlighttext>"]
 
 
-def snippet_term_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The ``top`` terms of requirement snippets by number of distinct items using them.
+def snippet_terms() -> F.Column:
+    """The different terms of an item's requirement snippet.
 
     Terms are maximal runs of Unicode letters and digits after removing the
-    highlight markup and lower-casing.  Ranking is a distributed top-k.
+    highlight markup and lower-casing.
     """
     text = F.col("snippet.requirement")
     for tag in HIGHLIGHT_TAGS:
         text = F.replace(text, F.lit(tag), F.lit(""))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0))
+
+
+def snippet_term_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+    """The ``top`` terms of requirement snippets by number of distinct items using them.
+
+    Ranking is a distributed top-k.
+    """
     counts = (distinct_items(spark, data_dir).where(F.col("snippet.requirement").isNotNull())
-              .select(F.explode(terms).alias("term"))
+              .select(F.explode(snippet_terms()).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("items")))
     order = [F.col("items").desc(), F.col("term").asc()]
     return (counts.orderBy(*order).limit(top)

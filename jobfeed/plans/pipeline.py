@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobfeed.functions.calendar import utc_date
 from jobfeed.operators.daily import clean_by_run_date, daily_marts
 from jobfeed.operators.marts import conform_mart, mart_average_salary
+from jobfeed.operators.state import erase_landed_rows
 from jobfeed.plans.common import (
     EXPERIENCE_SQL, MART_KEYS_SQL, MIDPOINT_SQL, PUBLISHED_UTC_SQL, RATE_TABLE_CTE, VACANCY_ID_SQL,
     clean_rows, rate_table,
@@ -21,9 +22,9 @@ from jobfeed.plans.common import (
 from jobfeed.plans.core import MART_AVERAGE_SALARY_SQL
 from jobfeed.plans.crawl import PAGED_SEARCH_KEPT_ITEMS_SQL, kept_items
 from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_COLUMNS, ITEM_COLUMNS, MART_INPUT_SCHEMA
-from jobfeed.session import local_path, scratch_path
+from jobfeed.session import ensure_checkpoint_dir, local_path, scratch_path
 from jobfeed.sinks.csv import WRITE_OPTIONS, read_csv_by_position
-from jobfeed.sinks.jdbc import publish_table, read_table
+from jobfeed.sinks.jdbc import apply_changes, publish_table, read_table
 from jobfeed.sinks.partitioned import replace_partitions
 from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import DATED_FILE, extract_items, file_date, parse_lines, scan_status
@@ -95,6 +96,13 @@ def run_dates_of(snapshots: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in snapshots.select("run_date").distinct().collect())
 
 
+def require_rates(rates: DataFrame, dates: list[dt.date]) -> None:
+    """Fail if some date has no stored rates on or before it."""
+    first_rate = rates.agg(F.min("rate_date")).first()[0]
+    if first_rate is None or first_rate > min(dates):
+        raise ValueError(f"no exchange rates stored on or before {min(dates)}")
+
+
 def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFrame,
                       dates: list[dt.date], output_root: str, tz: str = "UTC") -> None:
     """Cleanse the snapshots of ``dates`` and publish the clean table and marts.
@@ -108,9 +116,7 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
     """
     if not dates:
         return
-    first_rate = rates.agg(F.min("rate_date")).first()[0]
-    if first_rate is None or first_rate > min(dates):
-        raise ValueError(f"no exchange rates stored on or before {min(dates)}")
+    require_rates(rates, dates)
     selected = snapshots.where(F.col("run_date").isin(dates))
     clean = clean_by_run_date(selected, rates, max(dates), tz).persist()
     try:
@@ -149,6 +155,7 @@ def run_over(spark: SparkSession, kept: DataFrame, rates: DataFrame, output_root
     dates = run_dates_of(kept)
     if not dates:
         return spark.createDataFrame([], PUBLISHED_GROUPS)
+    require_rates(rates, dates)
     extract_and_land(kept, f"{root}/snapshots")
     process_run_dates(spark, read_snapshots(spark, f"{root}/snapshots"), rates, dates, root, tz)
     return published_groups(spark, root).where(F.col("run_date").isin(dates))
@@ -183,6 +190,45 @@ def redo_late_run_dates(spark: SparkSession, data_dir: str, output_root: str, tz
                     F.coalesce("after", F.lit(0)).alias("clean_after")))
 
 
+def erase_employer(spark: SparkSession, rates: DataFrame, employer_id: str, output_root: str,
+                   tables: dict[str, str]) -> DataFrame:
+    """Delete one employer's items from what the daily run and the stored vacancy tables hold.
+
+    ``output_root`` is where the daily run publishes; ``tables`` gives the root
+    of each stored vacancy table by its name ("current", "versions").  Clean
+    table, marts and snapshot of every date concerned are replaced in place, so
+    no older copy stays there; other dates are left alone.  Snapshots come
+    last, so a job that stopped half-way finds its dates again.  Spark's own
+    checkpoints of earlier runs go with ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    Returns per date what was removed; a second run finds nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    root = output_root.rstrip("/")
+    own = F.coalesce(F.col("employer.id") == employer_id, F.lit(False))
+    snapshots = read_snapshots(spark, f"{root}/snapshots")
+    removed = snapshots.where(own).groupBy("run_date").agg(F.count(F.lit(1)).alias("removed_rows"))
+    removed = spark.createDataFrame(removed.collect(), "run_date date, removed_rows bigint")  # one row per run date
+    dates = run_dates_of(removed)
+    for name, table_root in tables.items():
+        erase_landed_rows(spark, table_root, name, F.col("employer_id") == employer_id)
+    if not dates:
+        none = F.lit(0).cast("long")
+        return removed.select("run_date", "removed_rows", none.alias("clean_before"), none.alias("clean_after"), none.alias("groups_removed"))
+    counts = published_groups(spark, root).where(F.col("run_date").isin(dates)).drop("average_salary")
+    before = counts.withColumnRenamed("demand_count", "before").checkpoint()
+    kept = snapshots.where(F.col("run_date").isin(dates) & ~own).checkpoint()
+    process_run_dates(spark, kept, rates, dates, root)
+    replace_partitions(kept, "run_date", f"{root}/snapshots", sorted(set(dates) - set(run_dates_of(kept))), "json", {"ignoreNullFields": "true"})
+    after = published_groups(spark, root).where(F.col("run_date").isin(dates)).select(
+        "run_date", "vacancy_name", "region_name", F.col("demand_count").alias("after"))
+    groups = (before.withColumn("after", F.lit(0)).unionByName(after.withColumn("before", F.lit(0)))
+              .groupBy("run_date", "vacancy_name", "region_name").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    changed = groups.groupBy("run_date").agg(F.sum("before").alias("clean_before"), F.sum("after").alias("clean_after"),
+                                             F.count(F.when(F.col("after") == 0, 1)).alias("groups_removed"))
+    return removed.join(changed, "run_date", "left").select(
+        "run_date", "removed_rows", *(F.coalesce(c, F.lit(0)).alias(c) for c in changed.columns[1:]))
+
+
 def published_groups(spark: SparkSession, root: str) -> DataFrame:
     """The salary-and-demand mart as published under ``root``."""
     return (spark.read.schema(PUBLISHED_GROUPS).parquet(f"{root.rstrip('/')}/marts/salary_demand")
@@ -272,6 +318,55 @@ def publish_salary_mart_jdbc(spark: SparkSession, data_dir: str, url: str | None
     return read_table(spark, url, table, properties or {}, split_by="average_salary")
 
 
+_GROUP = ["vacancy_name", "region_name"]
+
+
+def _salary_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, action, old_salary, new_salary`` of the groups that differ between two marts."""
+    none = F.lit(None).cast("double")
+    both = (before.select(*keys, F.col("average_salary").alias("old_salary"), none.alias("new_salary"))
+            .unionByName(after.select(*keys, none.alias("old_salary"), F.col("average_salary").alias("new_salary")))
+            .groupBy(*keys).agg(F.max("old_salary").alias("old_salary"), F.max("new_salary").alias("new_salary")))
+    old, new = F.col("old_salary"), F.col("new_salary")
+    action = (F.when(old.isNull(), "insert").when(new.isNull(), "delete")
+              .when(F.abs(new - old) > 1e-9 * F.greatest(F.abs(old), F.abs(new)), "update"))
+    return both.withColumn("action", action).where(F.col("action").isNotNull()).select(*keys, "action", "old_salary", "new_salary")
+
+
+def bring_in_salary_mart(spark: SparkSession, mart: DataFrame, url: str, properties: dict[str, str],
+                         table: str = "average_salary_by_city_profession") -> int:
+    """Turn a published salary table into ``mart`` by writing only the groups that changed; returns how many did.
+
+    The changes are applied completely or not at all, so a job that stopped
+    half-way can simply run again.
+    """
+    published = read_table(spark, url, table, properties, split_by="average_salary")
+    changes = _salary_changes(published, mart, _GROUP).select(*_GROUP, F.col("new_salary").alias("average_salary")).checkpoint()
+    changed = changes.count()
+    if changed:
+        apply_changes(changes, _GROUP, url, table, properties)
+    return changed
+
+
+def sync_salary_mart(spark: SparkSession, data_dir: str, output_root: str | None = None, url: str | None = None,
+                     properties: dict[str, str] | None = None, table: str = "average_salary_by_city_profession") -> DataFrame:
+    """What changes in the published salary table from each run date to the next, starting from an empty table.
+
+    Runs the daily job first.  With a database ``url`` the ``table`` is created
+    and brought through all run dates, each in one transaction.
+    """
+    ensure_checkpoint_dir(spark)
+    marts = daily_vacancy_run(spark, data_dir, output_root).select("run_date", *_GROUP, "average_salary")
+    dates = run_dates_of(marts)
+    if url:
+        publish_table(conform_mart(marts.limit(0), AVERAGE_SALARY_SCHEMA), url, table, properties or {})
+        for day in dates:
+            bring_in_salary_mart(spark, marts.where(F.col("run_date") == F.lit(day)).drop("run_date"), url, properties or {}, table)
+    following = spark.createDataFrame(list(zip(dates, dates[1:])), "run_date date, next date")  # one row per run date
+    before = marts.join(F.broadcast(following), "run_date").drop("run_date").withColumnRenamed("next", "run_date")
+    return _salary_changes(before, marts, ["run_date", *_GROUP])
+
+
 def publish_mart_from_csv(spark: SparkSession, clean_csv_path: str, url: str, properties: dict[str, str],
                           table: str = "average_salary_by_city_profession") -> DataFrame:
     """The mart job over a dated clean CSV: read by position, average, bind, publish.
@@ -369,3 +464,15 @@ FROM (SELECT DISTINCT run_date FROM ({DAILY_EXTRACT_AND_LAND_SQL})) LEFT JOIN ({
 GROUP BY run_date"""
 
 PUBLISH_SALARY_MART_JDBC_SQL = MART_AVERAGE_SALARY_SQL
+
+SYNC_SALARY_MART_SQL = f"""
+WITH m AS MATERIALIZED ({DAILY_VACANCY_RUN_SQL}),
+d AS (SELECT run_date, lead(run_date) OVER (ORDER BY run_date) AS next FROM (SELECT DISTINCT run_date FROM m)),
+b AS (SELECT d.next AS run_date, vacancy_name, region_name, average_salary FROM m JOIN d USING (run_date) WHERE d.next IS NOT NULL),
+c AS (SELECT coalesce(b.run_date, m.run_date) AS run_date, coalesce(b.vacancy_name, m.vacancy_name) AS vacancy_name,
+             coalesce(b.region_name, m.region_name) AS region_name, b.average_salary AS old_salary, m.average_salary AS new_salary
+      FROM b FULL JOIN m ON b.run_date = m.run_date AND b.vacancy_name IS NOT DISTINCT FROM m.vacancy_name
+                         AND b.region_name IS NOT DISTINCT FROM m.region_name)
+SELECT run_date, vacancy_name, region_name,
+       CASE WHEN old_salary IS NULL THEN 'insert' WHEN new_salary IS NULL THEN 'delete' ELSE 'update' END AS action, old_salary, new_salary
+FROM c WHERE old_salary IS NULL OR new_salary IS NULL OR abs(new_salary - old_salary) > 1e-9 * greatest(abs(old_salary), abs(new_salary))"""

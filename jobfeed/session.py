@@ -26,6 +26,8 @@ DEFAULT_CONF = {
     "spark.ui.retainedStages": "100",
     "spark.ui.retainedTasks": "10000",
     "spark.sql.ui.retainedExecutions": "50",
+    # Checkpoints go once nothing refers to them, so that no data stays behind in scratch storage.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps one digest per distinct item for good;
     # RocksDB holds that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

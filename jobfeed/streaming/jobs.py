@@ -11,16 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobfeed.functions.calendar import iso_weekday
 from jobfeed.operators.cleanse import project_clean, salary_in_roubles
 from jobfeed.operators.dedup import conform_items, item_digest
 from jobfeed.operators.state import StateTable
-from jobfeed.plans.common import DEFAULT_RATE_DATE, rates_at
+from jobfeed.plans.common import DEFAULT_RATE_DATE, rate_table, rates_at
+from jobfeed.plans.pipeline import PUBLISHED_GROUPS, run_dates_of, run_over
 from jobfeed.schemas import CLEAN_COLUMNS
-from jobfeed.session import scratch_path
+from jobfeed.session import ensure_checkpoint_dir, scratch_path
+from jobfeed.sinks.partitioned import read_partitions
 from jobfeed.sinks.versioned import VersionedTable
-from jobfeed.sources.tables import VACANCY_RECORDS, table_path
+from jobfeed.sources.search_api import recorded_search, search_items
+from jobfeed.sources.tables import SEARCH_RESPONSES, VACANCY_RECORDS, table_path
 
 
 def clean_stream(records: DataFrame, rates: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -44,13 +48,13 @@ def landing_counts(records: DataFrame) -> DataFrame:
                  F.count(F.when(fetched_day > F.col("run_date"), 1)).alias("late_rows")))
 
 
-def read_record_stream(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:
-    """Landed rows of ``data_dir`` as a stream of Parquet files.
+def read_record_stream(spark: SparkSession, data_dir: str, max_files: int = 1000, table: str = VACANCY_RECORDS) -> DataFrame:
+    """Landed rows of ``data_dir``, or of another of its tables, as a stream of Parquet files.
 
     A table stored as a directory streams its part files as they arrive; a
     table stored as one file streams that file from its folder.
     """
-    path = table_path(data_dir, VACANCY_RECORDS)
+    path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
@@ -149,6 +153,46 @@ def stream_current_state_upsert(spark: SparkSession, data_dir: str, out_root: st
     return table.read()
 
 
+def add_search_pages(pages: DataFrame, rates: DataFrame, root: str) -> None:
+    """Store search responses under ``root`` and bring the outputs of their run dates up to date.
+
+    Pages are added to those stored for a run date, whatever their order.  A
+    page that comes again counts once, so a repeated batch changes nothing.
+    Outputs of other run dates stay as they are.
+    """
+    spark = pages.sparkSession
+    columns = ["crawl_id", "run_date", "keyword", "page", "status", "body"]
+    new = pages.select(columns).persist()
+    try:
+        dates = run_dates_of(new)
+        if not dates:
+            return
+        new.write.mode("append").partitionBy("run_date").parquet(f"{root}/pages")
+        stored = (spark.read.schema(new.schema).parquet(f"{root}/pages").where(F.col("run_date").isin(dates))
+                  .dropDuplicates(["crawl_id", "keyword", "page"]))
+        found = recorded_search(stored).select("run_date", "keyword", "page", "item_json")
+        run_over(spark, search_items(found, "run_date").checkpoint(), rates, root)
+    finally:
+        new.unpersist()
+
+
+def run_search_stream(spark: SparkSession, pages: DataFrame, rates: DataFrame, out_root: str) -> DataFrame:
+    """Feed a stream of search responses to the daily outputs until it is caught up; returns the salary-and-demand mart."""
+    root = out_root.rstrip("/")
+    ensure_checkpoint_dir(spark)
+    query = (pages.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+             .foreachBatch(lambda batch, _: add_search_pages(batch, rates, root)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    mart = read_partitions(spark, f"{root}/marts/salary_demand", T.StructType.fromDDL(PUBLISHED_GROUPS))
+    return mart.select(*(c.split(" ")[0] for c in PUBLISHED_GROUPS.split(", ")))
+
+
+def stream_search_to_marts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep snapshots, clean tables and marts current while search pages arrive, in any batches; here run until caught up."""
+    return run_search_stream(spark, read_record_stream(spark, data_dir, table=SEARCH_RESPONSES), rate_table(spark, data_dir).cache(),
+                             out_root or scratch_path(spark, "stream_search"))
+
+
 # DuckDB reference SQL: the streamed results equal these one-pass results.
 STREAM_LANDING_COUNTS_SQL = """
 SELECT run_date, keyword, count(*) AS rows,

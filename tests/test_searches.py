@@ -9,9 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from jobfeed.plans import crawl, pipeline, searches
+from jobfeed.plans import crawl, history, pipeline, searches
 from jobfeed.plans.common import rate_table
 from jobfeed.schemas import RECORD_SCHEMA
+from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA
+from jobfeed.streaming import jobs
 
 from conftest import duckdb_rows, rows_of
 
@@ -98,3 +100,61 @@ def test_late_rows_reach_the_outputs(spark, data_root, tmp_root, folder):
     redone = pipeline.redo_late_run_dates(spark, data, tmp_root)
     assert rows_of(redone) == duckdb_rows(pipeline.REDO_LATE_RUN_DATES_SQL, data)[1]
     assert rows_of(pipeline.published_groups(spark, tmp_root)) == duckdb_rows(pipeline.DAILY_VACANCY_RUN_SQL, data)[1]
+
+
+def test_pages_in_any_batches_give_the_outputs_of_one_run(spark, data_root, tmp_root):
+    data = os.path.join(data_root, "sf0.001")
+    pages, rates = spark.read.parquet(f"{data}/search_responses.parquet"), rate_table(spark, data).cache()
+    outputs = lambda root: [rows_of(spark.read.option("header", True).csv(f"{root}/clean")), rows_of(pipeline.published_groups(spark, root)),
+                            rows_of(spark.read.parquet(f"{root}/marts/weekday_activity"))]
+    once = f"{tmp_root}/once"
+    for day in sorted(r[0] for r in pages.select("run_date").distinct().collect()):
+        searches.daily_search_to_marts(spark, data, str(day), once)
+    expected = outputs(once)
+    part = F.pmod(F.hash("keyword", "page"), F.lit(3))
+    for i in (2, 0, 2, 1):  # a batch comes again
+        pages.where(part == i).coalesce(1).write.mode("append").parquet(f"{tmp_root}/pages")
+    for _ in range(2):  # a restart finds nothing new
+        source = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_root}/pages")
+        mart = jobs.run_search_stream(spark, source, rates, f"{tmp_root}/streamed")
+        assert rows_of(mart) == expected[1] and outputs(f"{tmp_root}/streamed") == expected
+
+
+def test_late_first_page_brings_in_the_pages_behind_it(spark, sf001, tmp_root):
+    rates, out = rate_table(spark, sf001).cache(), f"{tmp_root}/out"
+    other = dt.date(2026, 9, 3)
+    frame = lambda *answers: spark.createDataFrame(list(answers), RESPONSES)
+    jobs.add_search_pages(frame(answer(1, [item(2, "Second")], 1), answer(0, [item(7, "Other")], 0, day=other, crawl_id=2)), rates, out)
+    assert [r.vacancy_name for r in pipeline.published_groups(spark, out).collect()] == ["Other"]
+    files = {f for d, _, names in os.walk(f"{out}/marts") for f in names if "2026-09-03" in d}
+    jobs.add_search_pages(frame(answer(0, [item(1, "First")], 1)), rates, out)
+    assert {r.vacancy_name for r in pipeline.published_groups(spark, out).collect()} == {"Other", "First", "Second"}
+    assert files == {f for d, _, names in os.walk(f"{out}/marts") for f in names if "2026-09-03" in d}
+
+
+def test_erased_employer_leaves_every_output(spark, data_root, tmp_root):
+    data, without = os.path.join(data_root, "sf0.001"), f"{tmp_root}/without"
+    records = spark.read.parquet(f"{data}/vacancy_records.parquet").where("run_date < DATE'2026-09-08'")
+    # The employer of most rows, and every row of one run date, so that the date has nothing left.
+    gone = records.where("employer.id IS NOT NULL").groupBy("employer.id").count().orderBy(F.desc("count")).first()[0]
+    day = records.agg(F.min("run_date")).first()[0]
+    records = records.withColumn("employer", F.when(F.col("run_date") == day, F.struct(
+        F.lit(gone).alias("id"), F.lit("E").alias("name"), F.lit(True).alias("trusted"))).otherwise(F.col("employer")))
+    for folder, kept in ((f"{tmp_root}/with", records), (without, records.where(~F.col("employer.id").eqNullSafe(gone)))):
+        kept.write.parquet(f"{folder}/vacancy_records.parquet")
+        for table in ("search_requests", "rate_documents"):
+            os.symlink(f"{data}/{table}.parquet", f"{folder}/{table}.parquet")
+        pipeline.daily_vacancy_run(spark, folder, f"{folder}/out")
+        for name, job in (("current", history.vacancy_current_state_upsert), ("versions", history.vacancy_version_history)):
+            job(spark, folder, f"{folder}/{name}")
+    tables = {name: f"{tmp_root}/with/{name}" for name in ("current", "versions")}
+    stored = lambda folder: [
+        rows_of(spark.read.schema(SNAPSHOT_SCHEMA).json(f"{folder}/out/snapshots")), rows_of(spark.read.option("header", True).csv(f"{folder}/out/clean")),
+        rows_of(pipeline.published_groups(spark, f"{folder}/out")), rows_of(spark.read.parquet(f"{folder}/out/marts/weekday_activity")),
+        *(rows_of(spark.read.parquet(f"{folder}/{name}/{part}")) for name in tables for part in (name, "rows"))]
+    before = {r.run_date: r.n for r in pipeline.published_groups(spark, f"{tmp_root}/with/out").groupBy("run_date").agg(F.sum("demand_count").alias("n")).collect()}
+    erase = lambda: pipeline.erase_employer(spark, rate_table(spark, data), gone, f"{tmp_root}/with/out", tables).collect()
+    removed = erase()
+    assert stored(f"{tmp_root}/with") == stored(without)
+    assert all(r.clean_before == before.get(r.run_date, 0) and r.clean_before - r.clean_after <= r.removed_rows for r in removed)
+    assert [r.clean_after for r in removed if r.run_date == day] == [0] and erase() == []

@@ -13,7 +13,7 @@ from jobfeed.operators.marts import conform_mart
 from jobfeed.plans import pipeline
 from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_SCHEMA, MART_INPUT_SCHEMA
 from jobfeed.sinks.csv import read_csv_by_position, write_dated_csv
-from jobfeed.sinks.jdbc import publish_table, read_table
+from jobfeed.sinks.jdbc import apply_changes, publish_table, read_table
 from jobfeed.sinks.snapshots import land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import extract_items, scan_status
 
@@ -127,6 +127,26 @@ def test_table_is_read_back_over_several_connections(spark, tmp_root):
             assert max(len(part) for part in table.rdd.glom().collect()) < 20
 
 
+def test_published_table_is_brought_to_the_next_mart_by_its_changes(spark, tmp_root):
+    url, props = f"jdbc:derby:{tmp_root}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    marts = [[("a", "r", 1.0), (None, "r", 2.0), (None, None, 3.0), ("It's", "r", 4.0)], [("a", "r", 1.0), (None, "r", 5.0), ("b", None, 6.0)], []]
+    publish_table(spark.createDataFrame([], AVERAGE_SALARY_SCHEMA), url, "mart", props)
+    for rows, changed in zip(marts, (4, 4, 3)):
+        mart = spark.createDataFrame(rows, AVERAGE_SALARY_SCHEMA)
+        assert pipeline.bring_in_salary_mart(spark, mart, url, props, "mart") == changed
+        assert sorted(map(repr, map(tuple, read_table(spark, url, "mart", props).collect()))) == sorted(map(repr, rows))
+        assert pipeline.bring_in_salary_mart(spark, mart, url, props, "mart") == 0
+
+
+def test_failed_changes_leave_the_table_as_it_was(spark, tmp_root):
+    url, props = f"jdbc:derby:{tmp_root}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    publish_table(spark.createDataFrame([("a", "r", 1.0)], AVERAGE_SALARY_SCHEMA), url, "mart", props)
+    extra = spark.createDataFrame([("a", "r", 2.0, 1)], "vacancy_name string, region_name string, average_salary double, unknown int")
+    with pytest.raises(Exception):  # deleting succeeds, inserting the unknown column fails
+        apply_changes(extra, ["vacancy_name", "region_name"], url, "mart", props)
+    assert [tuple(r) for r in read_table(spark, url, "mart", props).collect()] == [("a", "r", 1.0)]
+
+
 def test_conform_mart_requires_columns(spark):
     with pytest.raises(ValueError):
         conform_mart(spark.createDataFrame([("a", 1.0)], "vacancy_name string, average_salary double"),
