@@ -95,8 +95,9 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     masks = block_masks(distance)
     keys = F.explode(F.array(*(F.struct(F.lit(i).alias("block"), F.col("simhash").bitwiseAND(F.lit(m)).alias("bits"))
                                for i, m in enumerate(masks))))
-    # Fingerprints are few bytes and may have been merged into few partitions; their many keys are made in as many as a shuffle has.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "simhash")
+    # Fingerprints are few bytes and may have been merged into few partitions; their many keys are made in as many as a
+    # shuffle has.  They are dealt out in turn, as Spark leaves out a repartition by a column they are already grouped by.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = (spread.select("simhash", keys.alias("key")).groupBy("key")
               .agg(F.collect_list("simhash").alias("members")).where(F.size("members") > 1).select("members"))
 
