@@ -90,7 +90,7 @@ def run_bins(codes: np.ndarray, at: np.ndarray, depth: int, crowded: dict[int, n
         within = places + n <= depth
         prefix = window_codes(codes, n)[at + np.where(within, places, 0)]
         group = np.where(within & ~crowded[n][slot(prefix, len(crowded[n]))], prefix, group)
-    return ((group >> np.uint64(20)) % np.uint64(bins)).astype(np.int64)
+    return ((group >> np.uint64(20)) % np.uint64(bins)).astype(np.uint16 if bins < 1 << 16 else np.int64)
 
 
 def numbered(text: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -101,11 +101,17 @@ def numbered(text: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return starts, words.indices.to_numpy(), words.dictionary
 
 
-def sorted_suffixes(words: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes from ``at`` ordered by their first ``depth`` words, and whether each shares them with the one before.
+def sorted_suffixes(words: np.ndarray, at: np.ndarray, depth: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes from ``at`` ordered by their first ``depth`` words, and whether each shares them with the one before.
 
-    Equal suffixes keep their order.  As many words as fit are compared at once.
+    ``codes`` are equal where these words are.  A suffix whose code stands
+    alone shares them with no other and is left out.  Equal suffixes keep
+    their order.  As many words as fit are compared at once.
     """
+    by_code = np.argsort(codes)
+    equal = codes[by_code[1:]] == codes[by_code[:-1]]
+    several = np.sort(by_code[np.append(equal, False) | np.append(False, equal)] if len(at) else by_code)
+    at = at[several]
     bits = max(1, int(words.max(initial=0)).bit_length())
     together = min(64 // bits, depth)
     size = max(0, len(words) - together + 1)
@@ -116,7 +122,7 @@ def sorted_suffixes(words: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.n
     order = np.lexsort(columns[::-1])
     shared = np.zeros(len(at), bool)
     shared[1:] = np.logical_and.reduce([c[order[1:]] == c[order[:-1]] for c in columns])
-    return order, shared
+    return several[order], shared
 
 
 def id_ranges(docs: DataFrame, count: int, most: int) -> np.ndarray:
@@ -164,8 +170,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, doc_id: str = "
         starts, words, known = numbered(joined)
         codes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, known.to_pylist())), np.uint64)[words]
         at = inside(ends, min_words)
-        order, shared = sorted_suffixes(words, at, min_words)
-        new = np.sort(order[~shared])
+        order, shared = sorted_suffixes(words, at, min_words, window_codes(codes, min_words)[at])
+        new = np.delete(np.arange(len(at)), order[shared])
         owners = run_bins(codes, at[new], min_words, crowded, bins)
         by_bin = np.argsort(owners, kind="stable")
         parts = np.split(new[by_bin], np.flatnonzero(np.diff(owners[by_bin])) + 1) if len(new) else []
@@ -186,7 +192,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, doc_id: str = "
         """For each block, which of its runs an earlier block, with smaller ids, also sent."""
         _, words, _ = numbered(b"".join(pa.decompress(s[:-8], int.from_bytes(s[-8:]), CODEC, asbytes=True) for s in stretches))
         at = inside(np.cumsum(np.append(0, np.concatenate(lengths).astype(np.int64))), min_words)
-        order, shared = sorted_suffixes(words, at, min_words)
+        order, shared = sorted_suffixes(words, at, min_words, window_codes(words.astype(np.uint64), min_words)[at])
         again = np.zeros(len(at), bool)
         again[order] = shared
         sent = np.cumsum([int(n.sum()) - (min_words - 1) * len(n) for n in lengths])
@@ -195,13 +201,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, doc_id: str = "
 
     def remove(rows, _, before):
         rows, split, ends, joined, starts, at, order, shared, parts, _ = prepared(rows)
-        earlier = np.zeros(len(at), bool)
+        repeated = np.zeros(len(at), bool)
         for part, bits in zip(parts, before):
-            earlier[part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part))
+            repeated[part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part))
         # Equal runs follow each other in ``order``, the first one in the document with the smallest id.
         ids = ids_of(rows)[np.searchsorted(ends, at, side="right") - 1][order]
         first = np.maximum.accumulate(np.where(shared, 0, np.arange(len(order))))
-        repeated = order[earlier[order][first] | (ids[first] < ids)]
+        repeated[order] = repeated[order][first] | (ids[first] < ids)
         gone = covered(at[repeated], min_words, int(ends[-1]))
         spans, kept = [], []
         for words, a, b in zip(split, ends[:-1].tolist(), ends[1:].tolist()):

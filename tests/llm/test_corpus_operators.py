@@ -25,7 +25,7 @@ from jobfeed.llm.interpolation import score_texts
 from jobfeed.llm.language import identify
 from jobfeed.llm.licence_lookup import find_licences, known_licences
 from jobfeed.llm.line_dedup import drop_repeated_lines
-from jobfeed.llm.passages import drop_repeated_passages
+from jobfeed.llm.passages import drop_repeated_passages, sorted_suffixes
 from jobfeed.llm.simhash import near_duplicates, near_links
 from jobfeed.llm.winnowing import mark_contamination
 
@@ -142,6 +142,21 @@ def test_repeated_passages_match_search(spark, docs, texts, monkeypatch):
     assert by_id(got.collect()) == by_id(expected)
 
 
+@pytest.mark.parametrize("codes", ["equal", "clashing"])
+def test_repeats_are_told_by_words_not_by_codes(codes):
+    rng = np.random.default_rng(3)
+    for top in (2, 3, 70_000):
+        words = rng.integers(0, top, 3_000)
+        words[2_000:2_200] = words[100:300]
+        at = np.arange(len(words) - 4)
+        runs = [tuple(words[a:a + 5]) for a in at]
+        given = np.zeros(len(at), np.uint64) if codes == "clashing" else np.array([hash(r) & 0xFFFFFFFF for r in runs], np.uint64)
+        order, shared = sorted_suffixes(words, at, 5, given)
+        seen: set = set()
+        repeats = [a for a, run in enumerate(runs) if run in seen or seen.add(run)]
+        assert np.sort(order[shared]).tolist() == repeats
+
+
 def test_text_scores_are_probabilities_better_than_single_words(spark, texts, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2_000)
     monkeypatch.setattr(blocks, "BIN_BYTES", 3_000)
