@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +27,7 @@ from jobfeed.llm.language import identify
 from jobfeed.llm.licence_lookup import find_licences, known_licences
 from jobfeed.llm.line_dedup import drop_repeated_lines
 from jobfeed.llm.passages import drop_repeated_passages, sorted_suffixes
-from jobfeed.llm.simhash import near_duplicates, near_links
+from jobfeed.llm.simhash import fingerprints, near_duplicates, near_links
 from jobfeed.llm.winnowing import mark_contamination
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, simhash string, n_words string"
@@ -94,6 +95,17 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert len(rows) == docs.count()
 
 
+def test_fingerprints_match_a_plain_count_of_bits(spark, docs, texts):
+    expected = []
+    for i, t in texts:
+        words = re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower())
+        shingles = [b" ".join(words[a:a + 3]) for a in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(x, seed=42).intdigest() for x in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        expected.append((i, bits - (bits >> 63 << 64)))
+    assert by_id(fingerprints(docs).select("doc_id", "simhash").collect()) == by_id(expected)
+
+
 @pytest.mark.parametrize("bits, linked", [((63, 5), True), ((63, 0), True), ((63, 62), True), ((63, 62, 61), False)])
 def test_the_top_bit_of_a_fingerprint_counts_like_any_other(spark, bits, linked):
     base = 0x0123_4567_89AB_CDEF
@@ -157,7 +169,7 @@ def test_repeats_are_told_by_words_not_by_codes(codes):
         assert np.sort(order[shared]).tolist() == repeats
 
 
-def test_text_scores_are_probabilities_better_than_single_words(spark, texts, monkeypatch):
+def test_text_scores_are_probabilities(spark, texts, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2_000)
     monkeypatch.setattr(blocks, "BIN_BYTES", 3_000)
     docs = spark.createDataFrame(texts, "doc_id long, text string")
@@ -176,6 +188,21 @@ def test_text_scores_are_probabilities_better_than_single_words(spark, texts, mo
     assert 0 < sum(end.values()) <= 1 + 1e-9
 
 
+def test_word_pairs_score_held_out_texts_better_than_single_words(spark):
+    rng = random.Random(8)
+    follow = {w: rng.sample(WORDS, 2) for w in WORDS}
+
+    def chain(n: int) -> str:
+        words = [rng.choice(WORDS)]
+        while len(words) < n:
+            words.append(rng.choice(follow[words[-1]]))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, chain(40)) for i in range(80)], "doc_id long, text string")
+    held_out = score_texts(spark, docs, F.col("doc_id") % 4 != 0).where("NOT training").collect()
+    assert len(held_out) == 20 and all(r.base_score < r.score < 0 for r in held_out)
+
+
 def test_bpe_matches_the_tokenizers_library(spark, docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, own = Tokenizer.from_file(file), WordBpe(open(file, encoding="utf-8").read())
