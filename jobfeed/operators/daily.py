@@ -39,9 +39,17 @@ def rate_tables_by_day(rate_table: DataFrame, until: dt.date) -> DataFrame:
 
 
 def clean_by_run_date(snapshots: DataFrame, rate_table: DataFrame, until: dt.date,
-                      tz: str = "UTC", one_sided: str = "drop") -> DataFrame:
-    """Clean rows of every run date's snapshot, with ``run_date`` as the last column."""
-    deduped = conform_items(snapshots, keep=("run_date",)).dropDuplicates()
+                      tz: str = "UTC", one_sided: str = "drop", first_fetch: bool = False) -> DataFrame:
+    """Clean rows of every run date's snapshot, with ``run_date`` as the last column.
+
+    ``first_fetch`` adds ``fetched_at`` after it: when the first copy of each
+    row's item landed.
+    """
+    if first_fetch:
+        items = conform_items(snapshots, keep=("run_date", "fetched_at"))
+        deduped = items.groupBy(*(c for c in items.columns if c != "fetched_at")).agg(F.min("fetched_at").alias("fetched_at"))
+    else:
+        deduped = conform_items(snapshots, keep=("run_date",)).dropDuplicates()
     rates = checked_broadcast(rate_tables_by_day(rate_table, until).select(
         F.col("day").alias("__day"), F.col("currency").alias("__cur"), F.col("rate").alias("__rate")))
     priced = (deduped.withColumn("__day", F.col("run_date")).withColumn("__cur", F.col("salary.currency"))
@@ -49,7 +57,8 @@ def clean_by_run_date(snapshots: DataFrame, rate_table: DataFrame, until: dt.dat
               .withColumn("rate", F.coalesce("__rate", F.lit(1.0)))
               .withColumn("midpoint", salary_midpoint(F.col("salary.from"), F.col("salary.to"), one_sided))
               .withColumn("average_salary", F.col("midpoint") * F.col("rate")))
-    return (project_clean(priced, tz, extra=(F.col("run_date"),))
+    extra = ("run_date", "fetched_at") if first_fetch else ("run_date",)
+    return (project_clean(priced, tz, extra=tuple(map(F.col, extra)))
             .na.drop("any", subset=CLEAN_COLUMNS))
 
 

@@ -120,16 +120,21 @@ def process_run_dates(spark: SparkSession, snapshots: DataFrame, rates: DataFram
     selected = snapshots.where(F.col("run_date").isin(dates))
     clean = clean_by_run_date(selected, rates, max(dates), tz).persist()
     try:
-        root = output_root.rstrip("/")
-        emptied = sorted(set(dates) - set(run_dates_of(clean)))
-        groups, weekday = daily_marts(clean, tz)
-        replace_partitions(clean.select(*CLEAN_COLUMNS, "run_date"), "run_date", f"{root}/clean", emptied, "csv", WRITE_OPTIONS)
-        replace_partitions(groups, "run_date", f"{root}/marts/salary_demand", emptied)
-        replace_partitions(weekday, "run_date", f"{root}/marts/weekday_activity", emptied)
+        publish_clean_dates(clean, dates, output_root, tz)
     finally:
         clean.unpersist()
 
 
+def publish_clean_dates(clean: DataFrame, dates: list[dt.date], output_root: str, tz: str) -> None:
+    """Replace the clean table and the marts of ``dates`` by those of ``clean``, which is read several times."""
+    root = output_root.rstrip("/")
+    emptied = sorted(set(dates) - set(run_dates_of(clean)))
+    groups, weekday = daily_marts(clean, tz)
+    replace_partitions(clean.select(*CLEAN_COLUMNS, "run_date"), "run_date", f"{root}/clean", emptied, "csv", WRITE_OPTIONS)
+    replace_partitions(groups, "run_date", f"{root}/marts/salary_demand", emptied)
+    replace_partitions(weekday, "run_date", f"{root}/marts/weekday_activity", emptied)
+
+
 def daily_vacancy_run(spark: SparkSession, data_dir: str, output_root: str | None = None,
                       tz: str = "UTC", run_date: str | None = None) -> DataFrame:
     """Land each run date's kept items, cleanse each date at its own rates, publish marts.
@@ -178,16 +183,20 @@ def redo_late_run_dates(spark: SparkSession, data_dir: str, output_root: str, tz
     # One row per run date.
     late = spark.createDataFrame(late.collect(), "run_date date, late_rows bigint")
     dates = run_dates_of(late)
-    rates = rate_table(spark, data_dir).cache()
-    redone = kept.where(F.col("run_date").isin(dates))
-    after = run_over(spark, redone, rates, output_root, tz).groupBy("run_date").agg(F.sum("demand_count").alias("after"))
-    if not dates:
-        return late.select("run_date", "late_rows", F.lit(0).cast("long").alias("clean_before"), F.lit(0).cast("long").alias("clean_after"))
-    before = (clean_by_run_date(redone.where(on_time()).select(*SNAPSHOT_COLUMNS), rates, max(dates), tz)
-              .groupBy("run_date").agg(F.count(F.lit(1)).alias("before")))
-    return (late.join(before, "run_date", "left").join(after, "run_date", "left")
-            .select("run_date", "late_rows", F.coalesce("before", F.lit(0)).alias("clean_before"),
-                    F.coalesce("after", F.lit(0)).alias("clean_after")))
+    counts = []
+    if dates:
+        rates = rate_table(spark, data_dir).cache()
+        require_rates(rates, dates)
+        redone = kept.where(F.col("run_date").isin(dates))
+        extract_and_land(redone, f"{output_root.rstrip('/')}/snapshots")
+        clean = clean_by_run_date(redone, rates, max(dates), tz, first_fetch=True).persist()
+        try:
+            publish_clean_dates(clean, dates, output_root, tz)
+            counts = clean.groupBy("run_date").agg(F.count(F.when(on_time(), 1)), F.count(F.lit(1))).collect()
+        finally:
+            clean.unpersist()
+    counts = spark.createDataFrame(counts, "run_date date, clean_before long, clean_after long")
+    return late.join(counts, "run_date", "left").na.fill(0)
 
 
 def erase_employer(spark: SparkSession, rates: DataFrame, employer_id: str, output_root: str,
