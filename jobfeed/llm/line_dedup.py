@@ -1,10 +1,11 @@
 """Removal of lines that many documents repeat.
 
-Two Bloom filters hold the lines seen once and those seen again.  Each
-partition fills its own pair; where they are merged, a line that two of them
-have seen once moves to the second filter.  Only lines that the second filter
-knows are shuffled, as whole texts, to count their documents exactly and to
-choose the first one, so chance hits of the filters never change a result.
+Two Bloom filters hold the lines seen once and those seen again.  Both are
+split over tasks, which get the filter positions of all lines; a position that
+comes again goes to the second filter.  The first grows with the corpus.  The
+second, which few lines reach, is folded to a size that every task can hold.
+Only lines that it knows are shuffled, as whole texts, to count their documents
+exactly and to choose the first one, so chance hits never change a result.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 from jobfeed.llm.texts import slices
 
-# Filters have a bit for each 16 bytes of text, some ten for a usual line, up to
-# 32 MB each; beyond that more lines pass as suspects, and results stay the same.
-BYTES_PER_BIT = 16
-MOST_BITS = 1 << 28
-# Filters travel and are merged in pieces of this many bytes.
-PIECE = 1 << 16
+# The first filter has a bit for each 4 bytes of text, some forty for a usual line.
+BYTES_PER_BIT = 4
+# The second has a sixteenth of that, up to this size.  Beyond some 300 GB of text more
+# lines then pass as suspects, with the same results; executors with more memory can hold more.
+FILTER_BYTES = 128 << 20
+FOLD, MOST_FOLD = 16, 1024
+# Bits of the second filter that one group of the merge works on, and line codes sent at a time.
+PIECE_BITS = 1 << 19
+SENT_CODES = 1 << 20
 # Confirmed lines are sent to every task up to this size; more are joined to their documents.
 BROADCAST_BYTES = 32 << 20
 
@@ -41,12 +45,23 @@ def line_keys(text: bytes | None) -> list[bytes]:
     return [line.strip().lower() for line in (text or b"").split(b"\n")]
 
 
-def positions(keys: list[bytes], bits: int) -> np.ndarray:
-    """Two filter positions for each key, one row per key."""
-    codes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, keys)), np.uint64).reshape(-1, 2)
+def line_codes(keys: list[bytes]) -> np.ndarray:
+    """Two 64-bit codes for each key, one row per key."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, keys)), np.uint64).reshape(-1, 2)
+
+
+def positions(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The codes' places in a filter of ``bits``, a power of two."""
     return (codes & np.uint64(bits - 1)).astype(np.int64)
 
 
+def filter_sizes(text_bytes: int, filter_bytes: int = FILTER_BYTES) -> tuple[int, int]:
+    """Bits of the first and of the second filter, both powers of two."""
+    wanted = 1 << max(24, (text_bytes // BYTES_PER_BIT).bit_length())
+    second = max(PIECE_BITS, min(wanted // FOLD, 1 << ((filter_bytes * 8).bit_length() - 1)))
+    return min(wanted, second * MOST_FOLD), second
+
+
 def holds(packed: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each row of positions, whether the filter has them all."""
     return ((packed[at >> 3] >> (at & 7)) & 1).all(axis=1)
@@ -56,52 +71,72 @@ def insert(packed: np.ndarray, at: np.ndarray) -> None:
     np.bitwise_or.at(packed, at >> 3, (1 << (at & 7)).astype(np.uint8))
 
 
-def repeat_filter(docs: DataFrame, text: str, bits: int) -> np.ndarray:
-    """The filter of lines seen in more than one document, with 8 positions in a byte."""
-    def fill(batches):
-        once, again = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+def sent_positions(codes: np.ndarray, first: int, second: int, repeated: bool) -> pa.RecordBatch:
+    """The places of ``codes`` in the first filter, by the piece of the second to which they fold."""
+    at = positions(codes, first).ravel()
+    piece = (at & (second - 1)) // PIECE_BITS
+    order = np.argsort(piece, kind="stable")
+    pieces, starts = np.unique(piece[order], return_index=True)
+    within = (at // second * PIECE_BITS + at % PIECE_BITS)[order].astype(np.uint32)
+    return pa.RecordBatch.from_pydict({
+        "piece": pa.array(pieces, pa.int64()), "repeated": pa.array([repeated] * len(pieces), pa.bool_()),
+        "places": pa.array([part.tobytes() for part in np.split(within, starts[1:])][:len(pieces)], pa.binary())})
+
+
+def repeat_filter(docs: DataFrame, text: str, first: int, second: int) -> np.ndarray:
+    """The filter of lines seen in more than one document: ``second`` bits, 8 in a byte.
+
+    ``first`` is the size of the filter of lines seen once, a multiple of it.
+    """
+    def send(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        codes = np.concatenate(held)
+        _, which, copies = np.unique(codes[:, 0], return_inverse=True, return_counts=True)
+        yield sent_positions(codes, first, second, False)
+        yield sent_positions(codes[copies[which] > 1], first, second, True)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, texts in slices(batch, text):
                 for t in texts:
                     if keys := list({k for k in line_keys(t) if k}):
-                        at = positions(keys, bits)
-                        insert(again, at[holds(once, at)])
-                        insert(once, at)
-        for piece in range(0, len(once), PIECE):
-            part = [f[piece:piece + PIECE].tobytes() for f in (once, again)]
-            if any(part[0]):
-                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int64()),
-                                                  "once": [zlib.compress(part[0], 1)], "again": [zlib.compress(part[1], 1)]})
+                        held.append(line_codes(keys))
+                        size += len(keys)
+                        if size >= SENT_CODES:
+                            yield from send(held)
+                            held, size = [], 0
+        if held:
+            yield from send(held)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once = again = np.zeros(1, np.uint8)
+        once, again = np.zeros((2, first // second * PIECE_BITS // 8), np.uint8)
         for batch in batches:
-            for a, b in zip(batch.column("once").to_pylist(), batch.column("again").to_pylist()):
-                a, b = (np.frombuffer(zlib.decompress(x), np.uint8) for x in (a, b))
-                again = again | b | (once & a)
-                once = once | a
+            for repeated, places in zip(batch.column("repeated").to_pylist(), batch.column("places").to_pylist()):
+                at = np.frombuffer(places, np.uint32).astype(np.int64)
+                insert(again, at if repeated else at[holds(once, at[:, None])])
+                insert(once, at)
+        folded = np.bitwise_or.reduce(again.reshape(first // second, -1))
         yield pa.RecordBatch.from_pydict({"piece": pa.array([key[0].as_py()], pa.int64()),
-                                          "again": [zlib.compress(again.tobytes(), 1)]})
+                                          "again": [zlib.compress(folded.tobytes(), 1)]})
 
-    pieces = (docs.select(text).mapInArrow(fill, "piece long, once binary, again binary")
+    pieces = (docs.select(text).mapInArrow(fill, "piece long, repeated boolean, places binary")
               .groupBy("piece").applyInArrow(merge, "piece long, again binary"))
-    merged = np.zeros(bits // 8, np.uint8)
+    merged = np.zeros((second // PIECE_BITS, PIECE_BITS // 8), np.uint8)
     for row in pieces.toLocalIterator():
-        part = np.frombuffer(zlib.decompress(row.again), np.uint8)
-        merged[row.piece:row.piece + len(part)] = part
-    return merged
+        merged[row.piece] = np.frombuffer(zlib.decompress(row.again), np.uint8)
+    return merged.ravel()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """``line, documents, first_id`` of every line key found in ``min_documents`` or more.
 
-    Each row of ``docs`` is a document; ``first_id`` is the smallest id that
-    has the line, null if none of them has an id.  Blank lines have no key.
+    Each row of ``docs`` is a document; ``first_id`` is the smallest integer id
+    that has the line, null if there is none.  Blank lines have no key.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = min(MOST_BITS, 1 << max(20, int(size // BYTES_PER_BIT).bit_length()))
-    seen_again = spark.sparkContext.broadcast(repeat_filter(docs, text, bits))
+    first_bits, bits = filter_sizes(size, filter_bytes)
+    seen_again = spark.sparkContext.broadcast(repeat_filter(docs, text, first_bits, bits))
     schema = "line binary, documents long, first_id long"
 
     def suspects(batches):
@@ -112,7 +147,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int, doc
                 first: Lines = {}
                 for i, t in zip(part.column(0).to_pylist(), texts):
                     if keys := list({k for k in line_keys(t) if k}):
-                        for at in np.flatnonzero(holds(known, positions(keys, bits))).tolist():
+                        for at in np.flatnonzero(holds(known, positions(line_codes(keys), bits))).tolist():
                             key = keys[at]
                             count[key] += 1
                             if i is not None:
@@ -121,7 +156,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int, doc
                     [pa.array(count, pa.binary()), pa.array(count.values(), pa.int64()),
                      pa.array(map(first.get, count), pa.int64())], ["line", "documents", "first_id"])
 
-    return (docs.select(F.col(doc_id).cast("long"), text).mapInArrow(suspects, schema)
+    return (docs.select(F.col(doc_id).try_cast("long"), text).mapInArrow(suspects, schema)
             .groupBy("line").agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
             .where(F.col("documents") >= min_documents))
 
@@ -147,12 +182,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int
 
     All of a repeated line's copies go, or all but the first in the document
     with the smallest id (``keep_first``); with ``keep_within`` too, that
-    document also keeps its own repeats.  Adds ``n_lines`` (before) and ``n_dropped``.  A null or empty text is one blank line and stays as it is;
+    document also keeps its own repeats.  Adds ``n_lines`` (before) and
+    ``n_dropped``.  A null or empty text is one blank line and stays as it is;
     blank lines are never dropped.  Integer ids are needed only for ``keep_first``.
     """
     found = repeated_lines(spark, docs, min_documents, doc_id, text).checkpoint()
     size = found.agg(F.sum(F.octet_length("line") + 100)).first()[0] or 0
-    source = docs.drop("n_lines", "n_dropped").withColumn(OWN_ID, F.col(doc_id).cast("long"))
+    own_id = F.col(doc_id).cast("long") if keep_first else F.col(doc_id).try_cast("long")
+    source = docs.drop("n_lines", "n_dropped").withColumn(OWN_ID, own_id)
     if size <= broadcast_bytes:
         sent = spark.sparkContext.broadcast({bytes(r.line): r.first_id for r in found.toLocalIterator()})
         source = source.withColumn(OWN_LINES, F.lit(None).cast(OWN_LINES_TYPE))

@@ -25,7 +25,7 @@ from jobfeed.llm.fixity import archive_index, audit
 from jobfeed.llm.interpolation import score_texts
 from jobfeed.llm.language import identify
 from jobfeed.llm.licence_lookup import find_licences, known_licences
-from jobfeed.llm.line_dedup import drop_repeated_lines
+from jobfeed.llm.line_dedup import drop_repeated_lines, filter_sizes, holds, line_codes, positions, repeat_filter
 from jobfeed.llm.passages import drop_repeated_passages, sorted_suffixes
 from jobfeed.llm.simhash import fingerprints, near_duplicates, near_links
 from jobfeed.llm.winnowing import mark_contamination
@@ -83,6 +83,23 @@ def test_first_copy_of_a_repeated_line_can_stay(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "A \nc", 2: "b", 3: ""}
 
 
+def test_few_single_lines_are_suspects_however_small_the_shared_filter(spark):
+    first, second = filter_sizes(64 << 20, filter_bytes=1 << 16)
+    assert first == 64 * second == 1 << 25
+    texts = ["\n".join([*(f"only {doc} {i}" for i in range(200)), *(f"twice {doc // 2} {i}" for i in range(4))]) for doc in range(500)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    known = repeat_filter(docs, "text", first, second)
+    lines = {line.encode() for t in texts for line in t.split("\n")}
+    once, twice = ([x for x in lines if x.startswith(start)] for start in (b"only", b"twice"))
+    suspected = lambda keys: holds(known, positions(line_codes(keys), second)).mean()
+    assert suspected(twice) == 1 and suspected(once) < 0.05
+
+
+def test_documents_with_text_ids_lose_repeated_lines(spark):
+    docs = spark.createDataFrame([("a", "x\ny"), ("b", "x"), ("c", "z")], "doc_id string, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(spark, docs, 2).collect()} == {"a": "y", "b": "", "c": "z"}
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     rows = near_duplicates(docs, 3, 2).collect()
     prints = {r.simhash for r in rows}
