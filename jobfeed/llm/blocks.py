@@ -22,6 +22,8 @@ BLOCK_BYTES = 8 << 20
 BIN_BYTES = 12 << 20
 # Rows are gathered up to this size before they are dealt out to blocks and compressed.
 GATHERED_BYTES = 64 << 20
+# What bins send to this number meets no texts; it serves for totals over all bins.
+NO_BLOCK = -1
 
 Keys = Iterable[tuple[int, np.ndarray, bytes]]
 
@@ -77,12 +79,13 @@ def entries(made: Keys, name: str, owner: int, other: str) -> pa.Table:
 
 def look_up(packed: DataFrame, ask: Callable[[pa.Table], Keys],
             answer: Callable[[list[int], list[np.ndarray], list[bytes]], Keys],
-            finish: Callable[[pa.Table, list[np.ndarray], list[bytes]], pa.Table], schema: str) -> DataFrame:
+            finish: Callable[[pa.Table | None, list[np.ndarray], list[bytes]], pa.Table], schema: str) -> DataFrame:
     """What ``finish`` makes of each block's rows and the answers to its keys.
 
     ``ask(rows)`` yields bins, 64-bit keys and extra data.  ``answer`` gets all
     that blocks sent to one bin, by block number, and yields blocks, arrays of
-    64-bit values and extra data, which ``finish`` gets by bin number.
+    64-bit values and extra data, which ``finish`` gets by bin number.  Its rows
+    are None for what was sent to ``NO_BLOCK``.
     """
     def run_ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return entries(ask(unpack(rows)), "block", key[0].as_py(), "bin")
@@ -92,7 +95,7 @@ def look_up(packed: DataFrame, ask: Callable[[pa.Table], Keys],
         return entries(answer(asked.column("block").to_pylist(), *contents(asked)), "bin", key[0].as_py(), "block")
 
     def run_finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(unpack(rows), *contents(ordered(answers, "bin")))
+        return finish(unpack(rows) if rows.num_rows else None, *contents(ordered(answers, "bin")))
 
     asked = packed.groupBy("block").applyInArrow(run_ask, "bin int, block int, keys binary, extra binary")
     answers = asked.groupBy("bin").applyInArrow(run_answer, "block int, bin int, keys binary, extra binary")

@@ -13,13 +13,16 @@ and its word pairs are never held in one place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from jobfeed.llm.blocks import block_and_bin_count, from_planes, look_up, pack, to_planes
+from jobfeed.llm.blocks import NO_BLOCK, block_and_bin_count, from_planes, look_up, pack, to_planes
 from jobfeed.llm.texts import word_codes
 from jobfeed.session import scratch_path
 
@@ -32,11 +35,20 @@ BUCKETS = 64
 STEPS_PER_E, STEPS = 4, 200
 ADDED = 0.1
 SLICE_TOKENS = 1 << 18
-TEXT_COLUMNS = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double"
-COUNT_COLUMNS = "vocabulary long, starts long, counts binary"
+# ``known_score`` is the sum of log10 of each token's count with ADDED; ``vocabulary`` is set in one row without a text.
+COUNTED_COLUMNS = "doc_id long, training boolean, n_tokens long, n_known long, known_score double, counts binary, vocabulary long"
+SCORE_COLUMNS = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 CODEC = "zstd"
 
 
+class Totals(NamedTuple):
+    """Training tokens, training texts and distinct training words."""
+
+    tokens: int
+    texts: int
+    vocabulary: int
+
+
 def tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of each text's words and word pairs, its end included, and where texts begin.
 
@@ -68,7 +80,7 @@ def contexts(words: np.ndarray, ends: np.ndarray, starts: int) -> np.ndarray:
 
 
 def counted(docs: DataFrame) -> DataFrame:
-    """Each text with its base score and the training counts of its words and pairs."""
+    """Each text with the training counts of its words and pairs, and a row with the size of the vocabulary."""
     blocks, bins = block_and_bin_count(docs, "text")
     width = (1 << 64) // bins + 1
     edges = np.array([i * width for i in range(1, bins)], np.uint64)
@@ -78,42 +90,43 @@ def counted(docs: DataFrame) -> DataFrame:
         training = np.repeat(rows.column("training").to_numpy(), np.diff(ends))
         keys, where = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         counts = np.bincount(where, np.tile(training, 2), len(keys)).astype(np.uint32)
-        starts = int(rows.column("training").to_numpy().sum())
         cuts = np.searchsorted(keys, edges)
         for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
-            yield i, k, np.append(c, np.uint32(starts)).tobytes()
+            if len(k):
+                yield i, k, c.tobytes()
 
     def answer(asking, keys, counts):
         counts = [np.frombuffer(c, np.uint32) for c in counts]
         known, where = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(where, np.concatenate([c[:-1] for c in counts]), len(known)).astype(np.uint64)
-        words = totals[(known & ONE) == ONE]
-        shared = np.array([np.count_nonzero(words), words.sum(), sum(int(c[-1]) for c in counts)], np.uint64).tobytes()
+        totals = np.bincount(where, np.concatenate(counts), len(known)).astype(np.uint64)
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         for block, own in zip(asking, np.split(totals[where], cuts)):
-            yield block, own, shared
+            yield block, own, b""
+        yield NO_BLOCK, np.array([np.count_nonzero(totals[(known & ONE) == ONE])], np.uint64), b""
 
-    def finish(rows, totals, shared):
+    def finish(rows, totals, _):
+        if rows is None:
+            return pa.Table.from_pylist([{"vocabulary": int(np.concatenate(totals).sum())}], schema)
         words, pairs, ends = tokens(rows)
         keys, where = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         counts = np.concatenate(totals)[where].astype(np.int64)
-        shared = np.array([np.frombuffer(s, np.uint64) for s in shared]).astype(np.int64)
-        vocabulary, total, starts = int(shared[:, 0].sum()), int(shared[:, 1].sum()), int(shared[0, 2])
         word, pair = counts[:len(words)], counts[len(words):]
-        base = np.log10((word + ADDED) / (total + ADDED * (vocabulary + 1)))
-        n = rows.num_rows
         return pa.table({
             "doc_id": rows.column("doc_id"), "training": rows.column("training"), "n_tokens": np.diff(ends),
-            "n_known": np.add.reduceat(word > 0, ends[:-1], dtype=np.int64), "train_tokens": np.full(n, total),
-            "base_score": np.add.reduceat(base, ends[:-1]), "vocabulary": np.full(n, vocabulary), "starts": np.full(n, starts),
+            "n_known": np.add.reduceat(word > 0, ends[:-1], dtype=np.int64),
+            "known_score": np.add.reduceat(np.log10(word + ADDED), ends[:-1]),
             "counts": pa.array([pa.compress(to_planes(np.concatenate([word[a:b], pair[a:b]])), CODEC, asbytes=True)
-                                for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())})
+                                for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary()),
+            "vocabulary": pa.nulls(rows.num_rows, pa.int64())})
 
     def assign(rows):
-        ids = rows.column("doc_id").fill_null(0).to_numpy().astype(np.uint64) * START
-        return ((ids >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
+        # Lengths part texts that have no id.
+        ids, lengths = (c.fill_null(0).to_numpy().astype(np.uint64)
+                        for c in (rows.column("doc_id"), pa.compute.binary_length(rows.column("text"))))
+        return (((ids + (lengths << ONE)) * START >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
 
-    return look_up(pack(docs, assign), ask, answer, finish, f"{TEXT_COLUMNS}, {COUNT_COLUMNS}")
+    schema = to_arrow_schema(T.StructType.fromDDL(COUNTED_COLUMNS))
+    return look_up(pack(docs, assign), ask, answer, finish, COUNTED_COLUMNS)
 
 
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +148,7 @@ def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.concatenate(counts, axis=1), np.cumsum(sizes) - sizes
 
 
-def learn_weights(texts: DataFrame, rounds: int = 50) -> np.ndarray:
+def learn_weights(texts: DataFrame, totals: Totals, rounds: int = 50) -> np.ndarray:
     """Shares of the pair, word and uniform estimate for each context bucket.
 
     Sums over all training tokens go into a grid of bounded size, on which the
@@ -147,18 +160,17 @@ def learn_weights(texts: DataFrame, rounds: int = 50) -> np.ndarray:
     def tally(batches):
         for batch in pieces(batches):
             word, pair, first = flat(batch)
-            context = contexts(word, first, batch.column("starts")[0].as_py()) - 1
-            p = estimates(pair - 1, context, word - 1, batch.column("train_tokens")[0].as_py() - 1)
+            context = contexts(word, first, totals.texts) - 1
+            p = estimates(pair - 1, context, word - 1, totals.tokens - 1)
             cells, n = np.unique((bucket(context) * STEPS + step(p[0])) * STEPS + step(p[1]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    training = texts.where("training").select("n_tokens", "counts", "starts", "train_tokens")
+    training = texts.where("training").select("n_tokens", "counts")
     grid = training.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cell, n = grid["cell"].to_numpy(np.int64), grid["n"].to_numpy(float)
     which = cell // STEPS ** 2
-    vocabulary = (texts.select("vocabulary").first() or [0])[0]
     given = [np.where(s > 0, np.exp((s - STEPS + 1) / STEPS_PER_E), 0.0) for s in (cell // STEPS % STEPS, cell % STEPS)]
-    p = np.stack([*given, np.full(len(cell), 1 / (vocabulary + 1))], axis=1)
+    p = np.stack([*given, np.full(len(cell), 1 / (totals.vocabulary + 1))], axis=1)
     weights = np.full((BUCKETS, 3), 1 / 3)
     for _ in range(rounds):
         share = weights[which] * p
@@ -185,19 +197,25 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, doc_id:
     # Two passes follow; the counts are smaller than the texts and are stored once.
     path = scratch_path(spark, "token-counts")
     counted(source).write.parquet(path)
-    texts = spark.read.parquet(path)
-    weights = learn_weights(texts)
-    results = [*(c.split(" ")[0] for c in TEXT_COLUMNS.split(", ")), "score"]
+    stored = spark.read.parquet(path)
+    texts = stored.where("vocabulary IS NULL")
+    totals = Totals(*(n or 0 for n in stored.agg(
+        F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count(F.when(F.col("training"), 1)), F.sum("vocabulary")).first()))
+    weights = learn_weights(texts, totals)
+    each = np.log10(totals.tokens + ADDED * (totals.vocabulary + 1))
 
     def score(batches):
         for batch in pieces(batches):
+            column = dict(zip(batch.schema.names, batch.columns))
             word, pair, first = flat(batch)
-            value = {c: batch.column(c)[0].as_py() for c in ("starts", "train_tokens", "vocabulary")}
-            context = contexts(word, first, value["starts"])
-            by_pair, by_word = estimates(pair, context, word, value["train_tokens"])
+            context = contexts(word, first, totals.texts)
+            by_pair, by_word = estimates(pair, context, word, totals.tokens)
             share = weights[bucket(context)]
-            p = share[:, 0] * by_pair + share[:, 1] * by_word + share[:, 2] / (value["vocabulary"] + 1)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in results[:-1]),
-                                              pa.array(np.add.reduceat(np.log10(p), first))], results)
-
-    return texts.mapInArrow(score, f"{TEXT_COLUMNS}, score double").withColumnRenamed("doc_id", doc_id)
+            p = share[:, 0] * by_pair + share[:, 1] * by_word + share[:, 2] / (totals.vocabulary + 1)
+            yield pa.RecordBatch.from_pydict(
+                {c: column[c] for c in ("doc_id", "training", "n_tokens", "n_known")}
+                | {"train_tokens": np.full(batch.num_rows, totals.tokens),
+                   "base_score": column["known_score"].to_numpy() - column["n_tokens"].to_numpy() * each,
+                   "score": np.add.reduceat(np.log10(p), first)})
+
+    return texts.mapInArrow(score, SCORE_COLUMNS).withColumnRenamed("doc_id", doc_id)
