@@ -122,9 +122,15 @@ class StateTable:
             raise FileNotFoundError(f"no committed state under {self.versions.root}")
         return public_state(summary)
 
-    def upsert(self, records: DataFrame, batch: int) -> bool:
-        """Merge a batch of landed rows; returns False when the batch was applied before."""
+    def upsert(self, records: DataFrame, batch: int, stream: str | None = None) -> bool:
+        """Merge a batch of landed rows; returns False when the batch was applied before.
+
+        ``stream`` identifies what numbers the batches.  Another one's numbers
+        say nothing about which rows are in the table, so it is refused.
+        """
         head = self.versions.latest()
+        if head and stream and (head.get("stream") or stream) != stream:
+            raise ValueError(f"{self.versions.root} belongs to another stream; go on with its checkpoint or start a new table")
         if head and batch <= head["batch"]:
             return False
         version = head["version"] + 1 if head else 0
@@ -133,9 +139,9 @@ class StateTable:
         summary = summarize_rows(records)
         if len(deltas) + 1 >= self.compact_every:
             parts = [self.spark.read.parquet(p) for p in ([base] if base else []) + deltas]
-            return self.versions.publish(merge_summaries(*parts, summary), version, batch=batch,
+            return self.versions.publish(merge_summaries(*parts, summary), version, batch=batch, stream=stream,
                                          base=None, deltas=[], compacted=True)
-        return self.versions.publish(summary, version, batch=batch, base=base, deltas=deltas)
+        return self.versions.publish(summary, version, batch=batch, stream=stream, base=base, deltas=deltas)
 
 
 TRACKED = ["name", "salary_from", "salary_to", "currency", "published_at"]

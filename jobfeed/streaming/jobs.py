@@ -138,9 +138,13 @@ def stream_landing_counts(spark: SparkSession, data_dir: str, out_root: str | No
 
 
 def upsert_stream(records: DataFrame, table: StateTable, checkpoint: str):
-    """Start merging each micro-batch into ``table``; a replayed epoch is skipped."""
+    """Start merging each micro-batch into ``table``; a replayed epoch is skipped.
+
+    The stream fails if its checkpoint is not the one that ``table`` was filled with.
+    """
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch, epoch)
+        # A query keeps its id as long as it keeps its checkpoint.
+        table.upsert(batch, epoch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
     return (records.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(merge).trigger(availableNow=True).start())
 

@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobfeed.operators.state import (
@@ -105,6 +106,9 @@ def test_upsert_stream_in_batches_equals_one_pass(spark, sf001, tmp_root):
     records = spark.read.parquet(os.path.join(sf001, "vacancy_records.parquet"))
     assert rows_of(table.read()) == rows_of(public_state(summarize_rows(records)))
     assert table.last_batch() == 3
+    lost = jobs.upsert_stream(_stream(spark, schema, src), table, os.path.join(tmp_root, "_new_ckpt"))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        lost.awaitTermination()
 
 
 def test_state_table_appends_deltas_and_compacts(spark, sf001, tmp_root):
