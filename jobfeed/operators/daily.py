@@ -45,19 +45,23 @@ def clean_by_run_date(snapshots: DataFrame, rate_table: DataFrame, until: dt.dat
     ``first_fetch`` adds ``fetched_at`` after it: when the first copy of each
     row's item landed.
     """
+    extra = ("run_date", "fetched_at") if first_fetch else ("run_date",)
+    items = conform_items(snapshots, keep=extra)
+    # A rate never makes a salary null, so items that give no clean row are told before whole items are shuffled.
+    midpoint = salary_midpoint(F.col("salary.from"), F.col("salary.to"), one_sided)
+    items = (project_clean(items.withColumn("average_salary", midpoint), tz, extra=(F.struct(*items.columns).alias("item"),))
+             .na.drop("any", subset=CLEAN_COLUMNS).select("item.*"))
     if first_fetch:
-        items = conform_items(snapshots, keep=("run_date", "fetched_at"))
         deduped = items.groupBy(*(c for c in items.columns if c != "fetched_at")).agg(F.min("fetched_at").alias("fetched_at"))
     else:
-        deduped = conform_items(snapshots, keep=("run_date",)).dropDuplicates()
+        deduped = items.dropDuplicates()
     rates = checked_broadcast(rate_tables_by_day(rate_table, until).select(
         F.col("day").alias("__day"), F.col("currency").alias("__cur"), F.col("rate").alias("__rate")))
     priced = (deduped.withColumn("__day", F.col("run_date")).withColumn("__cur", F.col("salary.currency"))
               .join(rates, ["__day", "__cur"], "left")
               .withColumn("rate", F.coalesce("__rate", F.lit(1.0)))
-              .withColumn("midpoint", salary_midpoint(F.col("salary.from"), F.col("salary.to"), one_sided))
+              .withColumn("midpoint", midpoint)
               .withColumn("average_salary", F.col("midpoint") * F.col("rate")))
-    extra = ("run_date", "fetched_at") if first_fetch else ("run_date",)
     return (project_clean(priced, tz, extra=tuple(map(F.col, extra)))
             .na.drop("any", subset=CLEAN_COLUMNS))
 

@@ -45,6 +45,19 @@ def test_daily_cleanse_broadcasts_the_rate_calendar(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_daily_cleanse_shuffles_no_item_that_gives_no_clean_row(spark, sf001):
+    import datetime as dt
+
+    from jobfeed.operators.daily import clean_by_run_date
+    from jobfeed.plans.common import rate_table
+    from jobfeed.sources.tables import vacancy_records
+
+    cleaned = lambda **options: clean_by_run_date(vacancy_records(spark, sf001), rate_table(spark, sf001), dt.date(2026, 11, 30), **options)
+    for clean in (cleaned(), cleaned(first_fetch=True)):
+        before_shuffle = _plan(clean).split("Exchange hashpartitioning(", 1)[1]
+        assert "atleastnnonnulls(13" in before_shuffle.lower()
+
+
 def test_reports_stay_on_the_jvm(spark, sf001):
     from jobfeed.plans import feed, history, rates, salary
 
