@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobfeed.operators.cleanse import project_clean
-from jobfeed.operators.dedup import conform_items
+from jobfeed.operators.dedup import conform_items, item_digest
 from jobfeed.operators.joins import checked_broadcast
 from jobfeed.operators.marts import salary_and_demand
 from jobfeed.functions.calendar import iso_weekday
@@ -47,23 +47,21 @@ def clean_by_run_date(snapshots: DataFrame, rate_table: DataFrame, until: dt.dat
     """
     extra = ("run_date", "fetched_at") if first_fetch else ("run_date",)
     items = conform_items(snapshots, keep=extra)
-    # A rate never makes a salary null, so items that give no clean row are told before whole items are shuffled.
+    # A rate never makes a salary null, so items that give no clean row are told before the shuffle.  The others go
+    # through it as their clean row and a digest of the whole item.
     midpoint = salary_midpoint(F.col("salary.from"), F.col("salary.to"), one_sided)
-    items = (project_clean(items.withColumn("average_salary", midpoint), tz, extra=(F.struct(*items.columns).alias("item"),))
-             .na.drop("any", subset=CLEAN_COLUMNS).select("item.*"))
+    rows = project_clean(items.withColumn("average_salary", midpoint), tz, extra=(
+        *extra, F.col("salary.currency").alias("__cur"), item_digest(items.drop(*extra)).alias("__item"),
+    )).na.drop("any", subset=CLEAN_COLUMNS)
     if first_fetch:
-        deduped = items.groupBy(*(c for c in items.columns if c != "fetched_at")).agg(F.min("fetched_at").alias("fetched_at"))
+        deduped = rows.groupBy(*(c for c in rows.columns if c != "fetched_at")).agg(F.min("fetched_at").alias("fetched_at"))
     else:
-        deduped = items.dropDuplicates()
+        deduped = rows.dropDuplicates()
     rates = checked_broadcast(rate_tables_by_day(rate_table, until).select(
         F.col("day").alias("__day"), F.col("currency").alias("__cur"), F.col("rate").alias("__rate")))
-    priced = (deduped.withColumn("__day", F.col("run_date")).withColumn("__cur", F.col("salary.currency"))
-              .join(rates, ["__day", "__cur"], "left")
-              .withColumn("rate", F.coalesce("__rate", F.lit(1.0)))
-              .withColumn("midpoint", midpoint)
-              .withColumn("average_salary", F.col("midpoint") * F.col("rate")))
-    return (project_clean(priced, tz, extra=tuple(map(F.col, extra)))
-            .na.drop("any", subset=CLEAN_COLUMNS))
+    return (deduped.withColumn("__day", F.col("run_date")).join(rates, ["__day", "__cur"], "left")
+            .withColumn("average_salary", F.col("average_salary") * F.coalesce("__rate", F.lit(1.0)))
+            .select(*CLEAN_COLUMNS, *extra).na.drop("any", subset=CLEAN_COLUMNS))
 
 
 def daily_marts(clean: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:

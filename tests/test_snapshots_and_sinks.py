@@ -10,12 +10,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from jobfeed.operators.daily import clean_by_run_date
 from jobfeed.operators.marts import conform_mart
 from jobfeed.plans import pipeline
 from jobfeed.schemas import AVERAGE_SALARY_SCHEMA, CLEAN_SCHEMA, MART_INPUT_SCHEMA
 from jobfeed.sinks.csv import read_csv_by_position, write_dated_csv
 from jobfeed.sinks.jdbc import apply_changes, publish_table, read_table
-from jobfeed.sinks.snapshots import land_daily_snapshots, land_if_absent, read_snapshots
+from jobfeed.sinks.snapshots import SNAPSHOT_SCHEMA, land_daily_snapshots, land_if_absent, read_snapshots
 from jobfeed.sources.snapshots import extract_items, scan_status
 
 BOM = "﻿"
@@ -170,6 +171,16 @@ def test_daily_run_fails_without_rates(spark, sf001, tmp_root):
     assert not os.path.exists(os.path.join(tmp_root, "clean"))
 
 
+def test_daily_cleanse_merges_equal_items_only(spark):
+    item = ('{"id": "1", "name": "A", "employer": {"id": "5", "name": "E"}, "area": {"name": "R"}, "salary": {"from": 10, "to": 20, "currency": "USD"}, '
+            '"experience": {"name": "Нет опыта"}, "employment": {"name": "F"}, "published_at": "2026-09-01T10:00:00+0300", "address": {"lat": %s}, "run_date": "%s"}')
+    rows = [(item % x,) for x in (("0.0", "2026-09-01"), ("-0.0", "2026-09-01"), ("1.5", "2026-09-01"), ("0.0", "2026-09-02"))]
+    snaps = spark.createDataFrame(rows, "item string").select(F.from_json("item", SNAPSHOT_SCHEMA).alias("item")).select("item.*")
+    rates = spark.createDataFrame([(dt.date(2026, 9, 1), "USD", 90.0)], "rate_date date, currency string, rate double")
+    clean = clean_by_run_date(snaps, rates, dt.date(2026, 9, 2))
+    assert sorted((r.run_date.day, r.average_salary) for r in clean.collect()) == [(1, 1350.0), (1, 1350.0), (2, 1350.0)]
+
+
 def test_backfill_resumes_after_a_stop(spark, sf001, tmp_root):
     full = {tuple(r) for r in pipeline.backfill_run_dates(spark, sf001, "2026-09-01", "2026-09-20",
                                                         output_root=os.path.join(tmp_root, "a"),
