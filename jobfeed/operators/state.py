@@ -159,7 +159,9 @@ def version_history(records: DataFrame) -> DataFrame:
 
 def versions_of(rows: DataFrame) -> DataFrame:
     """The version history of flattened rows that stand for ``n`` copies each."""
-    sightings = rows.groupBy("vacancy_id", "fetched_at", *TRACKED).agg(F.sum("n").alias("n"))
+    # Dealt by vacancy at first, the rows serve all later steps without another shuffle.
+    sightings = (rows.select("vacancy_id", "fetched_at", *TRACKED, "n").repartition("vacancy_id")
+                 .groupBy("vacancy_id", "fetched_at", *TRACKED).agg(F.sum("n").alias("n")))
     # Equal sightings sit next to each other in the ordering, so counting them
     # first leaves the window one row for each.
     w = Window.partitionBy("vacancy_id").orderBy("fetched_at", "published_at", "name",
@@ -187,17 +189,19 @@ TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 # Enough for some GB of rows; give larger tables more when they are first written.
 BUCKETS = 16
+# A bucket's rows are merged by up to so many tasks, each of which writes a file.
+BUCKET_PARTS = 4
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("vacancy_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def counted_rows(records: DataFrame, buckets: int) -> DataFrame:
-    """Distinct landed rows with valid ids: a digest of all columns, the flattened fields, and copies as ``n``."""
+def landed_rows(records: DataFrame, buckets: int) -> DataFrame:
+    """Landed rows with valid ids: their bucket, a digest of all columns, the flattened fields, and 1 as ``n``."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
     flat = _flatten(records.withColumn("row", digest), "row")
-    return flat.groupBy(_bucket(buckets), *flat.columns).agg(F.count(F.lit(1)).alias("n"))
+    return flat.select(_bucket(buckets), *flat.columns, F.lit(1).cast("long").alias("n"))
 
 
 def add_landed_rows(records: DataFrame, root: str, table: str, buckets: int = BUCKETS) -> DataFrame:
@@ -211,25 +215,30 @@ def add_landed_rows(records: DataFrame, root: str, table: str, buckets: int = BU
     mended by running its batch again: rows are stored after the table.
     """
     spark, derive = records.sparkSession, TABLES[table]
-    batch = counted_rows(records, buckets).persist()
-    try:
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        stored = read_partitions(spark, f"{root}/rows", batch.schema).where(F.col("bucket").isin(touched))
-        keys = [c for c in batch.columns if c != "n"]
-        merged = (batch.withColumn("before", F.lit(0)).unionByName(stored.withColumn("before", F.col("n")))
-                  .groupBy(*keys).agg(F.max("n").alias("n"), F.max("before").alias("before")).checkpoint())
-        changed = [r.bucket for r in merged.where("n > before").select("bucket").distinct().collect()]
-        if changed:
-            _store(merged.where(F.col("bucket").isin(changed)).drop("before"), root, table, buckets)
-    finally:
-        batch.unpersist()
+    batch = landed_rows(records, buckets)
+    touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    stored = read_partitions(spark, f"{root}/rows", batch.schema).where(F.col("bucket").isin(touched))
+    keys = [c for c in batch.columns if c != "n"]
+    # One shuffle counts the batch, merges it and brings the rows of a vacancy, and of a bucket's part, together.
+    part = F.pmod(F.xxhash64("vacancy_id"), F.lit(buckets * BUCKET_PARTS)).alias("part")
+    merged = (batch.withColumn("before", F.lit(0).cast("long"))
+              .unionByName(stored.withColumn("before", F.col("n")).withColumn("n", F.lit(0).cast("long")))
+              .select("*", part).repartition("part").groupBy("part", *keys)
+              .agg(F.greatest(F.sum("n"), F.max("before")).alias("n"), F.max("before").alias("before"))
+              .drop("part").checkpoint())
+    changed = [r.bucket for r in merged.where("n > before").select("bucket").distinct().collect()]
+    if changed:
+        _store(merged.where(F.col("bucket").isin(changed)).drop("before"), root, table, buckets)
     return read_partitions(spark, f"{root}/{table}", derive(batch).withColumn("bucket", F.lit(0)).schema).drop("bucket")
 
 
 def _store(rows: DataFrame, root: str, table: str, buckets: int, emptied: Sequence[int] = ()) -> None:
-    """Replace the buckets of ``rows`` in the derived table and, after it, among the stored rows."""
+    """Replace the buckets of ``rows`` in the derived table and, after it, among the stored rows.
+
+    ``rows`` lie together by bucket, as merged or as read from storage.
+    """
     replace_partitions(TABLES[table](rows).withColumn("bucket", _bucket(buckets)), "bucket", f"{root}/{table}", emptied)
-    replace_partitions(rows, "bucket", f"{root}/rows", emptied)
+    replace_partitions(rows, "bucket", f"{root}/rows", emptied, clustered=True)
 
 
 def erase_landed_rows(spark: SparkSession, root: str, table: str, unwanted: F.Column, buckets: int = BUCKETS) -> None:

@@ -227,7 +227,8 @@ def erase_employer(spark: SparkSession, rates: DataFrame, employer_id: str, outp
     before = counts.withColumnRenamed("demand_count", "before").checkpoint()
     kept = snapshots.where(F.col("run_date").isin(dates) & ~own).checkpoint()
     process_run_dates(spark, kept, rates, dates, root)
-    replace_partitions(kept, "run_date", f"{root}/snapshots", sorted(set(dates) - set(run_dates_of(kept))), "json", {"ignoreNullFields": "true"})
+    replace_partitions(kept, "run_date", f"{root}/snapshots", sorted(set(dates) - set(run_dates_of(kept))), "json",
+                       {"ignoreNullFields": "true", "compression": "gzip"}, clustered=True)
     after = published_groups(spark, root).where(F.col("run_date").isin(dates)).select(
         "run_date", "vacancy_name", "region_name", F.col("demand_count").alias("after"))
     groups = (before.withColumn("after", F.lit(0)).unionByName(after.withColumn("before", F.lit(0)))

@@ -11,13 +11,14 @@ from jobfeed.sinks.snapshots import holds_data
 
 
 def replace_partitions(df: DataFrame, by: str, path: str, emptied: Iterable = (), kind: str = "parquet",
-                       options: dict[str, str] | None = None) -> None:
+                       options: dict[str, str] | None = None, clustered: bool = False) -> None:
     """Replace the partitions ``by`` that ``df`` has rows of, and those of ``emptied`` values by empty ones.
 
     Other partitions stay as they are.  Adaptive execution splits a heavy
-    partition over several tasks.
+    partition over several tasks.  Rows that are ``clustered``, so that each task
+    has few partitions' rows already, are written as they lie.
     """
-    (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ((df if clustered else df.hint("rebalance", by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**(options or {})).partitionBy(by).format(kind).save(path))
     for value in emptied:
         partition = f"{path}/{by}={value}"

@@ -56,6 +56,14 @@ def test_daily_cleanse_shuffles_no_item_that_gives_no_clean_row(spark, sf001):
     for clean in (cleaned(), cleaned(first_fetch=True)):
         before_shuffle = _plan(clean).split("Exchange hashpartitioning(", 1)[1]
         assert "atleastnnonnulls(13" in before_shuffle.lower()
+        assert "snippet" not in before_shuffle.split("\n", 1)[0]
+
+
+def test_version_history_is_dealt_once(spark, sf001):
+    from jobfeed.operators.state import version_history
+    from jobfeed.sources.tables import vacancy_records
+
+    assert _plan(version_history(vacancy_records(spark, sf001))).count("Exchange hashpartitioning(") == 1
 
 
 def test_reports_stay_on_the_jvm(spark, sf001):
