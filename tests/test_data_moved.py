@@ -14,7 +14,7 @@ from jobfeed.plans import pipeline
 from jobfeed.plans.crawl import paged_search_kept_items
 from jobfeed.sources.tables import RATE_DOCUMENTS, SEARCH_REQUESTS, VACANCY_RECORDS, read_table, table_path
 
-JOBS = ["sync_salary_mart", "daily_vacancy_run", "backfill_run_dates"]
+JOBS = ["sync_salary_mart", "daily_vacancy_run", "backfill_run_dates", "daily_extract_and_land"]
 
 # Each job in a session of its own, and so with an event log of its own.
 RUN = """
